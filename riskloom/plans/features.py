@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import month_number
 from riskloom.operators.encode import numeric_matrix, prepare_base
 from riskloom.operators.joins import attach_features
-from riskloom.operators.rollup import aggregate_table, two_level_rollup
+from riskloom.operators.rollup import aggregate_table, fit_vocabulary, two_level_rollup
 from riskloom.plans.history import (
     KEY,
     bureau_balance_block,
@@ -95,7 +95,13 @@ def features_v3(spark: SparkSession, root: str) -> DataFrame:
 def v3_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """V3 features encoded as one all-float matrix for both splits (joint
     category codes, so test columns match train), with ids and labels."""
-    return numeric_matrix(features_v3(spark, root), keep=(KEY, "split", "label"))
+    # Text columns all come from the applicant tables (blocks are numeric),
+    # so their vocabularies are fitted there rather than on the wide plan.
+    base = base_applicants(spark, root)
+    text = [f.name for f in base.schema.fields if f.dataType.simpleString() == "string"
+            and f.name != "split"]
+    vocab = fit_vocabulary(base, text)
+    return numeric_matrix(features_v3(spark, root), keep=(KEY, "split", "label"), vocabulary=vocab)
 
 
 def v3_train_test_matrix(spark: SparkSession, root: str) -> DataFrame:
