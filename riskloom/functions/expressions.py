@@ -41,11 +41,31 @@ def finite_or_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value) -> str:
+    """A text value as a SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def float32_sql(sql: str) -> str:
+    """SQL text of ``to_float32`` applied to the SQL expression ``sql``."""
+    x = f"CAST({sql} AS FLOAT)"
+    return f"CASE WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS FLOAT) THEN NULL ELSE {x} END"
+
+
 def to_float32(c: str | Column) -> Column:
     """Round to a 32-bit float; values that overflow (or are already infinite
     or NaN) become NULL. Casting first and clearing after is what turns a
-    3.9e39 balance into a missing value."""
-    return finite_or_null(col_of(c).cast(T.FloatType()))
+    3.9e39 balance into a missing value.
+
+    Given a column name, the expression is built from SQL text in one call,
+    which keeps very wide projections cheap to construct."""
+    if isinstance(c, str):
+        return F.expr(float32_sql(quoted(c)))
+    return finite_or_null(c.cast(T.FloatType()))
 
 
 def guarded_ratio(num: str | Column, den: str | Column, guard: float = RATIO_GUARD) -> Column:

@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import quoted
 from riskloom.operators.metrics import ranking_metrics
 
 
@@ -62,8 +63,8 @@ def assemble(
     """``keep`` columns plus one feature vector with NULLs filled."""
     filled = matrix.select(
         *[F.col(k) for k in keep if k in matrix.columns],
-        *[F.coalesce(F.col(f).cast("double"), F.lit(fills[f])).alias(f"__f{i}")
-          for i, f in enumerate(features)],
+        *[F.expr(f"coalesce(CAST({quoted(f)} AS DOUBLE), CAST({fills[f]!r} AS DOUBLE))")
+          .alias(f"__f{i}") for i, f in enumerate(features)],
     )
     inputs = [f"__f{i}" for i in range(len(features))]
     vec = VectorAssembler(inputCols=inputs, outputCol=out).transform(filled)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import to_float32
+from riskloom.functions.expressions import quoted, sql_string, to_float32
 from riskloom.functions.names import unique_clean_names
 from riskloom.operators.rollup import fit_vocabulary
 
@@ -72,8 +72,8 @@ def code_expression(c: str, values: Sequence[str]) -> Column:
     NULL and unseen values give -1."""
     if not values:
         return F.lit(-1.0).cast("float")
-    lookup = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    return F.coalesce(F.element_at(lookup, F.col(c)), F.lit(-1)).cast("float")
+    pairs = ", ".join(f"{sql_string(v)}, {i}" for i, v in enumerate(values))
+    return F.expr(f"CAST(coalesce(element_at(map({pairs}), {quoted(c)}), -1) AS FLOAT)")
 
 
 def numeric_matrix(
@@ -99,7 +99,7 @@ def numeric_matrix(
         if c in strings:
             cols.append(code_expression(c, vocabulary[c]).alias(name))
         elif isinstance(df.schema[c].dataType, (T.NumericType, T.BooleanType)):
-            cols.append(to_float32(F.col(c).cast("double")).alias(name))
+            cols.append(to_float32(c).alias(name))
         else:
             raise TypeError(f"column {c} is neither numeric nor text")
     return df.select(*cols), names
@@ -140,12 +140,12 @@ def one_hot_joint(
             continue
         if c in strings:
             for name, (col, v) in one_hot_names(vocab, [c]):
-                ind = F.col(col).isNull() if v is None else F.col(col) == F.lit(v)
+                cond = f"{quoted(col)} IS NULL" if v is None else f"{quoted(col)} = {sql_string(v)}"
                 raw.append(name)
-                exprs.append(F.when(ind, F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"))
+                exprs.append(F.expr(f"CAST(CASE WHEN {cond} THEN 1 ELSE 0 END AS FLOAT)"))
         else:
             raw.append(c)
-            exprs.append(to_float32(F.col(c).cast("double")))
+            exprs.append(to_float32(c))
     names = unique_clean_names(raw)
     out = base.select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
     return out, names

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import month_number, nan_to_null
+from riskloom.functions.expressions import month_number, sql_string
 
 STATS = ("count", "mean", "min", "max", "sum")
 
@@ -109,8 +109,21 @@ def _value_label(value) -> str:
     return str(value)
 
 
-def numeric_aggregates(x: Column) -> dict[str, Column]:
-    """The five statistics of one numeric expression."""
+# Wide blocks have hundreds of expressions; they are written as SQL text and
+# parsed once each, which is far cheaper to build than chained Column calls.
+STAT_SQL = {
+    "count": "count({x})",
+    "mean": "avg({x})",
+    "min": "min({x})",
+    "max": "max({x})",
+    "sum": "coalesce(sum({x}), 0D)",
+}
+
+
+def numeric_aggregates(x: Column | str) -> dict[str, Column]:
+    """The five statistics of one numeric expression (Column or SQL text)."""
+    if isinstance(x, str):
+        return {stat: F.expr(sql.format(x=x)) for stat, sql in STAT_SQL.items()}
     return {
         "count": F.count(x),
         "mean": F.avg(x),
@@ -120,21 +133,31 @@ def numeric_aggregates(x: Column) -> dict[str, Column]:
     }
 
 
-def _numeric_input(df: DataFrame, c: str) -> Column:
-    x = F.col(c).cast("double")
+def _numeric_input(df: DataFrame, c: str) -> str:
+    """SQL text of a numeric column as a double, NaN read as NULL."""
+    x = f"CAST({_q(c)} AS DOUBLE)"
     if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-        x = nan_to_null(x)
+        x = f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
     return x
 
 
-def share_columns(c: str, values: Sequence) -> list[tuple[str, Column]]:
-    """(name suffix, indicator) for each vocabulary value and for NULL."""
-    x = F.col(c)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return sql_string(v)
+
+
+def share_columns(c: str, values: Sequence) -> list[tuple[str, str]]:
+    """(name suffix, SQL indicator) for each vocabulary value and for NULL."""
     out = [
-        (f"{c}_{_value_label(v)}", F.when(x == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
+        (f"{c}_{_value_label(v)}", f"CASE WHEN {_q(c)} = {_sql_literal(v)} THEN 1D ELSE 0D END")
         for v in values
     ]
-    out.append((f"{c}_nan", F.when(x.isNull(), F.lit(1.0)).otherwise(F.lit(0.0))))
+    out.append((f"{c}_nan", f"CASE WHEN {_q(c)} IS NULL THEN 1D ELSE 0D END"))
     return out
 
 
@@ -161,7 +184,7 @@ def aggregate_table(
             aggs.append(expr.alias(f"{prefix}__{c}__{stat}"))
     for c in categorical:
         for suffix, indicator in share_columns(c, vocabulary.get(c, [])):
-            aggs.append(F.avg(indicator).alias(f"{prefix}__{suffix}__mean"))
+            aggs.append(F.expr(f"avg({indicator})").alias(f"{prefix}__{suffix}__mean"))
     if not aggs:
         return df.where(F.col(key).isNotNull()).select(key).distinct()
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
@@ -201,25 +224,24 @@ def recent_rollup(
     base = df.withColumn(t, month_number(time_col)).where(
         F.col(key).isNotNull() & (F.col(t) >= F.lit(-float(windows[-1])))
     )
-    inputs = {c: (F.col(t) if c == time_col else _numeric_input(df, c)) for c in numeric}
+    inputs = {c: (t if c == time_col else _numeric_input(df, c)) for c in numeric}
     aggs, finals = [], []
     for w in windows:
-        in_w = F.col(t) >= F.lit(-float(w))
+        in_w = f"{t} >= {-float(w)}D"
         rows_w = f"__rows{w}"
-        aggs.append(F.sum(F.when(in_w, F.lit(1)).otherwise(F.lit(0))).alias(rows_w))
-        has_rows = F.col(rows_w) > 0
+        aggs.append(F.expr(f"sum(CASE WHEN {in_w} THEN 1 ELSE 0 END)").alias(rows_w))
         p = f"{prefix}_last{w}"
         for c in numeric:
-            x = F.when(in_w, inputs[c])
+            x = f"CASE WHEN {in_w} THEN {inputs[c]} END"
             for stat, expr in numeric_aggregates(x).items():
                 name = f"{p}__{c}__{stat}"
                 aggs.append(expr.alias(name))
-                finals.append(F.when(has_rows, F.col(name)).alias(name))
+                finals.append(F.expr(f"CASE WHEN {rows_w} > 0 THEN {_q(name)} END").alias(name))
         for c in categorical:
             for suffix, indicator in share_columns(c, vocabulary.get(c, [])):
                 name = f"{p}__{suffix}__mean"
-                aggs.append(F.sum(F.when(in_w, indicator)).alias(name))
-                finals.append(F.try_divide(F.col(name), F.col(rows_w)).alias(name))
+                aggs.append(F.expr(f"sum(CASE WHEN {in_w} THEN {indicator} END)").alias(name))
+                finals.append(F.expr(f"try_divide({_q(name)}, {rows_w})").alias(name))
     return base.groupBy(key).agg(*aggs).select(key, *finals)
 
 
