@@ -69,7 +69,7 @@ def test_shares_add_to_one_and_order_does_not_matter(spark, sf001):
     assert joined.count() == block.count() == shuffled.count()
     assert joined.selectExpr(f"sum({off}) AS bad").first()["bad"] == 0
     share_cols = [c for c in block.columns if c.startswith("prev__name_contract_status_")]
-    total = block.selectExpr(f"max(abs(({' + '.join(share_cols)}) - 1)) AS d").first()["d"]
+    total = block.selectExpr(f"max(abs(({' + '.join('`' + c + '`' for c in share_cols)}) - 1)) AS d").first()["d"]
     assert total < 1e-9
 
 
