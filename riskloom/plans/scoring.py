@@ -10,6 +10,7 @@ scores are checkpointed before the many small evaluation jobs read them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,22 +56,32 @@ def cross_validate(
     settings: BoostSettings = DEFAULT_SETTINGS,
     k: int = 5,
     seed: int = 42,
+    parallel_folds: int = 5,
 ) -> CrossValidated:
     """One model per fold of the labelled rows; each scores its held-out fold
     and the test rows, and test scores are averaged over the folds."""
     spark = matrix.sparkSession
     ensure_checkpoint_dir(spark)
+    # The wide feature plan runs once; folds, fills and assembly read this.
+    matrix = matrix.checkpoint()
     labelled = matrix.where(F.col("split") == "train").select(KEY, "label")
     folds = stratified_folds(labelled, k, seed).select(KEY, "fold")
     fills = missing_values(matrix, features)
     data = assemble(matrix, features, fills).join(folds, KEY, "left").checkpoint()
     test_rows = data.where(F.col("split") == "test")
-    oofs, tests, boosters = [], [], []
-    for f in range(k):
+
+    def fit_fold(f: int) -> FittedBooster:
         train = data.where((F.col("split") == "train") & (F.col("fold") != f))
         valid = data.where(F.col("fold") == f)
-        booster = fit_with_early_stopping(train, valid, settings)
-        boosters.append(booster)
+        return fit_with_early_stopping(train, valid, settings)
+
+    # Folds are independent: their Spark jobs are submitted from parallel
+    # driver threads so small per-tree jobs keep the executors busy.
+    with ThreadPoolExecutor(max_workers=min(k, parallel_folds)) as pool:
+        boosters = list(pool.map(fit_fold, range(k)))
+    oofs, tests = [], []
+    for f, booster in enumerate(boosters):
+        valid = data.where(F.col("fold") == f)
         oofs.append(score(booster.model, valid, booster.n_trees, [KEY, "fold", "label"]))
         tests.append(score(booster.model, test_rows, booster.n_trees, [KEY]))
     oof = oofs[0]
@@ -108,7 +119,8 @@ def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
     """One fit on the V3 features with a seeded 85/15 split: the validation
     AUC after every boosting round and the rounds kept by early stopping."""
     matrix, features = v3_matrix(spark, root)
-    labelled = matrix.where(F.col("split") == "train")
+    ensure_checkpoint_dir(spark)
+    labelled = matrix.where(F.col("split") == "train").checkpoint()
     parts = stratified_holdout(labelled.select(KEY, "label"), 0.15, 42).select(KEY, "part")
     fills = missing_values(labelled, features)
     data = assemble(labelled, features, fills).join(parts, KEY).checkpoint()
@@ -137,7 +149,7 @@ def train_final_model(
     """One class-weighted model on a seeded, label-balanced 85% split;
     positives weigh ``n_neg / max(n_pos, 1)`` of the training part."""
     ensure_checkpoint_dir(matrix.sparkSession)
-    labelled = matrix.where(F.col("split") == "train")
+    labelled = matrix.where(F.col("split") == "train").checkpoint()
     parts = stratified_holdout(labelled.select(KEY, "label"), share, seed).select(KEY, "part")
     fills = missing_values(labelled, features)
     data = assemble(labelled, features, fills).join(parts, KEY).checkpoint()
