@@ -118,7 +118,16 @@ def age_band(age: str | Column, edges: list[int] = AGE_BAND_EDGES) -> Column:
     return expr
 
 
-def month_number(c: str | Column) -> Column:
+def month_number(c: str | Column, numeric: bool = False) -> Column:
     """A month offset read as a number: text is trimmed and parsed as a
-    decimal; unreadable text and NULL give NULL. Numbers pass through."""
+    decimal; unreadable text and NULL give NULL. A column already numeric
+    (``numeric=True``) is only widened, so a range filter on it still
+    reaches the Parquet scan."""
+    if numeric:
+        return col_of(c).cast("double")
     return F.trim(col_of(c).cast("string")).try_cast("double")
+
+
+def time_number(df, c: str) -> Column:
+    """``month_number`` of column ``c`` of ``df``, chosen by its type."""
+    return month_number(c, isinstance(df.schema[c].dataType, T.NumericType))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import (
     delinquency_flag,
     late_flag,
-    month_number,
     payment_delay,
     payment_ratio,
+    time_number,
     underpay_flag,
     utilization,
 )
@@ -61,6 +61,6 @@ def recent_rows(df: DataFrame, time_col: str, window: int) -> DataFrame:
     Text offsets are trimmed and parsed; unreadable ones and NULL drop out.
     There is no upper bound, so rows booked after the snapshot stay.
     """
-    return df.withColumn(time_col, month_number(time_col)).where(
+    return df.withColumn(time_col, time_number(df, time_col)).where(
         F.col(time_col) >= F.lit(-float(window))
     )

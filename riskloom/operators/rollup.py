@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import month_number, sql_string
+from riskloom.functions.expressions import sql_string, time_number
 
 STATS = ("count", "mean", "min", "max", "sum")
 
@@ -221,7 +221,7 @@ def recent_rollup(
     if vocabulary is None:
         vocabulary = fit_vocabulary(df, categorical)
     t = "__t"
-    base = df.withColumn(t, month_number(time_col)).where(
+    base = df.withColumn(t, time_number(df, time_col)).where(
         F.col(key).isNotNull() & (F.col(t) >= F.lit(-float(windows[-1])))
     )
     inputs = {c: (t if c == time_col else _numeric_input(df, c)) for c in numeric}
