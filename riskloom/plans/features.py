@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import month_number
+from riskloom.functions.expressions import month_number, quoted, sql_string
 from riskloom.operators.encode import numeric_matrix, prepare_base
 from riskloom.operators.joins import attach_features
 from riskloom.operators.rollup import aggregate_table, fit_vocabulary, two_level_rollup
@@ -110,3 +110,31 @@ def v3_train_test_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_row_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+
+
+def block_of(column: str) -> str:
+    """The feature block a V3 column belongs to: its prefix before ``__``,
+    or ``base`` for application columns."""
+    return column.split("__", 1)[0] if "__" in column else "base"
+
+
+def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per split and V3 feature block: the number of columns and the mean
+    share of applicants whose value is missing, to see how much history each
+    block covers. One aggregate pass over the V3 rows; the reshaping runs on
+    its one row per split."""
+    v3 = features_v3(spark, root)
+    feats = [c for c in v3.columns if c not in (KEY, "split", "label")]
+    counts = v3.groupBy("split").agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.expr(f"count({quoted(c)})").alias(f"__c{i}") for i, c in enumerate(feats)],
+    )
+    entries = ", ".join(
+        f"named_struct('block', {sql_string(block_of(c))}, 'filled', __c{i})"
+        for i, c in enumerate(feats)
+    )
+    tall = counts.select("split", "__n", F.expr(f"inline(array({entries}))"))
+    return tall.groupBy("split", "block").agg(
+        F.count(F.lit(1)).cast("int").alias("n_columns"),
+        F.avg(F.lit(1.0) - F.col("filled") / F.col("__n")).alias("null_share"),
+    )

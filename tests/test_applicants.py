@@ -78,3 +78,13 @@ def test_feature_sets_one_row_per_applicant(spark, sf001, duck001):
     matrix = FS.v3_train_test_matrix(spark, sf001)
     types = {t for c, t in matrix.dtypes if c not in ("sk_id_curr", "split", "label")}
     assert types == {"float"}
+
+
+def test_feature_coverage(spark, sf001):
+    rows = FS.feature_coverage(spark, sf001).collect()
+    v3_cols = len(FS.features_v3(spark, sf001).columns) - 3
+    for split in ("train", "test"):
+        mine = [r for r in rows if r["split"] == split]
+        assert sum(r["n_columns"] for r in mine) == v3_cols
+        assert all(0.0 <= r["null_share"] <= 1.0 for r in mine)
+    assert {r["block"] for r in rows} >= {"base", "bureau", "prev", "bureau3", "inst2"}
