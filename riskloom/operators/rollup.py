@@ -268,6 +268,10 @@ def two_level_rollup(
     statistics. Nested names read ``{entity}__{child}__{col}__{stat}__{stat}``.
     """
     block = aggregate_table(grandchild, child_key, child_prefix, grandchild_vocabulary)
+    if child_vocabulary is None:
+        # The attached block is all numeric, so the text vocabularies are the
+        # child table's own; fitting them there avoids running the join.
+        child_vocabulary = fit_vocabulary(child, column_roles(child, [entity_key, child_key])[1])
     enriched = enrich_child(child, block, child_key)
     return aggregate_table(enriched, entity_key, entity_prefix, child_vocabulary)
 

@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import month_number, quoted, sql_string
 from riskloom.operators.encode import numeric_matrix, prepare_base
 from riskloom.operators.joins import attach_features
-from riskloom.operators.rollup import aggregate_table, fit_vocabulary, two_level_rollup
+from riskloom.operators.rollup import (
+    aggregate_table,
+    column_roles,
+    fit_vocabulary,
+    two_level_rollup,
+)
 from riskloom.plans.history import (
     KEY,
     bureau_balance_block,
@@ -37,17 +42,24 @@ def base_applicants(spark: SparkSession, root: str) -> DataFrame:
     return prepare_base(cat["app_train"], cat["app_test"], KEY, "target")
 
 
-def v1_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
+def bureau_vocabulary(spark: SparkSession, root: str) -> dict[str, list]:
+    """Text vocabularies of the bureau credits, shared by the bureau blocks."""
+    bureau = load_catalog(spark, root)["bureau"]
+    return fit_vocabulary(bureau, column_roles(bureau, KEY)[1])
+
+
+def v1_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
     cat = load_catalog(spark, root)
     return [
-        aggregate_table(cat["bureau"], KEY, "bureau"),
+        aggregate_table(cat["bureau"], KEY, "bureau", bureau_vocab),
         aggregate_table(cat["prev"], KEY, "prev"),
     ]
 
 
-def features_v1(spark: SparkSession, root: str) -> DataFrame:
+def features_v1(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> DataFrame:
     """V1 rows for train and test applicants (``split`` tells them apart)."""
-    return attach_features(base_applicants(spark, root), v1_blocks(spark, root), KEY)
+    blocks = v1_blocks(spark, root, bureau_vocab)
+    return attach_features(base_applicants(spark, root), blocks, KEY)
 
 
 def v2_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
@@ -70,13 +82,16 @@ def features_v2(spark: SparkSession, root: str) -> DataFrame:
     return attach_features(base_applicants(spark, root), v2_blocks(spark, root), KEY)
 
 
-def v3_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
+def v3_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
     cat = load_catalog(spark, root)
     bureau = cat["bureau"]
+    if bureau_vocab is None:
+        bureau_vocab = bureau_vocabulary(spark, root)
     bureau3 = aggregate_table(
         bureau.join(bureau_balance_block(spark, root), on="sk_id_bureau", how="left"),
         KEY,
         "bureau3",
+        bureau_vocab,
     )
     return [
         bureau3,
@@ -89,7 +104,10 @@ def v3_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
 def features_v3(spark: SparkSession, root: str) -> DataFrame:
     """V3 rows for train and test applicants: V1 plus the two-level bureau,
     payment-behaviour and recent point-of-sale and card blocks."""
-    return attach_features(features_v1(spark, root), v3_blocks(spark, root), KEY)
+    vocab = bureau_vocabulary(spark, root)
+    return attach_features(
+        features_v1(spark, root, vocab), v3_blocks(spark, root, vocab), KEY
+    )
 
 
 def v3_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:

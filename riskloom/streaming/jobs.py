@@ -32,7 +32,7 @@ from riskloom.operators.rollup import (
     recent_rollup,
     stats_long,
 )
-from riskloom.plans.features import base_applicants, v1_blocks, v3_blocks
+from riskloom.plans.features import base_applicants, bureau_vocabulary, v1_blocks, v3_blocks
 from riskloom.plans.history import CARD_COLUMNS, KEY, WINDOWS
 from riskloom.plans.scoring import cross_validate
 from riskloom.session import ensure_checkpoint_dir, local_path, scratch_path
@@ -144,7 +144,8 @@ def application_scoring_stream(
     text = [f.name for f in batch_base.schema.fields
             if isinstance(f.dataType, T.StringType) and f.name != "split"]
     vocab = fit_vocabulary(batch_base, text)
-    blocks = v1_blocks(spark, root) + v3_blocks(spark, root)
+    bureau_vocab = bureau_vocabulary(spark, root)
+    blocks = v1_blocks(spark, root, bureau_vocab) + v3_blocks(spark, root, bureau_vocab)
     batch_matrix, features = numeric_matrix(
         attach_features(batch_base, blocks, KEY), keep=(KEY, "split", "label"), vocabulary=vocab
     )
