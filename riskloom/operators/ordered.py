@@ -18,10 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Bucket sizing: about this many rows per bucket, within these limits.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
 QUANTILE_ACCURACY = 10000
 
 
@@ -42,6 +46,15 @@ def _bucket_of(key: Column, bounds: Column) -> Column:
     return F.coalesce(F.size(F.filter(bounds, lambda b: b < key)), F.lit(0))
 
 
+def _bucket_count(d: DataFrame, groups: list[str], rows_per_bucket: int) -> int:
+    """Buckets so the largest group gets about ``rows_per_bucket`` rows each."""
+    if groups:
+        largest = d.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    else:
+        largest = d.count()
+    return int(min(max(MIN_BUCKETS, -(-largest // rows_per_bucket)), MAX_BUCKETS))
+
+
 def cumulative_sums(
     df: DataFrame,
     order_col: str,
@@ -49,8 +62,9 @@ def cumulative_sums(
     group_cols: Sequence[str] = (),
     descending: bool = False,
     tiebreak: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Adds ``{prefix}{c}``: the running sum of ``c`` within each group, in
     ``order_col`` order (descending if asked), up to and including the row.
@@ -58,26 +72,34 @@ def cumulative_sums(
     Without ``tiebreak`` rows with equal keys are peers and share one total
     (their sum is included). With ``tiebreak`` columns the order is strict and
     each row gets its own total.
+
+    The bucket count follows the data (about ``rows_per_bucket`` rows per
+    bucket) unless given. Without groups, rows find their bucket by binary
+    search (``Bucketizer``); with groups, each group's own boundaries are
+    joined in and counted.
     """
     groups = list(group_cols)
     k = "__ord_key"
     key = F.col(order_col).cast("double")
     d = df.withColumn(k, -key if descending else key)
+    if buckets is None:
+        buckets = _bucket_count(d, groups, rows_per_bucket)
     fractions = [i / buckets for i in range(1, buckets)]
-    quantiles = F.percentile_approx(k, fractions, QUANTILE_ACCURACY)
+    accuracy = max(QUANTILE_ACCURACY, 20 * buckets)
+    quantiles = F.percentile_approx(k, fractions, accuracy)
     if groups:
         bounds = d.groupBy(*groups).agg(quantiles.alias("__bounds"))
         d = join_on(d, bounds, groups, "left")
-        bounds_col = F.col("__bounds")
+        d = d.withColumn("__bucket", _bucket_of(F.col(k), F.col("__bounds"))).drop("__bounds")
     else:
         row = d.agg(quantiles.alias("__bounds")).first()
-        values = sorted(set(row["__bounds"] or []))
-        bounds_col = F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast(
-            "array<double>"
+        values = sorted(set(v for v in (row["__bounds"] or []) if v is not None))
+        splits = [float("-inf")] + values + [float("inf")]
+        bucketizer = Bucketizer(
+            splits=splits, inputCol=k, outputCol="__bucket_d", handleInvalid="keep"
         )
-    d = d.withColumn("__bucket", _bucket_of(F.col(k), bounds_col))
-    if groups:
-        d = d.drop("__bounds")
+        d = bucketizer.transform(d).withColumn("__bucket", F.col("__bucket_d").cast("int"))
+        d = d.drop("__bucket_d")
     totals = d.groupBy(*groups, "__bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1

@@ -46,6 +46,9 @@ def test_running_totals_and_quantiles_match_sorting(spark, values):
                                                           buckets=4).collect()}
     order = sorted(range(len(values)), key=lambda i: (values[i], i))
     assert got == {i: rank + 1 for rank, i in enumerate(order)}
+    many = {r["id"]: r["cum_one"] for r in cumulative_sums(df, "v", ["one"], tiebreak=["id"],
+                                                           rows_per_bucket=2).collect()}
+    assert many == got
     s = sorted(values)
     for f, q in zip([0.0, 0.3, 0.5, 1.0], exact_quantiles(df, "v", [0.0, 0.3, 0.5, 1.0])):
         pos = f * (len(s) - 1)
