@@ -3,9 +3,10 @@
 MLlib's own early stopping watches validation loss without patience, so the
 stopping round is chosen here on validation AUC: the model is fitted with
 ``max_trees`` trees, every row of the validation set gets the margin after
-each round (the weighted sum of the first ``r`` trees), the exact AUC of each
-round comes from one grouped ranking job, and the best round is the first
-maximum before ``patience`` rounds pass without improvement. Scores use the
+each round (the weighted sum of the first ``r`` trees), the AUC of each round
+comes from one grouped ranking job (probabilities on a 1e-6 grid), and the
+best round is the first maximum before ``patience`` rounds pass without
+improvement. Scores use the
 best prefix of trees: ``p = 1 / (1 + exp(-2 * margin))``, which over all
 trees is exactly MLlib's probability.
 
@@ -112,19 +113,26 @@ def margin_probability(margin: Column) -> Column:
 
 
 def staged_auc(
-    model: GBTClassificationModel, valid: DataFrame, label: str = "label"
+    model: GBTClassificationModel, valid: DataFrame, label: str = "label", grid: int = 1_000_000
 ) -> list[float | None]:
-    """Exact validation AUC after each boosting round."""
+    """Validation AUC after each boosting round.
+
+    Each round's probabilities are ranked on a fixed grid of ``grid`` cells,
+    so a round contributes at most ``grid + 1`` distinct values to the grouped
+    ranking job however many validation rows there are; pairs inside one cell
+    (probabilities closer than ``1 / grid``) count one half. This only picks
+    the stopping round; reported metrics are exact.
+    """
+    cumulative = F.transform(
+        F.sequence(F.lit(1), F.size("__trees")),
+        lambda r: F.aggregate(F.slice("__trees", 1, r), F.lit(0.0), lambda a, b: a + b),
+    )
     staged = tree_outputs(model, valid).select(
-        F.col(label).alias("y"),
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(1), F.size("__trees")),
-                lambda r: F.aggregate(F.slice("__trees", 1, r), F.lit(0.0), lambda a, b: a + b),
-            )
-        ).alias("round", "margin"),
+        F.col(label).alias("y"), F.posexplode(cumulative).alias("round", "margin")
     )
-    per_round = ranking_metrics(staged, ["round"], "y", "margin").select("round", "auc").collect()
+    cell = F.floor(margin_probability(F.col("margin")) * F.lit(float(grid))).cast("double")
+    cells = staged.select("y", "round", cell.alias("cell"))
+    per_round = ranking_metrics(cells, ["round"], "y", "cell").select("round", "auc").collect()
     aucs = {r["round"]: r["auc"] for r in per_round}
     return [aucs.get(i) for i in range(len(model.trees))]
 
