@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 # Whole-stage codegen limit suited to the wide feature blocks.
-WIDE_CODEGEN_FIELDS = 2000
+WIDE_CODEGEN_FIELDS = 300
 
 
 def local_session(
@@ -38,7 +38,7 @@ def local_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Feature blocks are hundreds of columns wide; let whole-stage code
+        # Feature blocks are up to a few hundred aggregates wide; let whole-stage code
         # generation cover them (Spark falls back if a method grows too big).
         .config("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
     )
