@@ -94,3 +94,36 @@ def test_folds_ignore_partitioning(spark, sf001):
     c = stratified_folds(app, 5, 7)
     assert a.exceptAll(b).count() == 0
     assert a.exceptAll(c).count() > 0
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_capture_equals_sorting(spark, rows):
+    from riskloom.operators.metrics import risk_capture
+
+    data = [(i * 7 % 101, p, y) for i, (p, y) in enumerate(rows)]
+    df = spark.createDataFrame(data, "sk_id_curr bigint, p double, y int")
+    got = {r["top_pct"]: (r["n_customers"], r["bad_captured"]) for r in risk_capture(df).collect()}
+    ordered = sorted(data, key=lambda r: (-r[1], r[0]))
+    for k in (1, 2, 5, 10, 15, 20, 30, 40, 50):
+        m = -(-len(data) * k // 100)
+        assert got[k] == (m, sum(r[2] for r in ordered[:m]))
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_calibration_bins_equal_numpy(spark, rows):
+    import numpy as np
+
+    from riskloom.operators.bins import calibration_table
+
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = [(r["bin"], r["n"]) for r in calibration_table(df).orderBy("bin").collect()]
+    p = np.array([r[0] for r in rows])
+    edges = np.unique(np.quantile(p, np.arange(11) / 10))
+    if len(edges) == 1:
+        assert got == [(0, len(rows))]
+        return
+    bins = np.searchsorted(edges[1:-1], p, side="left")
+    want = [(i, int((bins == i).sum())) for i in range(len(edges) - 1)]
+    assert got == want
