@@ -11,7 +11,7 @@ Every statistic is algebraic, so one ``groupBy(key).agg(...)`` runs as a
 partial aggregate in each task followed by one shuffle of at most one row per
 key per task: a key that owns a third of all rows costs no more than any other.
 
-Rules kept from the original pipeline:
+Rules:
 
 * ``count`` counts non-NULL values; ``mean``, ``min``, ``max`` ignore NULLs;
   ``sum`` of a group with no values is 0, not NULL.

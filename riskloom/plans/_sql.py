@@ -1,6 +1,6 @@
-"""Small builders for the DuckDB reference queries kept beside each job.
+"""Small builders for the DuckDB expected-result queries kept beside each job.
 
-The reference queries state what a job returns in plain SQL over the raw
+These queries state what a job returns in plain SQL over the raw
 tables; tests run them in DuckDB and compare with the Spark result.
 """
 

@@ -1,7 +1,7 @@
 """Jobs over the history tables: row derivations and per-key rollups.
 
 Each job takes the folder holding the lender's tables and returns a lazy
-DataFrame. Reference SQL for DuckDB, stating each job's result over the raw
+DataFrame. Expected-result SQL for DuckDB, stating each job's result over the raw
 tables, sits beside the job as a constant named for what it computes.
 """
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query, order-free."""
+"""Comparing a Spark result with a DuckDB expected-result query, order-free."""
 
 from __future__ import annotations
 

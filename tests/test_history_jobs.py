@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     con = request.getfixturevalue("duck001" if which == "sf001" else "duck_odd")
     result = job(spark, folder)
