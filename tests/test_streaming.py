@@ -1,5 +1,7 @@
+import os
+
 from riskloom.plans import history as H
-from riskloom.session import scratch_path
+from riskloom.session import local_path, scratch_path
 from riskloom.streaming import jobs as S
 from tests.compare import assert_same_rows
 
@@ -24,3 +26,21 @@ def test_instalment_stream_resumes_without_double_counting(spark, sf001, duck001
     # A restart on the same checkpoint finds nothing new and changes nothing.
     again = S.instalment_behaviour_stream(spark, source, folder)
     assert_same_rows(again, duck001.execute(H.INST2_BLOCK_SQL).df())
+
+
+def test_streams_do_not_depend_on_batching(spark, sf001, duck001):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="riskloom-parts-")
+    inst = spark.read.parquet(f"{sf001}/installments_payments.parquet")
+    inst.repartition(5).write.parquet(f"{folder}/inst")
+    cards = spark.read.parquet(f"{sf001}/credit_card_balance.parquet")
+    # Order by month text so late statements arrive in later batches.
+    cards.repartitionByRange(4, "months_balance").write.parquet(f"{folder}/cards")
+    inst_folder = scratch_path(spark, "t-inst")
+    out = S.instalment_behaviour_stream(spark, f"{folder}/inst", inst_folder)
+    assert_same_rows(out, duck001.execute(H.INST2_BLOCK_SQL).df())
+    batches = os.listdir(os.path.join(local_path(inst_folder), "updates"))
+    assert len([b for b in batches if b.startswith("batch=")]) >= 2
+    cc = S.card_recent_stream(spark, f"{folder}/cards", scratch_path(spark, "t-cc"))
+    assert_same_rows(cc, duck001.execute(H.CC_RECENT_BLOCK_SQL).df())
