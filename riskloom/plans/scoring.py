@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.bins import score_histogram
@@ -256,3 +256,22 @@ def scoring_run(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def v3_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     """The end-to-end V3 scoring run, writing under the shared scratch folder."""
     return scoring_run(spark, root, scratch_path(spark, "v3-run"))
+
+
+def fold_importance(spark: SparkSession, root: str, top: int = 30) -> DataFrame:
+    """Per fold model of the V3 cross-validation, its ``top`` features by
+    split count (over the trees it keeps), to see what the ensemble leans on.
+    The ranking runs over a table of folds x features, bounded by the
+    feature count."""
+    cv = v3_cross_validated(spark, root)
+    parts = None
+    for f, booster in enumerate(cv.boosters):
+        counts = split_counts(
+            spark, booster.model, booster.n_trees, cv.features, scratch_path(spark, f"fold{f}")
+        ).withColumn("fold", F.lit(f))
+        parts = counts if parts is None else parts.unionByName(counts)
+    order = Window.partitionBy("fold").orderBy(F.col("importance").desc(), F.col("feature").asc())
+    ranked = parts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select(
+        F.col("fold").cast("int"), F.col("rank").cast("int"), "feature", "importance"
+    )

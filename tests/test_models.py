@@ -37,3 +37,15 @@ def test_cross_validation_invariants_and_streaming(spark):
     assert joined.count() == test_ids.count()
     diff = joined.agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0]
     assert diff < 1e-9
+
+
+def test_fold_importance_ranks(spark):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = scoring.fold_importance(spark, root).collect()
+    for fold in range(5):
+        mine = sorted((r for r in rows if r["fold"] == fold), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1))
+        keys = [(-r["importance"], r["feature"]) for r in mine]
+        assert keys == sorted(keys)
