@@ -135,9 +135,10 @@ def application_scoring_stream(
 ) -> DataFrame:
     """Score applicants arriving on a stream with the five fold models.
 
-    The models and the history blocks are built in batch; each arriving
-    applicant is joined to the blocks (a stream-static join), encoded with the
-    training vocabulary and missing-value fills, and scored. The file sink and
+    The models and the history blocks are built in batch (the blocks once,
+    checkpointed); each arriving applicant is joined to the blocks (a
+    stream-static join), encoded with the training vocabulary and
+    missing-value fills, and scored. The file sink and
     its checkpoint append every score exactly once across restarts.
     """
     batch_base = base_applicants(spark, root)
@@ -145,7 +146,12 @@ def application_scoring_stream(
             if isinstance(f.dataType, T.StringType) and f.name != "split"]
     vocab = fit_vocabulary(batch_base, text)
     bureau_vocab = bureau_vocabulary(spark, root)
-    blocks = v1_blocks(spark, root, bureau_vocab) + v3_blocks(spark, root, bureau_vocab)
+    # The static side of a stream-static join is re-read on every trigger, so
+    # the history blocks are computed once and checkpointed.
+    blocks = [
+        b.checkpoint()
+        for b in v1_blocks(spark, root, bureau_vocab) + v3_blocks(spark, root, bureau_vocab)
+    ]
     batch_matrix, features = numeric_matrix(
         attach_features(batch_base, blocks, KEY), keep=(KEY, "split", "label"), vocabulary=vocab
     )
