@@ -123,6 +123,8 @@ def v3_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
 
 
 def v3_train_test_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Aligned all-float V3 model matrix of train and test rows, with ids,
+    split and labels beside the features."""
     return v3_matrix(spark, root)[0]
 
 
