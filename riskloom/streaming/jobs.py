@@ -10,13 +10,15 @@ Each micro-batch emits only the applicants it changed (update mode). A
 ``foreachBatch`` sink writes them under ``updates/batch=<id>``, replacing
 that folder if a batch is replayed after a failure, and the current table is
 the latest version of every applicant: an upsert log keyed by
-``sk_id_curr``, read through ``current_table``.
+``sk_id_curr``, read through ``current_table`` and compacted into snapshots
+by ``compact_upserts``.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,16 +80,42 @@ def run_upserts(aggregated: DataFrame, folder: str, reshape=None) -> None:
         query.stop()
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def current_table(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Latest version of every key across the written batches."""
+    """Latest version of every key: the newest snapshot (if any) plus the
+    batches written after it."""
     log = spark.read.parquet(f"{folder}/updates")
     values = [c for c in log.columns if c not in keys and c != "batch"]
+    snapshots = _read_or_none(spark, f"{folder}/snapshots")
+    if snapshots is not None:
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        base = snapshots.where(F.col("upto") == upto).select(
+            *keys, *values, F.col("upto").alias("batch")
+        )
+        log = base.unionByName(log.where(F.col("batch") > upto).select(*keys, *values, "batch"))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("__row")
     )
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
 
+def compact_upserts(spark: SparkSession, folder: str, keys: list[str]) -> int:
+    """Write the current table as a snapshot covering every batch so far, so
+    later reads scan one snapshot plus newer batches instead of the whole log.
+    Returns the last batch the snapshot covers."""
+    upto = spark.read.parquet(f"{folder}/updates").agg(F.max("batch")).first()[0]
+    current_table(spark, folder, keys).write.mode("overwrite").parquet(
+        f"{folder}/snapshots/upto={upto}"
+    )
+    return upto
+
+
 def instalment_behaviour_stream(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Maintain the ``inst2`` block from a stream of instalment files and
     return the current per-applicant table."""

@@ -44,3 +44,17 @@ def test_streams_do_not_depend_on_batching(spark, sf001, duck001):
     assert len([b for b in batches if b.startswith("batch=")]) >= 2
     cc = S.card_recent_stream(spark, f"{folder}/cards", scratch_path(spark, "t-cc"))
     assert_same_rows(cc, duck001.execute(H.CC_RECENT_BLOCK_SQL).df())
+
+
+def test_compacted_log_reads_the_same(spark, sf001, duck001):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="riskloom-compact-")
+    spark.read.parquet(f"{sf001}/installments_payments.parquet").repartition(3).write.parquet(
+        f"{folder}/inst")
+    log = scratch_path(spark, "t-compact")
+    S.instalment_behaviour_stream(spark, f"{folder}/inst", log)
+    upto = S.compact_upserts(spark, log, ["sk_id_curr"])
+    assert upto >= 1
+    assert_same_rows(S.current_table(spark, log, ["sk_id_curr"]),
+                     duck001.execute(H.INST2_BLOCK_SQL).df())
