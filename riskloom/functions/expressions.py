@@ -50,6 +50,11 @@ def sql_string(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def named(sql: str, name: str) -> Column:
+    """A column from SQL text, named in the same call."""
+    return F.expr(f"{sql} AS {quoted(name)}")
+
+
 def float32_sql(sql: str) -> str:
     """SQL text of ``to_float32`` applied to the SQL expression ``sql``."""
     x = f"CAST({sql} AS FLOAT)"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import quoted, sql_string, to_float32
+from riskloom.functions.expressions import float32_sql, named, quoted, sql_string, to_float32
 from riskloom.functions.names import unique_clean_names
 from riskloom.operators.rollup import fit_vocabulary
 
@@ -92,14 +92,15 @@ def numeric_matrix(
     strings = _string_columns(df, keep)
     if vocabulary is None:
         vocabulary = fit_vocabulary(df, strings)
+    types = {f.name: f.dataType for f in df.schema.fields}
     features = [c for c in df.columns if c not in keep]
     names = unique_clean_names(features)
     cols = [F.col(c) for c in keep]
     for c, name in zip(features, names):
         if c in strings:
             cols.append(code_expression(c, vocabulary[c]).alias(name))
-        elif isinstance(df.schema[c].dataType, (T.NumericType, T.BooleanType)):
-            cols.append(to_float32(c).alias(name))
+        elif isinstance(types[c], (T.NumericType, T.BooleanType)):
+            cols.append(named(float32_sql(quoted(c)), name))
         else:
             raise TypeError(f"column {c} is neither numeric nor text")
     return df.select(*cols), names

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import age_band, age_years, to_float32
+from riskloom.functions.expressions import age_band, age_years, float32_sql, named, quoted
 
 
 def narrow_block(block: DataFrame, key: str) -> DataFrame:
@@ -23,7 +23,7 @@ def narrow_block(block: DataFrame, key: str) -> DataFrame:
     cols = []
     for field in block.schema.fields:
         if field.name != key and isinstance(field.dataType, T.NumericType):
-            cols.append(to_float32(field.name).alias(field.name))
+            cols.append(named(float32_sql(quoted(field.name)), field.name))
         else:
             cols.append(F.col(field.name))
     return block.select(*cols)

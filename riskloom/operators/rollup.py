@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.expressions import sql_string, time_number
+from riskloom.functions.expressions import named, sql_string, time_number
 
 STATS = ("count", "mean", "min", "max", "sum")
 
@@ -120,19 +120,6 @@ STAT_SQL = {
 }
 
 
-def numeric_aggregates(x: Column | str) -> dict[str, Column]:
-    """The five statistics of one numeric expression (Column or SQL text)."""
-    if isinstance(x, str):
-        return {stat: F.expr(sql.format(x=x)) for stat, sql in STAT_SQL.items()}
-    return {
-        "count": F.count(x),
-        "mean": F.avg(x),
-        "min": F.min(x),
-        "max": F.max(x),
-        "sum": F.coalesce(F.sum(x), F.lit(0.0)),
-    }
-
-
 def _numeric_input(df: DataFrame, c: str) -> str:
     """SQL text of a numeric column as a double, NaN read as NULL."""
     x = f"CAST({_q(c)} AS DOUBLE)"
@@ -180,11 +167,11 @@ def aggregate_table(
     aggs = []
     for c in numeric:
         x = _numeric_input(df, c)
-        for stat, expr in numeric_aggregates(x).items():
-            aggs.append(expr.alias(f"{prefix}__{c}__{stat}"))
+        for stat, sql in STAT_SQL.items():
+            aggs.append(named(sql.format(x=x), f"{prefix}__{c}__{stat}"))
     for c in categorical:
         for suffix, indicator in share_columns(c, vocabulary.get(c, [])):
-            aggs.append(F.expr(f"avg({indicator})").alias(f"{prefix}__{suffix}__mean"))
+            aggs.append(named(f"avg({indicator})", f"{prefix}__{suffix}__mean"))
     if not aggs:
         return df.where(F.col(key).isNotNull()).select(key).distinct()
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
@@ -229,19 +216,19 @@ def recent_rollup(
     for w in windows:
         in_w = f"{t} >= {-float(w)}D"
         rows_w = f"__rows{w}"
-        aggs.append(F.expr(f"sum(CASE WHEN {in_w} THEN 1 ELSE 0 END)").alias(rows_w))
+        aggs.append(named(f"sum(CASE WHEN {in_w} THEN 1 ELSE 0 END)", rows_w))
         p = f"{prefix}_last{w}"
         for c in numeric:
             x = f"CASE WHEN {in_w} THEN {inputs[c]} END"
-            for stat, expr in numeric_aggregates(x).items():
+            for stat, sql in STAT_SQL.items():
                 name = f"{p}__{c}__{stat}"
-                aggs.append(expr.alias(name))
-                finals.append(F.expr(f"CASE WHEN {rows_w} > 0 THEN {_q(name)} END").alias(name))
+                aggs.append(named(sql.format(x=x), name))
+                finals.append(named(f"CASE WHEN {rows_w} > 0 THEN {_q(name)} END", name))
         for c in categorical:
             for suffix, indicator in share_columns(c, vocabulary.get(c, [])):
                 name = f"{p}__{suffix}__mean"
-                aggs.append(F.expr(f"sum(CASE WHEN {in_w} THEN {indicator} END)").alias(name))
-                finals.append(F.expr(f"try_divide({_q(name)}, {rows_w})").alias(name))
+                aggs.append(named(f"sum(CASE WHEN {in_w} THEN {indicator} END)", name))
+                finals.append(named(f"try_divide({_q(name)}, {rows_w})", name))
     return base.groupBy(key).agg(*aggs).select(key, *finals)
 
 

@@ -33,26 +33,26 @@ from riskloom.plans.history import (
     instalment_block,
     pos_recent_block,
 )
-from riskloom.sources.tables import load_catalog, read_table
+from riskloom.sources.tables import read_declared, read_table
 
 
 def base_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Train and test applicants stacked: key, split, label, shared columns."""
-    cat = load_catalog(spark, root)
-    return prepare_base(cat["app_train"], cat["app_test"], KEY, "target")
+    train = read_declared(spark, root, "application_train")
+    test = read_declared(spark, root, "application_test")
+    return prepare_base(train, test, KEY, "target")
 
 
 def bureau_vocabulary(spark: SparkSession, root: str) -> dict[str, list]:
     """Text vocabularies of the bureau credits, shared by the bureau blocks."""
-    bureau = load_catalog(spark, root)["bureau"]
+    bureau = read_declared(spark, root, "bureau")
     return fit_vocabulary(bureau, column_roles(bureau, KEY)[1])
 
 
 def v1_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
-    cat = load_catalog(spark, root)
     return [
-        aggregate_table(cat["bureau"], KEY, "bureau", bureau_vocab),
-        aggregate_table(cat["prev"], KEY, "prev"),
+        aggregate_table(read_declared(spark, root, "bureau"), KEY, "bureau", bureau_vocab),
+        aggregate_table(read_declared(spark, root, "previous_application"), KEY, "prev"),
     ]
 
 
@@ -63,14 +63,14 @@ def features_v1(spark: SparkSession, root: str, bureau_vocab: dict | None = None
 
 
 def v2_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
-    cat = load_catalog(spark, root)
     bb = read_table(spark, root, "bureau_balance")
-    bureau2 = two_level_rollup(cat["bureau"], bb, "sk_id_bureau", KEY, "bb", "bureau2")
+    bureau = read_declared(spark, root, "bureau")
+    bureau2 = two_level_rollup(bureau, bb, "sk_id_bureau", KEY, "bb", "bureau2")
     cards = read_table(spark, root, "credit_card_balance")
     cards = cards.withColumn("months_balance", month_number("months_balance"))
     return [
         bureau2,
-        aggregate_table(cat["prev"], KEY, "prev"),
+        aggregate_table(read_declared(spark, root, "previous_application"), KEY, "prev"),
         aggregate_table(read_table(spark, root, "installments_payments"), KEY, "inst"),
         aggregate_table(read_table(spark, root, "pos_cash_balance"), KEY, "pos"),
         aggregate_table(cards, KEY, "cc"),
@@ -83,8 +83,7 @@ def features_v2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def v3_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
-    cat = load_catalog(spark, root)
-    bureau = cat["bureau"]
+    bureau = read_declared(spark, root, "bureau")
     if bureau_vocab is None:
         bureau_vocab = bureau_vocabulary(spark, root)
     bureau3 = aggregate_table(
