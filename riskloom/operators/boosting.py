@@ -24,7 +24,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import quoted
+from riskloom.functions.expressions import named, quoted
 from riskloom.operators.metrics import ranking_metrics
 
 
@@ -46,7 +46,7 @@ class BoostSettings:
 def missing_values(matrix: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Per feature, a stand-in for NULL strictly below the column's minimum
     (one aggregate job; only one number per column reaches the driver)."""
-    row = matrix.agg(*[F.min(F.col(f)).alias(f"m{i}") for i, f in enumerate(features)]).first()
+    row = matrix.agg(*[named(f"min({quoted(f)})", f"m{i}") for i, f in enumerate(features)]).first()
     out = {}
     for i, f in enumerate(features):
         lo = row[f"m{i}"]
@@ -64,8 +64,8 @@ def assemble(
     """``keep`` columns plus one feature vector with NULLs filled."""
     filled = matrix.select(
         *[F.col(k) for k in keep if k in matrix.columns],
-        *[F.expr(f"coalesce(CAST({quoted(f)} AS DOUBLE), CAST({fills[f]!r} AS DOUBLE))")
-          .alias(f"__f{i}") for i, f in enumerate(features)],
+        *[named(f"coalesce(CAST({quoted(f)} AS DOUBLE), CAST({fills[f]!r} AS DOUBLE))", f"__f{i}")
+          for i, f in enumerate(features)],
     )
     inputs = [f"__f{i}" for i in range(len(features))]
     vec = VectorAssembler(inputCols=inputs, outputCol=out).transform(filled)
