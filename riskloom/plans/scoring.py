@@ -48,6 +48,7 @@ class CrossValidated:
     boosters: list[FittedBooster]
     data: DataFrame  # assembled, checkpointed matrix with fold
     features: list[str]
+    fills: dict[str, float]  # NULL stand-ins, from labelled rows only
 
 
 def cross_validate(
@@ -66,7 +67,8 @@ def cross_validate(
     matrix = matrix.checkpoint()
     labelled = matrix.where(F.col("split") == "train").select(KEY, "label")
     folds = stratified_folds(labelled, k, seed).select(KEY, "fold")
-    fills = missing_values(matrix, features)
+    # Test rows never shape training inputs, not even the NULL stand-ins.
+    fills = missing_values(matrix.where(F.col("split") == "train"), features)
     data = assemble(matrix, features, fills).join(folds, KEY, "left").checkpoint()
     test_rows = data.where(F.col("split") == "test")
 
@@ -92,7 +94,7 @@ def cross_validate(
         test = test.unionByName(part)
     oof = oof.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int"), "p").checkpoint()
     test = test.groupBy(KEY).agg(F.avg("p").alias("p")).checkpoint()
-    return CrossValidated(oof, test, boosters, data, features)
+    return CrossValidated(oof, test, boosters, data, features, fills)
 
 
 def v3_cross_validated(spark: SparkSession, root: str) -> CrossValidated:

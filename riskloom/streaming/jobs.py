@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.boosting import assemble, mean_probability, missing_values
+from riskloom.operators.boosting import assemble, mean_probability
 from riskloom.operators.derive import payment_behaviour, with_utilization
 from riskloom.operators.encode import numeric_matrix
 from riskloom.operators.joins import attach_features
@@ -185,8 +185,6 @@ def application_scoring_stream(
     )
     if cv is None:
         cv = cross_validate(batch_matrix, features)
-    # The same missing-value fills as the fold models saw when scoring test rows.
-    fills_all = missing_values(batch_matrix, features)
 
     arriving = read_stream(
         spark, table_path(root, "application_test"), DECLARED_SCHEMAS["application_test"]
@@ -198,7 +196,8 @@ def application_scoring_stream(
     stream_matrix, _ = numeric_matrix(
         attach_features(stream_base, blocks, KEY), keep=(KEY, "split", "label"), vocabulary=vocab
     )
-    assembled = assemble(stream_matrix, features, fills_all)
+    # The same missing-value stand-ins the fold models were trained and scored with.
+    assembled = assemble(stream_matrix, features, cv.fills)
     scored = mean_probability(
         [(b.model, b.n_trees) for b in cv.boosters], assembled, [KEY], "p"
     )
