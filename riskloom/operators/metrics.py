@@ -291,17 +291,34 @@ def risk_capture(
 
 
 def approx_roc_auc(
-    scored: DataFrame, grid: int = 1_000_000, y: str = "y", p: str = "p"
+    scored: DataFrame,
+    grid: int = 1_000_000,
+    max_error: float = 0.002,
+    y: str = "y",
+    p: str = "p",
 ) -> DataFrame:
     """ROC AUC from scores rounded down to a fixed grid of ``grid`` cells on
-    [0, 1] (scores outside are clamped): ``n, n_pos, auc``.
+    [0, 1] (scores outside are clamped): ``n, n_pos, auc``, within
+    ``max_error`` of the exact value.
 
     Pairs inside one cell count one half, so the error is at most
-    ``sum(pos_c * neg_c) / (2 P N)`` over cells, which is zero when no cell
-    holds two different scores. The cell table has at most ``grid + 1`` rows
-    whatever the data size, so its running totals are cheap.
+    ``sum(pos_c * neg_c) / (2 P N)`` over cells; that bound comes from the
+    same cell counts, and when it exceeds ``max_error`` the exact AUC is
+    computed instead. The cell table has at most ``grid + 1`` rows whatever
+    the data size, so the usual path is cheap.
     """
     pp = F.col(p).cast("double")
     cell = F.floor(F.least(F.greatest(pp, F.lit(0.0)), F.lit(1.0)) * F.lit(float(grid)))
     binned = _valid(scored, y, p).select(F.col(y).alias("y"), cell.cast("double").alias("p"))
+    counts = score_label_counts(binned)
+    tot = counts.agg(
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
+        F.sum(F.col("pos").cast("double") * F.col("neg").cast("double")).alias("W"),
+    ).first()
+    P, N, W = tot["P"] or 0, tot["N"] or 0, tot["W"] or 0.0
+    if P > 0 and N > 0 and W / (2.0 * P * N) > max_error:
+        return ranking_metrics(scored, (), y, p).select("n", "n_pos", "auc")
     return ranking_metrics(binned).select("n", "n_pos", "auc")
+
+

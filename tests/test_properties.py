@@ -127,3 +127,38 @@ def test_calibration_bins_equal_numpy(spark, rows):
     bins = np.searchsorted(edges[1:-1], p, side="left")
     want = [(i, int((bins == i).sum())) for i in range(len(edges) - 1)]
     assert got == want
+
+
+continuous_rows = st.lists(
+    st.tuples(st.floats(0.0, 1.0, allow_nan=False), st.integers(0, 1)), min_size=2, max_size=60
+)
+
+
+@SETTINGS
+@given(rows=continuous_rows)
+def test_approx_auc_within_stated_error(spark, rows):
+    from riskloom.operators.metrics import approx_roc_auc
+
+    df = spark.createDataFrame(rows, "p double, y int")
+    exact = ranking_metrics(df).first()["auc"]
+    approx = approx_roc_auc(df).first()
+    assert approx["n"] == len(rows) and approx["n_pos"] == sum(y for _, y in rows)
+    assert (exact is None and approx["auc"] is None) or abs(exact - approx["auc"]) <= 0.002
+
+
+@SETTINGS
+@given(rows=continuous_rows)
+def test_ece_equals_loop_over_bins(spark, rows):
+    from riskloom.operators.metrics import expected_calibration_error
+
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = expected_calibration_error(df).first()["ece"]
+    want = 0.0
+    for b in range(15):
+        lo, hi = b / 15, (b + 1) / 15
+        members = [(p, y) for p, y in rows if lo <= p < hi or (b == 14 and p == 1.0)]
+        if members:
+            mean_y = sum(y for _, y in members) / len(members)
+            mean_p = sum(p for p, _ in members) / len(members)
+            want += len(members) / len(rows) * abs(mean_y - mean_p)
+    assert abs(got - want) < 1e-12
