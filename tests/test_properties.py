@@ -162,3 +162,50 @@ def test_ece_equals_loop_over_bins(spark, rows):
             mean_p = sum(p for p, _ in members) / len(members)
             want += len(members) / len(rows) * abs(mean_y - mean_p)
     assert abs(got - want) < 1e-12
+
+
+def _pav(points):
+    """Weighted pool-adjacent-violators over (x, mean, weight) sorted by x."""
+    blocks = []
+    for x, m, w in points:
+        blocks.append([m * w, w, [x]])
+        while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] > blocks[-1][0] / blocks[-1][1]:
+            s, w2, xs = blocks.pop()
+            blocks[-1][0] += s
+            blocks[-1][1] += w2
+            blocks[-1][2] += xs
+    return {x: s / w for s, w, xs in blocks for x in xs}
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_isotonic_equals_pav(spark, rows):
+    from riskloom.operators.calibration import isotonic_table
+
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = {r["p"]: r["fitted"] for r in isotonic_table(df).collect()}
+    groups = {}
+    for p, y in rows:
+        groups.setdefault(p, []).append(y)
+    points = [(p, sum(ys) / len(ys), len(ys)) for p, ys in sorted(groups.items())]
+    want = _pav(points)
+    assert set(got) == set(want)
+    assert all(abs(got[x] - want[x]) < 1e-9 for x in want)
+
+
+@SETTINGS
+@given(values=st.lists(st.floats(-5.0, 5.0, allow_nan=False), min_size=1, max_size=50))
+def test_histogram_equals_counting(spark, values):
+    from riskloom.operators.bins import score_histogram
+
+    df = spark.createDataFrame([("s", v) for v in values], "score_set string, p double")
+    got = {r["bin"]: r["n"] for r in score_histogram(df).collect()}
+    lo, hi = min(values), max(values)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / 50
+    want = {i: 0 for i in range(50)}
+    for v in values:
+        i = next((b for b in range(50) if lo + b * w <= v < lo + (b + 1) * w), 49)
+        want[i] += 1
+    assert got == want
