@@ -119,7 +119,8 @@ def fold_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
     """One fit on the V3 features with a seeded 85/15 split: the validation
-    AUC after every boosting round and the rounds kept by early stopping."""
+    AUC after every boosting round (probabilities ranked on a 1e-6 grid) and
+    the rounds kept by early stopping."""
     matrix, features = v3_matrix(spark, root)
     ensure_checkpoint_dir(spark)
     labelled = matrix.where(F.col("split") == "train").checkpoint()
