@@ -209,3 +209,41 @@ def test_histogram_equals_counting(spark, values):
         i = next((b for b in range(50) if lo + b * w <= v < lo + (b + 1) * w), 49)
         want[i] += 1
     assert got == want
+
+
+def _brute_ap(rows):
+    pos_total = sum(y for _, y in rows)
+    if pos_total == 0:
+        return None
+    ap = 0.0
+    for t in sorted({p for p, _ in rows}, reverse=True):
+        at = [y for p, y in rows if p == t]
+        above = [y for p, y in rows if p >= t]
+        ap += sum(at) * (sum(above) / len(above))
+    return ap / pos_total
+
+
+@SETTINGS
+@given(rows=st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([0.1, 0.4, 0.6, 0.9]),
+              st.integers(0, 1)),
+    min_size=1, max_size=50))
+def test_group_report_equals_loops(spark, rows):
+    from riskloom.operators.metrics import group_report
+
+    df = spark.createDataFrame(rows, "g string, p double, y int")
+    got = {r["g"]: r for r in group_report(df, "g", min_rows=3).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        mine = [(p, y) for gg, p, y in rows if gg == g]
+        ys = [y for _, y in mine]
+        if len(mine) < 3 or len(set(ys)) < 2:
+            continue
+        want[g] = (len(mine), _brute_auc(mine), _brute_ap(mine),
+                   sum((p - y) ** 2 for p, y in mine) / len(mine))
+    assert set(got) == set(want)
+    for g, (n, auc, ap, brier) in want.items():
+        r = got[g]
+        assert r["n"] == n
+        assert abs(r["auc"] - auc) < 1e-12 and abs(r["pr_auc"] - ap) < 1e-12
+        assert abs(r["brier"] - brier) < 1e-12
