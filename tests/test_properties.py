@@ -247,3 +247,20 @@ def test_group_report_equals_loops(spark, rows):
         assert r["n"] == n
         assert abs(r["auc"] - auc) < 1e-12 and abs(r["pr_auc"] - ap) < 1e-12
         assert abs(r["brier"] - brier) < 1e-12
+
+
+@settings(max_examples=300, deadline=None)
+@given(counts=st.dictionaries(st.integers(0, 3), st.integers(0, 10_000), min_size=1, max_size=4),
+       share=st.sampled_from([0.15, 0.2, 0.1, 0.33]))
+def test_holdout_quotas(counts, share):
+    from fractions import Fraction
+
+    from riskloom.operators.splits import holdout_quotas
+
+    quotas = holdout_quotas(counts, share)
+    total = sum(counts.values())
+    exact = Fraction(str(share)) * total
+    assert sum(quotas.values()) == -(-exact.numerator // exact.denominator)
+    for label, n in counts.items():
+        assert abs(quotas[label] - Fraction(str(share)) * n) < 1
+        assert 0 <= quotas[label] <= n
