@@ -36,3 +36,22 @@ def test_window_filter_reaches_scan(spark, sf001):
     plan = _plan(H.pos_recent_rollup(spark, sf001))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "GreaterThanOrEqual(months_balance,-12)" in scan
+
+
+def test_feature_join_chain_shuffles_each_side_once(spark, sf001):
+    from riskloom.plans import features as FS
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    # Sort-merge joins throughout, as when every block is too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(FS.features_v3(spark, sf001))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # Applicants once, six blocks once each, and the credit-level join of
+    # bureau with its monthly rollup: blocks keep their aggregate partitioning.
+    assert plan.count("Exchange hashpartitioning") == 9
+    assert plan.count("SortMergeJoin") == 7
