@@ -29,7 +29,7 @@ EVIDENCE = 60
 # Texts whose best language scores lower are flagged as ambiguous.
 AMBIGUOUS_SCORE = 0.6
 # Bytes handled at a time; a longer text is taken in pieces.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 MAX_BITS = 15
 
 # Letters are lower-cased, bytes of non-ASCII characters stay, everything else is a space.

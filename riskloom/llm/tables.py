@@ -42,12 +42,15 @@ def map_texts(
     """
     added = StructType.fromDDL(new_columns)
     kept = [c for c in keep if c not in added.names]
-    source = df.select(*[df[f"`{c}`"] for c in kept], df[f"`{text_col}`"].alias("__text"))
-    schema = StructType([*source.schema.fields[:-1], *added.fields])
+    source = df.select(*[df[f"`{c}`"] for c in kept])
+    schema = StructType([*source.schema.fields, *added.fields])
+    place = kept.index(text_col) if text_col in kept else len(kept)
+    if place == len(kept):
+        source = df.select(*[df[f"`{c}`"] for c in kept], df[f"`{text_col}`"].alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(kept)).cast(pa.binary())
+            texts = batch.column(place).cast(pa.binary())
             arrays = [*batch.columns[: len(kept)], *compute(texts)]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 

@@ -42,7 +42,9 @@ FRAME_BYTES = 16
 ID_BYTES = 8
 MASK_DELTA = 0xA282EAD8
 # Distinct words whose ids a worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+# Up to this length a word is also remembered together with its closing mark.
+SHORT_WORD = 6
 # Token bytes returned to Spark at a time.
 READ_BYTES = 16 << 20
 
@@ -79,11 +81,11 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class WordTokens(dict):
-    """Token ids, as bytes, of words cut at white space.
+    """Token ids, as bytes, of lower-cased words cut at white space.
 
-    The tokenizer of these files drops white space and never joins words across it, so
-    the ids of a text are those of its words in a row, and each distinct word needs the
-    tokenizer once. Capitals and a closing comma or full stop are looked up separately.
+    The tokenizer of these files ignores case, drops white space and never joins words
+    across it, so the ids of a text are those of its words in a row, and each distinct
+    word needs the tokenizer once. A closing comma or full stop is looked up separately.
     """
 
     def __init__(self, path: str):
@@ -94,18 +96,30 @@ class WordTokens(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if word[-1] in b".," and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        lower = word.lower()
-        if lower != word and b"<|" not in word:
-            return self[lower]
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = found = np.array(ids, self.kind).tobytes()
+            found = self[word[:-1]] + self[word[-1:]]
+            if len(word) > SHORT_WORD:
+                return found
+        elif word.isalpha():  # ASCII letters only: nothing to normalise or split
+            found = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], self.kind).tobytes()
+        else:
+            found = self._whole(word)
+        self[word] = found
         return found
 
+    def _whole(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return np.array(ids, self.kind).tobytes()
+
     def encode(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if text else b""
+        """Ids of a text. One that may name special tokens, where case matters, goes to the
+        tokenizer as it is."""
+        if not text:
+            return b""
+        if b"<|" in text:
+            return self._whole(text)
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 def write_token_records(
@@ -141,10 +155,10 @@ def write_token_records(
         index, offset, tokens = [], 0, 0
         out = None
         for batch in batches:
-            for doc, text in zip(*(c.cast(kind) for c, kind in zip(batch.columns, (pa.int64(), pa.binary())))):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 out = out or storage.open_output_stream(posixpath.join(folder, f"{name}.rec"))
                 ids = words.encode(text.as_py()) + end
-                record = frame(doc.as_py().to_bytes(ID_BYTES, "little", signed=True) + ids)
+                record = frame(doc.to_bytes(ID_BYTES, "little", signed=True) + ids)
                 index.append((offset, tokens))
                 out.write(record)
                 offset += len(record)
