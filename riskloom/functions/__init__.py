@@ -1,44 +0,0 @@
-"""Column expressions and column-name helpers."""
-
-from riskloom.functions.expressions import (
-    AGE_BAND_EDGES,
-    DELINQUENT_STATUSES,
-    RATIO_GUARD,
-    age_band,
-    age_years,
-    delinquency_flag,
-    finite_or_null,
-    flag,
-    guarded_ratio,
-    late_flag,
-    month_number,
-    nan_to_null,
-    payment_delay,
-    payment_ratio,
-    to_float32,
-    underpay_flag,
-    utilization,
-)
-from riskloom.functions.names import clean_name, unique_clean_names
-
-__all__ = [
-    "AGE_BAND_EDGES",
-    "DELINQUENT_STATUSES",
-    "RATIO_GUARD",
-    "age_band",
-    "age_years",
-    "clean_name",
-    "delinquency_flag",
-    "finite_or_null",
-    "flag",
-    "guarded_ratio",
-    "late_flag",
-    "month_number",
-    "nan_to_null",
-    "payment_delay",
-    "payment_ratio",
-    "to_float32",
-    "underpay_flag",
-    "unique_clean_names",
-    "utilization",
-]

@@ -123,6 +123,10 @@ def age_band(age: str | Column, edges: list[int] = AGE_BAND_EDGES) -> Column:
     return expr
 
 
+# Casts also accept words such as NaN and type suffixes such as 3d; a month is digits.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def month_number(c: str | Column, numeric: bool = False) -> Column:
     """A month offset read as a number: text is trimmed and parsed as a
     decimal; unreadable text and NULL give NULL. A column already numeric
@@ -130,7 +134,8 @@ def month_number(c: str | Column, numeric: bool = False) -> Column:
     reaches the Parquet scan."""
     if numeric:
         return col_of(c).cast("double")
-    return F.trim(col_of(c).cast("string")).try_cast("double")
+    text = F.trim(col_of(c).cast("string"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def time_number(df, c: str) -> Column:

@@ -10,16 +10,12 @@ from __future__ import annotations
 
 import re
 
-_OTHER = re.compile(r"[^0-9A-Za-z_]+")
-_UNDERSCORES = re.compile(r"_{2,}")
+_WORDS = re.compile(r"[0-9A-Za-z]+")
 
 
 def clean_name(name: str) -> str:
-    """Each run of characters outside ASCII letters, digits and ``_`` becomes
-    ``_``; runs of ``_`` shrink to one; ``_`` is trimmed from both ends."""
-    out = _OTHER.sub("_", str(name))
-    out = _UNDERSCORES.sub("_", out)
-    return out.strip("_")
+    """The runs of ASCII letters and digits in ``name``, joined by ``_``."""
+    return "_".join(_WORDS.findall(str(name)))
 
 
 def unique_clean_names(names: list[str]) -> list[str]:

@@ -76,6 +76,19 @@ def code_expression(c: str, values: Sequence[str]) -> Column:
     return F.expr(f"CAST(coalesce(element_at(map({pairs}), {quoted(c)}), -1) AS FLOAT)")
 
 
+# Vocabularies up to this size are looked up in a literal map, whose cost per row grows
+# with it; larger ones are joined as a table.
+LITERAL_VALUES = 200
+
+
+def _with_codes(df: DataFrame, c: str, values: Sequence[str], code: str) -> DataFrame:
+    """``df`` with the position of each value of ``c`` as ``code``, from a ranked table."""
+    ranked = df.sparkSession.createDataFrame(
+        [(v, float(i)) for i, v in enumerate(values)], f"{code}_value string, {code} float"
+    )
+    return df.join(ranked, df[quoted(c)] == ranked[f"{code}_value"], "left").drop(f"{code}_value")
+
+
 def numeric_matrix(
     df: DataFrame,
     keep: Sequence[str] = ("sk_id_curr", "split", "label"),
@@ -96,8 +109,12 @@ def numeric_matrix(
     features = [c for c in df.columns if c not in keep]
     names = unique_clean_names(features)
     cols = [F.col(c) for c in keep]
-    for c, name in zip(features, names):
-        if c in strings:
+    for number, (c, name) in enumerate(zip(features, names)):
+        if c in strings and len(vocabulary[c]) > LITERAL_VALUES:
+            code = f"__code{number}"
+            df = _with_codes(df, c, vocabulary[c], code)
+            cols.append(F.coalesce(code, F.lit(-1.0)).cast("float").alias(name))
+        elif c in strings:
             cols.append(code_expression(c, vocabulary[c]).alias(name))
         elif isinstance(types[c], (T.NumericType, T.BooleanType)):
             cols.append(named(float32_sql(quoted(c)), name))
@@ -121,7 +138,6 @@ def one_hot_joint(
     test: DataFrame,
     key: str = "sk_id_curr",
     target: str | None = "target",
-    max_values: int = 1000,
 ) -> tuple[DataFrame, list[str]]:
     """One indicator column per category value plus a NULL indicator for
     every text column, fitted over train and test together; numbers and
@@ -134,7 +150,7 @@ def one_hot_joint(
     base = prepare_base(train, test, key, target) if target else union_splits(train, test)
     keep = [key, "split"] + (["label"] if target else [])
     strings = _string_columns(base, keep)
-    vocab = fit_vocabulary(base, strings, max_values)
+    vocab = fit_vocabulary(base, strings)
     raw, exprs = [], []
     for c in base.columns:
         if c in keep:

@@ -94,7 +94,8 @@ def cumulative_sums(
     else:
         row = d.agg(quantiles.alias("__bounds")).first()
         values = sorted(set(v for v in (row["__bounds"] or []) if v is not None))
-        splits = [float("-inf")] + values + [float("inf")]
+        # Bucketizer wants an inner boundary; without rows any will do.
+        splits = [float("-inf")] + (values or [0.0]) + [float("inf")]
         bucketizer = Bucketizer(
             splits=splits, inputCol=k, outputCol="__bucket_d", handleInvalid="keep"
         )

@@ -33,10 +33,6 @@ from riskloom.functions.expressions import named, sql_string, time_number
 
 STATS = ("count", "mean", "min", "max", "sum")
 
-# Largest vocabulary a category column may have before a rollup refuses it;
-# each value becomes a column, so this bounds the block's width.
-MAX_CATEGORY_VALUES = 1000
-
 
 def column_roles(
     df: DataFrame, keys: str | Sequence[str], exclude: Iterable[str] = ()
@@ -66,14 +62,13 @@ def column_roles(
     return numeric, categorical
 
 
-def fit_vocabulary(
-    df: DataFrame, columns: Sequence[str], max_values: int = MAX_CATEGORY_VALUES
-) -> dict[str, list]:
+def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Sorted distinct non-NULL values of each column, in one small job.
 
     Values are compared exactly (case, spaces and accents matter) and sorted
     by code point. Each task first reduces its rows to distinct pairs, so only
-    vocabulary-sized data is shuffled and collected.
+    vocabulary-sized data is shuffled and collected. Blocks get a column per value;
+    for shares of columns with very many values use :func:`category_shares`.
     """
     columns = list(columns)
     if not columns:
@@ -89,15 +84,12 @@ def fit_vocabulary(
     distinct = (
         df.select(pairs).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
     )
-    cap = max_values * len(columns)
-    rows = distinct.limit(cap + 1).collect()
+    rows = distinct.collect()
     vocab: dict[str, list] = {c: [] for c in columns}
     for row in rows:
         vocab[row["c"]].append(row["v"])
     types = {f.name: f.dataType for f in df.schema.fields}
     for c in columns:
-        if len(vocab[c]) > max_values:
-            raise ValueError(f"column {c} has more than {max_values} distinct values")
         values = sorted(vocab[c])
         if isinstance(types[c], T.BooleanType):
             values = sorted(v == "true" for v in values)
@@ -105,10 +97,6 @@ def fit_vocabulary(
     return vocab
 
 
-def _value_label(value) -> str:
-    return str(value)
-
-
 # Wide blocks have hundreds of expressions; they are written as SQL text and
 # parsed once each, which is far cheaper to build than chained Column calls.
 STAT_SQL = {
@@ -139,15 +127,71 @@ def _sql_literal(v) -> str:
 
 
 def share_columns(c: str, values: Sequence) -> list[tuple[str, str]]:
-    """(name suffix, SQL indicator) for each vocabulary value and for NULL."""
-    out = [
-        (f"{c}_{_value_label(v)}", f"CASE WHEN {_q(c)} = {_sql_literal(v)} THEN 1D ELSE 0D END")
-        for v in values
-    ]
+    """(name suffix, SQL indicator) for each vocabulary value and for NULL.
+
+    The NULL share is always ``{c}_nan``. Spark ignores case in column names and gives dots
+    a meaning, so dots become ``_`` and a name equal to an earlier one but for case gets a
+    number."""
+    taken = {f"{c}_nan".lower()}
+    out = []
+    for v in values:
+        base = name = f"{c}_{v}".replace(".", "_")
+        number = 0
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        out.append((name, f"CASE WHEN {_q(c)} = {_sql_literal(v)} THEN 1D ELSE 0D END"))
     out.append((f"{c}_nan", f"CASE WHEN {_q(c)} IS NULL THEN 1D ELSE 0D END"))
     return out
 
 
+def category_shares(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], vocabulary_rows: DataFrame
+) -> DataFrame:
+    """``keys, column_name, value, share``: how the rows of each key divide over the values
+    of each column, one row per value of the column in ``vocabulary_rows`` and one for NULL.
+
+    Values stay data and never become column names, so they may differ by case only and be
+    any number. Rows are counted per key and value with partial sums before the shuffle; a
+    key then holds at most one count per distinct value it has.
+    """
+
+    def pairs(df: DataFrame, kept: Sequence[str]) -> DataFrame:
+        entry = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        return df.select(*kept, F.inline(F.array(*entry)))
+
+    # NULL cannot be a map key; "=" before every real value tells it from the NULL entry.
+    tagged = F.coalesce(F.concat(F.lit("="), F.col("value")), F.lit("")).alias("tagged")
+    vocabulary = (
+        pairs(vocabulary_rows, []).select("column_name", tagged).groupBy("column_name")
+        .agg(F.collect_set("tagged").alias("found"))
+        .select("column_name", F.array_union("found", F.array(F.lit(""))).alias("entries"))
+    )
+    known = F.col(keys[0]).isNotNull()
+    for key in keys[1:]:
+        known &= F.col(key).isNotNull()
+    counts = (
+        pairs(rows.where(known), keys).select(*keys, "column_name", tagged)
+        .groupBy(*keys, "column_name", "tagged").count()
+        .groupBy(*keys, "column_name")
+        .agg(
+            F.sum("count").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("tagged", "count"))).alias("counts"),
+        )
+    )
+    share = F.coalesce(F.try_element_at("counts", F.col("entry")), F.lit(0)).cast("double") / F.col("total")
+    return (
+        counts.join(vocabulary, "column_name")
+        .select(*keys, "column_name", "total", "counts", F.explode("entries").alias("entry"))
+        .select(
+            *keys, "column_name",
+            F.when(F.col("entry") != "", F.substring("entry", 2, 2**31 - 1)).alias("value"),
+            share.alias("share"),
+        )
+    )
+
+
 def aggregate_table(
     df: DataFrame,
     key: str,
@@ -297,18 +341,3 @@ def stats_long(
         ]
         structs.append(F.struct(*fields))
     return block.select(*keys, F.inline(F.array(*structs)))
-
-
-def shares_long(
-    block: DataFrame,
-    key: str | Sequence[str],
-    entries: Sequence[tuple[dict, str]],
-) -> DataFrame:
-    """Reshape wide share columns into one row per (labels, share)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    structs = []
-    for labels, name in entries:
-        fields = [_label(k, v) for k, v in labels.items()]
-        fields.append(F.col(name).cast("double").alias("share"))
-        structs.append(F.struct(*fields))
-    return block.select(*keys, F.inline(F.array(*structs)))

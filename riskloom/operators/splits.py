@@ -1,27 +1,40 @@
 """Seeded, label-balanced splits and class weights.
 
 Membership is a deterministic function of the seed and the ids: rows are
-ordered within each label by ``xxhash64(seed, id)`` (ties by id) and ranked
-with the bucketed running totals of ``ordered``, so the result does not
-depend on row order or partitioning, and no step sorts all rows in one task.
+ordered within each label by ``xxhash64(seed, id)`` (ties by id), so the result
+does not depend on row order or partitioning, and no step sorts all rows in one task.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordered import cumulative_sums
+from riskloom.operators.ordered import join_on
+
+
+# Rows are ranked inside buckets of equal leading hash bits, which are even by nature.
+BUCKET_BITS = 12
 
 
 def _ranked(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    """0-based rank of each row within its label in hash order."""
-    d = df.select(key, label).withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
-    d = d.withColumn("__one", F.lit(1))
-    ranked = cumulative_sums(d, "__h", ["__one"], [label], tiebreak=[key], prefix="__cum")
-    return ranked.select(key, label, (F.col("__cum__one") - 1).alias("__rank"))
+    """0-based rank of each row within its label in hash order.
+
+    A bucket's offset comes from a table of one count per label and bucket, and no step
+    gathers the rows of a whole label.
+    """
+    hashed = df.select(key, label, F.xxhash64(F.lit(seed), F.col(key)).alias("__h"))
+    hashed = hashed.withColumn("__bucket", F.shiftright("__h", 64 - BUCKET_BITS))
+    sizes = hashed.groupBy(label, "__bucket").agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(label).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(label, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy(label, "__bucket").orderBy("__h", key)
+    placed = hashed.withColumn("__in", F.row_number().over(inside) - 1)
+    return join_on(placed, offsets, [label, "__bucket"]).select(
+        key, label, (F.col("__in") + F.col("__off")).alias("__rank")
+    )
 
 
 def stratified_folds(

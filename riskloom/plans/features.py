@@ -28,7 +28,7 @@ from riskloom.operators.rollup import (
 )
 from riskloom.plans.history import (
     KEY,
-    bureau_balance_block,
+    bureau_balance_flagged,
     card_recent_block,
     instalment_block,
     pos_recent_block,
@@ -86,8 +86,9 @@ def v3_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None)
     bureau = read_declared(spark, root, "bureau")
     if bureau_vocab is None:
         bureau_vocab = bureau_vocabulary(spark, root)
+    months = aggregate_table(bureau_balance_flagged(spark, root), "sk_id_bureau", "bb2")
     bureau3 = aggregate_table(
-        bureau.join(bureau_balance_block(spark, root), on="sk_id_bureau", how="left"),
+        bureau.join(months, on="sk_id_bureau", how="left"),
         KEY,
         "bureau3",
         bureau_vocab,

@@ -7,7 +7,7 @@ tables, sits beside the job as a constant named for what it computes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import age_band, age_years
@@ -20,11 +20,10 @@ from riskloom.operators.derive import (
 from riskloom.operators.joins import attach_features, narrow_block
 from riskloom.operators.rollup import (
     aggregate_table,
+    category_shares,
     column_roles,
-    fit_vocabulary,
     numeric_stat_names,
     recent_rollup,
-    shares_long,
     stats_long,
 )
 from riskloom.plans._sql import long_union, stats_select
@@ -242,14 +241,7 @@ def previous_category_shares(spark: SparkSession, root: str) -> DataFrame:
     """Per applicant and category column of the previous applications, the
     share of rows holding each vocabulary value (NULL included)."""
     prev = read_table(spark, root, "previous_application").select(KEY, *PREVIOUS_CATEGORY_COLUMNS)
-    vocab = fit_vocabulary(prev, PREVIOUS_CATEGORY_COLUMNS)
-    block = aggregate_table(prev, KEY, "prev", vocab)
-    entries = []
-    for c in PREVIOUS_CATEGORY_COLUMNS:
-        for v in vocab[c] + [None]:
-            suffix = "nan" if v is None else v
-            entries.append(({"column_name": c, "value": v}, f"prev__{c}_{suffix}__mean"))
-    return shares_long(block, KEY, entries)
+    return category_shares(prev, [KEY], PREVIOUS_CATEGORY_COLUMNS, prev)
 
 
 def _shares_sql(source: str, key: str, columns: list[str], where: str = "TRUE") -> str:
@@ -325,13 +317,8 @@ FROM bureau_balance WHERE sk_id_bureau IS NOT NULL GROUP BY sk_id_bureau
 def bureau_balance_status_shares(spark: SparkSession, root: str) -> DataFrame:
     """Per bureau credit, the share of its monthly rows in each status."""
     bb = read_projected(spark, table_path(root, "bureau_balance"), ["sk_id_bureau", "status"])
-    vocab = fit_vocabulary(bb, ["status"])
-    block = aggregate_table(bb, "sk_id_bureau", "bbs", vocab)
-    entries = [
-        ({"status": v}, f"bbs__status_{'nan' if v is None else v}__mean")
-        for v in vocab["status"] + [None]
-    ]
-    return shares_long(block, "sk_id_bureau", entries)
+    shares = category_shares(bb, ["sk_id_bureau"], ["status"], bb)
+    return shares.select("sk_id_bureau", F.col("value").alias("status"), "share")
 
 
 BUREAU_STATUS_SHARES_SQL = (
@@ -341,6 +328,70 @@ BUREAU_STATUS_SHARES_SQL = (
 )
 
 
+def bureau_applicant_status_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant and monthly status: statistics, over its bureau credits, of the share of
+    a credit's months in that status. Each credit with monthly rows weighs the same."""
+    bb = read_projected(spark, table_path(root, "bureau_balance"), ["sk_id_bureau", "status"])
+    bureau = read_projected(spark, table_path(root, "bureau"), ["sk_id_bureau", KEY])
+    bureau = bureau.where(F.col(KEY).isNotNull())
+    shares = category_shares(bb, ["sk_id_bureau"], ["status"], bb)
+    found = bureau.join(shares, "sk_id_bureau").groupBy(KEY, F.col("value").alias("status")).agg(
+        F.count("share").alias("value_count"), F.avg("share").alias("value_mean"),
+        F.min("share").alias("value_min"), F.max("share").alias("value_max"),
+        F.sum("share").alias("value_sum"),
+    )
+    # Applicants whose credits have no monthly rows get every status with a count of 0.
+    statuses = bb.select("status").union(spark.createDataFrame([(None,)], "status string")).agg(
+        F.sort_array(F.collect_set(F.struct("status"))).alias("statuses")
+    )
+    without = bureau.select(KEY).distinct().join(found.select(KEY).distinct(), KEY, "left_anti")
+    nothing = F.lit(None).cast("double")
+    empty = without.join(F.broadcast(statuses)).select(
+        KEY, F.inline("statuses"), F.lit(0).cast("long").alias("value_count"),
+        *[nothing.alias(f"value_{stat}") for stat in ("mean", "min", "max")],
+        F.lit(0.0).alias("value_sum"),
+    )
+    return found.unionByName(empty)
+
+
+BUREAU_APPLICANT_STATUS_SHARES_SQL = f"""
+WITH shares AS ({BUREAU_STATUS_SHARES_SQL}),
+vocab AS (SELECT DISTINCT status FROM bureau_balance UNION SELECT NULL),
+owners AS (SELECT DISTINCT sk_id_curr FROM bureau WHERE sk_id_curr IS NOT NULL),
+found AS (SELECT b.sk_id_curr, s.status, s.share FROM bureau b JOIN shares s USING (sk_id_bureau))
+SELECT o.sk_id_curr, v.status, count(f.share) AS value_count, avg(f.share) AS value_mean,
+  min(f.share) AS value_min, max(f.share) AS value_max, coalesce(sum(f.share), 0) AS value_sum
+FROM owners o CROSS JOIN vocab v
+LEFT JOIN found f ON f.sk_id_curr = o.sk_id_curr AND f.status IS NOT DISTINCT FROM v.status
+GROUP BY ALL
+"""
+
+
+def bureau_status_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Roll rates: how often credits move from one monthly status to another within a month,
+    and the share of all moves out of the earlier status."""
+    columns = ["sk_id_bureau", "months_balance", "status"]
+    months = read_projected(spark, table_path(root, "bureau_balance"), columns).distinct()
+    later = months.select(
+        "sk_id_bureau", (F.col("months_balance") - 1).alias("months_balance"),
+        F.col("status").alias("to_status"),
+    )
+    moves = months.join(later, ["sk_id_bureau", "months_balance"])
+    counts = moves.groupBy(F.col("status").alias("from_status"), "to_status").agg(F.count("*").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("from_status"))
+    return counts.withColumn("share", F.col("n") / total)
+
+
+BUREAU_STATUS_MIGRATION_SQL = """
+WITH m AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance),
+moves AS (SELECT a.status AS from_status, b.status AS to_status FROM m a JOIN m b
+          ON a.sk_id_bureau = b.sk_id_bureau AND b.months_balance = a.months_balance + 1)
+SELECT from_status, to_status, count(*) AS n,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share
+FROM moves GROUP BY from_status, to_status
+"""
+
+
 def bureau_with_balance_block(spark: SparkSession, root: str) -> DataFrame:
     """Each bureau credit row with its monthly-balance statistics attached."""
     bureau = read_table(spark, root, "bureau")
@@ -383,8 +434,9 @@ FROM l WHERE sk_id_curr IS NOT NULL GROUP BY ALL
 def pos_recent_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per applicant, window (6 and 12 months) and numeric column: statistics
     of the point-of-sale snapshots in that window."""
-    block = pos_recent_block(spark, root)
     numeric = [c for c in POS_COLUMNS if c not in (KEY, "name_contract_status")]
+    pos = read_projected(spark, table_path(root, "pos_cash_balance"), [KEY, *numeric])
+    block = recent_rollup(pos, KEY, "months_balance", "pos", WINDOWS)
     entries = [
         ({"window_months": w, "source_column": c}, numeric_stat_names(f"pos_last{w}", c))
         for w in WINDOWS
@@ -428,21 +480,12 @@ def pos_recent_status_shares(spark: SparkSession, root: str) -> DataFrame:
     pos = read_projected(
         spark, table_path(root, "pos_cash_balance"), [KEY, "months_balance", "name_contract_status"]
     )
-    vocab = fit_vocabulary(pos, ["name_contract_status"])
-    block = recent_rollup(
-        pos, KEY, "months_balance", "pos", WINDOWS, vocab, exclude=("months_balance",)
+    windows = F.filter(F.array(*map(F.lit, WINDOWS)), lambda w: F.col("months_balance") >= -w)
+    recent = pos.where(F.col("months_balance") >= -max(WINDOWS)).withColumn(
+        "window_months", F.explode(windows)
     )
-    entries = [
-        (
-            {"window_months": w, "status": v},
-            f"pos_last{w}__name_contract_status_{'nan' if v is None else v}__mean",
-        )
-        for w in WINDOWS
-        for v in vocab["name_contract_status"] + [None]
-    ]
-    # A share is NULL only for a window in which the applicant has no rows.
-    out = shares_long(block, KEY, entries).where(F.col("share").isNotNull())
-    return out.select("window_months", KEY, "status", "share")
+    shares = category_shares(recent, ["window_months", KEY], ["name_contract_status"], pos)
+    return shares.select("window_months", KEY, F.col("value").alias("status"), "share")
 
 
 POS_STATUS_RECENT_SHARES_SQL = " UNION ALL ".join(

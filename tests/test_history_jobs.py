@@ -12,6 +12,8 @@ CASES = [
     (H.recent_card_statements, H.RECENT_FILTER_SQL),
     (H.bureau_numeric_rollup, H.NUMERIC_ROLLUP_SQL),
     (H.previous_category_shares, H.CATEGORY_SHARES_SQL),
+    (H.bureau_applicant_status_shares, H.BUREAU_APPLICANT_STATUS_SHARES_SQL),
+    (H.bureau_status_migration, H.BUREAU_STATUS_MIGRATION_SQL),
     (H.instalment_behaviour_block, H.INST2_BLOCK_SQL),
     (H.bureau_balance_rollup, H.BUREAU_BALANCE_ROLLUP_SQL),
     (H.bureau_balance_status_shares, H.BUREAU_STATUS_SHARES_SQL),
