@@ -1,14 +1,20 @@
 """Boosted trees for default scoring, on MLlib's distributed GBT learner.
 
 MLlib's own early stopping watches validation loss without patience, so the
-stopping round is chosen here on validation AUC: the model is fitted with
-``max_trees`` trees, every row of the validation set gets the margin after
-each round (the weighted sum of the first ``r`` trees), the AUC of each round
-comes from one grouped ranking job (probabilities on a 1e-6 grid), and the
-best round is the first maximum before ``patience`` rounds pass without
-improvement. Scores use the
-best prefix of trees: ``p = 1 / (1 + exp(-2 * margin))``, which over all
-trees is exactly MLlib's probability.
+stopping round is chosen here on validation AUC. A model is fitted with
+``first_trees`` trees; every validation row gets the margin after each round
+(the weighted sum of the first ``r`` trees) and one grouped ranking job gives
+the AUC of every round. The best round is the first maximum before
+``patience`` rounds pass without improvement. While that patience is not used
+up, the fit is repeated with twice the trees, up to ``max_trees``.
+
+Scores use the best prefix of trees: ``p = 1 / (1 + exp(-2 * (margin + shift)))``.
+MLlib's first tree pulls every margin towards -1 or +1 and early stopping keeps
+few trees, so raw probabilities are too high for rare defaults; ``shift`` makes
+the mean probability of the training rows equal their default rate.
+
+A row is scored in one pass: MLlib gives the leaf it reaches in every tree,
+and the leaves' values are a constant array, as large as the model.
 
 Missing feature values are replaced by a per-column value below the
 column's minimum, so trees can split them off on their own.
@@ -16,33 +22,63 @@ column's minimum, so trees can split them off on their own.
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import named, quoted
 from riskloom.operators.metrics import ranking_metrics
+from riskloom.session import scratch_path
+
+# Margins are counted in cells of this width to fit the shift.
+MARGIN_CELL = 0.001
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Learner settings; the defaults keep five-fold runs affordable."""
+    """Learner settings."""
 
-    max_trees: int = 40
+    first_trees: int = 40
+    max_trees: int = 2560
     step_size: float = 0.1
-    max_depth: int = 5
+    max_depth: int = 6
     min_rows_per_leaf: int = 50
     row_sampling: float = 0.8
     feature_sampling: str = "0.8"
-    max_bins: int = 32
-    patience: int = 20
+    max_bins: int = 255
+    patience: int = 15
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class TreeNode:
+    """One node of a fitted tree; ``feature`` is None in a leaf."""
+
+    value: float
+    feature: int | None
+    left: int
+    right: int
+
+
+@dataclass(frozen=True)
+class FittedBooster:
+    """A fitted model, its trees as nodes (children by position, root first,
+    values already weighted) and the number of trees that scores use."""
+
+    model: GBTClassificationModel
+    trees: list[list[TreeNode]]
+    n_trees: int
+    shift: float
+    round_aucs: list[float | None]
+
+
 def missing_values(matrix: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """Per feature, a stand-in for NULL strictly below the column's minimum
     (one aggregate job; only one number per column reaches the driver)."""
@@ -73,12 +109,16 @@ def assemble(
 
 
 def fit_trees(
-    train: DataFrame, settings: BoostSettings, label: str = "label", weight: str | None = None
+    train: DataFrame,
+    settings: BoostSettings,
+    n_trees: int,
+    label: str = "label",
+    weight: str | None = None,
 ) -> GBTClassificationModel:
     learner = GBTClassifier(
         featuresCol="features",
         labelCol=label,
-        maxIter=settings.max_trees,
+        maxIter=n_trees,
         stepSize=settings.step_size,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
@@ -93,19 +133,50 @@ def fit_trees(
     return learner.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
-def tree_outputs(
-    model: GBTClassificationModel, df: DataFrame, n_trees: int | None = None, tag: str = ""
-) -> DataFrame:
-    """``df`` plus ``__trees{tag}``: the weighted output of each of the first
-    ``n_trees`` trees, as an array (one JVM projection per tree)."""
-    trees = model.trees[: n_trees or len(model.trees)]
-    weights = model.treeWeights[: len(trees)]
-    out = df
-    names = [f"__t{tag}_{i}" for i in range(len(trees))]
-    for name, tree in zip(names, trees):
-        out = tree.copy().setFeaturesCol("features").setPredictionCol(name).transform(out)
-    arr = F.array(*[F.col(n) * F.lit(float(w)) for n, w in zip(names, weights)])
-    return out.withColumn(f"__trees{tag}", arr).drop(*names)
+def read_trees(train: DataFrame, model: GBTClassificationModel) -> list[list[TreeNode]]:
+    """The model's trees as nodes, read from its saved form."""
+    spark = train.sparkSession
+    path = scratch_path(spark, "trees")
+    model.write().save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
+    weights = model.treeWeights
+    trees: list[list[TreeNode]] = [[] for _ in weights]
+    for n in sorted(saved, key=lambda n: (n["treeID"], n["id"])):
+        feature = n["split"]["featureIndex"] if n["leftChild"] >= 0 else None
+        trees[n["treeID"]].append(
+            TreeNode(n["prediction"] * weights[n["treeID"]], feature, n["leftChild"], n["rightChild"])
+        )
+    return trees
+
+
+def constant(value: object, ddl: str) -> Column:
+    """A nested constant as one literal instead of an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
+def with_leaves(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
+    """``df`` plus ``out``: the leaf that a row reaches in each tree, counted
+    from the left."""
+    only_leaves = {
+        model.leafCol: out,
+        model.predictionCol: "",
+        model.rawPredictionCol: "",
+        model.probabilityCol: "",
+    }
+    return model.transform(df, only_leaves).withColumn(out, vector_to_array(out))
+
+
+def tree_outputs(trees: Sequence[Sequence[TreeNode]], leaves: str) -> Column:
+    """The weighted output of each of ``trees``, as an array."""
+    values = constant([[n.value for n in t if n.feature is None] for t in trees],
+                      "array<array<double>>")
+    return F.zip_with(
+        values, F.slice(leaves, 1, len(trees)), lambda v, leaf: F.get(v, leaf.cast("int"))
+    )
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def margin_probability(margin: Column) -> Column:
@@ -113,7 +184,11 @@ def margin_probability(margin: Column) -> Column:
 
 
 def staged_auc(
-    model: GBTClassificationModel, valid: DataFrame, label: str = "label", grid: int = 1_000_000
+    model: GBTClassificationModel,
+    trees: Sequence[Sequence[TreeNode]],
+    valid: DataFrame,
+    label: str = "label",
+    grid: int = 1_000_000,
 ) -> list[float | None]:
     """Validation AUC after each boosting round.
 
@@ -123,18 +198,50 @@ def staged_auc(
     (probabilities closer than ``1 / grid``) count one half. This only picks
     the stopping round; reported metrics are exact.
     """
-    cumulative = F.transform(
-        F.sequence(F.lit(1), F.size("__trees")),
-        lambda r: F.aggregate(F.slice("__trees", 1, r), F.lit(0.0), lambda a, b: a + b),
+    margins = F.aggregate(
+        tree_outputs(trees, "__leaves"),
+        F.array().cast("array<double>"),
+        lambda sums, t: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + t)),
     )
-    staged = tree_outputs(model, valid).select(
-        F.col(label).alias("y"), F.posexplode(cumulative).alias("round", "margin")
+    staged = with_leaves(model, valid, "__leaves").select(
+        F.col(label).alias("y"), F.posexplode(margins).alias("round", "margin")
     )
     cell = F.floor(margin_probability(F.col("margin")) * F.lit(float(grid))).cast("double")
     cells = staged.select("y", "round", cell.alias("cell"))
     per_round = ranking_metrics(cells, ["round"], "y", "cell").select("round", "auc").collect()
     aucs = {r["round"]: r["auc"] for r in per_round}
-    return [aucs.get(i) for i in range(len(model.trees))]
+    return [aucs.get(i) for i in range(len(trees))]
+
+
+def margin_shift(
+    model: GBTClassificationModel,
+    trees: Sequence[Sequence[TreeNode]],
+    train: DataFrame,
+    label: str = "label",
+) -> float:
+    """The shift that makes the mean probability of ``train`` its default rate.
+
+    Margins are counted per ``MARGIN_CELL``, so the driver gets a table whose
+    size depends on the range of margins, not on the rows. With one label only
+    there is no such shift and the result is 0.
+    """
+    margin = total(tree_outputs(trees, "__leaves"))
+    cells = (
+        with_leaves(model, train, "__leaves")
+        .select(F.col(label).cast("double").alias("y"), margin.alias("m"))
+        .groupBy(F.floor(F.col("m") / F.lit(MARGIN_CELL)).alias("cell"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("m").alias("m"), F.sum("y").alias("y"))
+        .collect()
+    )
+    rows, defaults = sum(c["n"] for c in cells), sum(c["y"] for c in cells)
+    if not 0 < defaults < rows:
+        return 0.0
+    low, high = -50.0, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        expected = sum(c["n"] / (1 + math.exp(-2 * (c["m"] + middle))) for c in cells)
+        low, high = (middle, high) if expected < defaults else (low, middle)
+    return (low + high) / 2
 
 
 def best_round(aucs: Sequence[float | None], patience: int) -> int:
@@ -149,42 +256,6 @@ def best_round(aucs: Sequence[float | None], patience: int) -> int:
     return best_i + 1
 
 
-def score(
-    model: GBTClassificationModel, df: DataFrame, n_trees: int, keep: Sequence[str], out: str = "p"
-) -> DataFrame:
-    """Default probability from the first ``n_trees`` trees."""
-    staged = tree_outputs(model, df, n_trees)
-    margin = F.aggregate("__trees", F.lit(0.0), lambda a, b: a + b)
-    return staged.select(*keep, margin_probability(margin).alias(out))
-
-
-@dataclass
-class FittedBooster:
-    model: GBTClassificationModel
-    n_trees: int
-    round_aucs: list
-
-
-def mean_probability(
-    boosters: Sequence[tuple[GBTClassificationModel, int]],
-    df: DataFrame,
-    keep: Sequence[str],
-    out: str = "p",
-) -> DataFrame:
-    """Mean default probability of several models, each using its own
-    number of trees, in one projection chain (works on streams too)."""
-    staged = df
-    probs = []
-    for j, (model, n_trees) in enumerate(boosters):
-        staged = tree_outputs(model, staged, n_trees, tag=str(j))
-        margin = F.aggregate(f"__trees{j}", F.lit(0.0), lambda a, b: a + b)
-        probs.append(margin_probability(margin))
-    total = probs[0]
-    for pr in probs[1:]:
-        total = total + pr
-    return staged.select(*keep, (total / F.lit(float(len(probs)))).alias(out))
-
-
 def fit_with_early_stopping(
     train: DataFrame,
     valid: DataFrame,
@@ -192,24 +263,94 @@ def fit_with_early_stopping(
     label: str = "label",
     weight: str | None = None,
 ) -> FittedBooster:
-    model = fit_trees(train, settings, label, weight)
-    aucs = staged_auc(model, valid, label)
-    return FittedBooster(model, best_round(aucs, settings.patience), aucs)
+    n_trees = settings.first_trees
+    while True:
+        model = fit_trees(train, settings, n_trees, label, weight)
+        trees = read_trees(train, model)
+        aucs = staged_auc(model, trees, valid, label)
+        kept = best_round(aucs, settings.patience)
+        if kept + settings.patience <= n_trees or n_trees >= settings.max_trees:
+            break
+        n_trees = min(2 * n_trees, settings.max_trees)
+    shift = margin_shift(model, trees[:kept], train, label)
+    return FittedBooster(model, trees, kept, shift, aucs)
 
 
-def split_counts(
-    spark, model: GBTClassificationModel, n_trees: int, features: Sequence[str], path: str
+def mean_probability(
+    boosters: Sequence[FittedBooster], df: DataFrame, keep: Sequence[str], out: str = "p"
+) -> DataFrame:
+    """``keep`` columns plus the mean default probability of the models, each
+    with its own number of trees, in one projection (works on streams too)."""
+    probabilities = []
+    for i, b in enumerate(boosters):
+        df = with_leaves(b.model, df, f"__leaves{i}")
+        margin = total(tree_outputs(b.trees[: b.n_trees], f"__leaves{i}")) + F.lit(b.shift)
+        probabilities.append(margin_probability(margin))
+    mean = total(F.array(*probabilities)) / F.lit(float(len(boosters)))
+    return df.select(*keep, mean.alias(out))
+
+
+def split_counts(booster: FittedBooster, features: Sequence[str]) -> dict[str, int]:
+    """How many splits of the trees that scores use test each feature."""
+    counts = dict.fromkeys(features, 0)
+    for tree in booster.trees[: booster.n_trees]:
+        for node in tree:
+            if node.feature is not None:
+                counts[features[node.feature]] += 1
+    return counts
+
+
+def leaf_contributions(tree: Sequence[TreeNode]) -> list[dict[int, float]]:
+    """Per leaf from the left, what each feature adds to the root's value on
+    the way to the leaf: the change of value at every split it decides."""
+    paths: dict[int, dict[int, float]] = {0: {}}
+    leaves = []
+    for i, node in enumerate(tree):  # a parent comes before its children
+        path = paths.pop(i)
+        if node.feature is None:
+            leaves.append(path)
+            continue
+        for child in (node.left, node.right):
+            step = tree[child].value - node.value
+            paths[child] = {**path, node.feature: path.get(node.feature, 0.0) + step}
+    return leaves
+
+
+def explain_scores(
+    booster: FittedBooster, df: DataFrame, features: Sequence[str], key: str
 ) -> DataFrame:
-    """``feature, importance``: how many splits of the first ``n_trees``
-    trees use each feature (0 for unused), read from the saved model."""
-    model.write().overwrite().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    used = (
-        nodes.where((F.col("treeID") < n_trees) & (F.col("nodeData.leftChild") >= 0))
-        .groupBy(F.col("nodeData.split.featureIndex").alias("idx"))
-        .agg(F.count(F.lit(1)).alias("importance"))
+    """Log-odds of each row's default probability, split by feature.
+
+    Rows ``key, feature, contribution, p``: one with ``feature`` null holding the
+    base that all rows share, and one per feature whose contribution is not 0.
+    They add up to ``ln(p / (1 - p))``. A row's contributions are summed inside
+    the row, so nothing is shuffled.
+    """
+    trees = booster.trees[: booster.n_trees]
+    base = 2 * (sum(t[0].value for t in trees) + booster.shift)
+    steps = constant(
+        [[[{"f": f, "c": 2 * c} for f, c in leaf.items()] for leaf in leaf_contributions(t)]
+         for t in trees],
+        "array<array<array<struct<f:int,c:double>>>>",
+    )
+    reached = F.flatten(F.zip_with(
+        steps, F.slice("__leaves", 1, len(trees)), lambda t, leaf: F.get(t, leaf.cast("int"))
+    ))
+    per_feature = F.transform(
+        F.array_distinct(F.transform("__steps", lambda s: s["f"])),
+        lambda f: F.struct(
+            F.get(constant(list(features), "array<string>"), f).alias("feature"),
+            total(F.transform(F.filter("__steps", lambda s: s["f"] == f), lambda s: s["c"]))
+            .alias("contribution"),
+        ),
     )
-    names = spark.createDataFrame(list(enumerate(features)), "idx int, feature string")
-    return names.join(used, "idx", "left").select(
-        "feature", F.coalesce(F.col("importance"), F.lit(0)).cast("bigint").alias("importance")
+    own = F.filter(per_feature, lambda c: c["contribution"] != 0)
+    shared = F.array(F.struct(F.lit(None).cast("string").alias("feature"),
+                              F.lit(base).alias("contribution")))
+    margin = total(tree_outputs(trees, "__leaves")) + F.lit(booster.shift)
+    return (
+        with_leaves(booster.model, df, "__leaves")
+        .select(key, margin_probability(margin).alias("p"), reached.alias("__steps"))
+        .select(key, "p", F.inline(F.concat(shared, own)))
+        .select(key, "feature", "contribution", "p")
     )

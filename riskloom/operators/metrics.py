@@ -68,23 +68,16 @@ def ranking_metrics(
     """
     groups = list(groups)
     counts = score_label_counts(scored, groups, y, p)
-    curve = cumulative_sums(counts, "p", ["pos", "neg"], groups, descending=True)
-    curve = curve.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
-    if groups:
-        totals = counts.groupBy(*groups).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
-        joined = join_on(curve, totals, groups)
-    else:
-        # Two class totals reach the driver and return as literals.
-        row = counts.agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N")).first()
-        joined = curve.withColumn("__P", F.lit(row["__P"] or 0).cast("long")).withColumn(
-            "__N", F.lit(row["__N"] or 0).cast("long")
-        )
+    joined = (
+        cumulative_sums(counts, "p", ["pos", "neg"], groups, descending=True, total_prefix="all_")
+        .withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp", "all_pos": "__P", "all_neg": "__N"})
+    )
     tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
     pos, neg = F.col("pos").cast("double"), F.col("neg").cast("double")
     P, N = F.col("__P").cast("double"), F.col("__N").cast("double")
     agg = joined.groupBy(*groups).agg(
-        F.first("__P").alias("__P"),
-        F.first("__N").alias("__N"),
+        F.coalesce(F.first("__P"), F.lit(0)).alias("__P"),
+        F.coalesce(F.first("__N"), F.lit(0)).alias("__N"),
         F.sum(neg * (F.lit(2.0) * tp - pos)).alias("__auc_num"),
         F.sum(pos * tp / (tp + fp)).alias("__ap_num"),
         F.max(F.abs(F.try_divide(tp, P) - F.try_divide(fp, N))).alias("__ks"),

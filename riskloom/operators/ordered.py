@@ -4,10 +4,11 @@
 the rows are cut into range buckets that are monotone in the sort key, using
 approximate quantiles as boundaries (they affect balance, never the answer):
 
-1. each row gets the number of boundaries below its key as its bucket;
+1. each row gets its bucket by binary search over boundaries that all groups
+   share, so a bucket of one group never holds more rows than a bucket of all;
 2. per (group, bucket) totals give each bucket's offset, a running sum over a
    table of at most ``buckets`` rows per group;
-3. the offsets are joined back and a running sum inside each bucket, a window
+3. the offsets are joined back on group and bucket and a running sum inside each bucket, a window
    partitioned by (group, bucket), finishes the job in parallel.
 
 Callers should aggregate to distinct keys first (one row per score, say), so
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket sizing: about this many rows per bucket, within these limits.
@@ -42,17 +43,20 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in cols])
 
 
-def _bucket_of(key: Column, bounds: Column) -> Column:
-    return F.coalesce(F.size(F.filter(bounds, lambda b: b < key)), F.lit(0))
-
-
-def _bucket_count(d: DataFrame, groups: list[str], rows_per_bucket: int) -> int:
-    """Buckets so the largest group gets about ``rows_per_bucket`` rows each."""
-    if groups:
-        largest = d.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    else:
-        largest = d.count()
-    return int(min(max(MIN_BUCKETS, -(-largest // rows_per_bucket)), MAX_BUCKETS))
+def _boundaries(d: DataFrame, key: str, buckets: int | None, rows_per_bucket: int) -> list[float]:
+    """Inner bucket boundaries: approximate quantiles of ``key``, read in one
+    job with the row count that says how many are needed."""
+    finest = buckets or MAX_BUCKETS
+    fractions = [i / finest for i in range(1, finest)] or [0.5]
+    accuracy = max(QUANTILE_ACCURACY, 20 * finest)
+    row = d.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(key, fractions, accuracy).alias("q")
+    ).first()
+    wanted = buckets or min(max(MIN_BUCKETS, -(-row["n"] // rows_per_bucket)), MAX_BUCKETS)
+    quantiles = row["q"] or []
+    picked = {quantiles[i * finest // wanted - 1] for i in range(1, wanted)} if quantiles else set()
+    # Bucketizer wants an inner boundary; without rows any will do.
+    return sorted(picked - {float("-inf"), float("inf")}) or [0.0]
 
 
 def cumulative_sums(
@@ -64,6 +68,7 @@ def cumulative_sums(
     tiebreak: Sequence[str] = (),
     buckets: int | None = None,
     prefix: str = "cum_",
+    total_prefix: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Adds ``{prefix}{c}``: the running sum of ``c`` within each group, in
@@ -73,42 +78,27 @@ def cumulative_sums(
     (their sum is included). With ``tiebreak`` columns the order is strict and
     each row gets its own total.
 
+    ``total_prefix`` also adds ``{total_prefix}{c}``, the sum over the group.
     The bucket count follows the data (about ``rows_per_bucket`` rows per
-    bucket) unless given. Without groups, rows find their bucket by binary
-    search (``Bucketizer``); with groups, each group's own boundaries are
-    joined in and counted.
+    bucket) unless given.
     """
     groups = list(group_cols)
     k = "__ord_key"
     key = F.col(order_col).cast("double")
     d = df.withColumn(k, -key if descending else key)
-    if buckets is None:
-        buckets = _bucket_count(d, groups, rows_per_bucket)
-    fractions = [i / buckets for i in range(1, buckets)]
-    accuracy = max(QUANTILE_ACCURACY, 20 * buckets)
-    quantiles = F.percentile_approx(k, fractions, accuracy)
-    if groups:
-        bounds = d.groupBy(*groups).agg(quantiles.alias("__bounds"))
-        d = join_on(d, bounds, groups, "left")
-        d = d.withColumn("__bucket", _bucket_of(F.col(k), F.col("__bounds"))).drop("__bounds")
-    else:
-        row = d.agg(quantiles.alias("__bounds")).first()
-        values = sorted(set(v for v in (row["__bounds"] or []) if v is not None))
-        # Bucketizer wants an inner boundary; without rows any will do.
-        splits = [float("-inf")] + (values or [0.0]) + [float("inf")]
-        bucketizer = Bucketizer(
-            splits=splits, inputCol=k, outputCol="__bucket_d", handleInvalid="keep"
-        )
-        d = bucketizer.transform(d).withColumn("__bucket", F.col("__bucket_d").cast("int"))
-        d = d.drop("__bucket_d")
+    splits = [float("-inf"), *_boundaries(d, k, buckets, rows_per_bucket), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=k, outputCol="__bucket", handleInvalid="keep")
+    d = bucketizer.transform(d)
     totals = d.groupBy(*groups, "__bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     before = Window.partitionBy(*groups).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    summed = sum_cols if total_prefix else []
     offsets = totals.select(
         *groups,
         "__bucket",
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
+        *[F.sum(c).over(Window.partitionBy(*groups)).alias(f"{total_prefix}{c}") for c in summed],
     )
     d = join_on(d, offsets, groups + ["__bucket"], "left")
     order = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
@@ -121,6 +111,7 @@ def cumulative_sums(
     out = d.select(
         *df.columns,
         *[(F.col(f"__off_{c}") + F.sum(c).over(inside)).alias(f"{prefix}{c}") for c in sum_cols],
+        *[f"{total_prefix}{c}" for c in summed],
     )
     return out
 

@@ -2,43 +2,45 @@
 the class-weighted final model on V2 one-hot features, and the end-to-end
 scoring run that writes every result file.
 
-The assembled model matrix is checkpointed to the shared checkpoint folder
-before training, which cuts the long lineage of the feature plan (a lost
-executor re-reads the checkpoint instead of re-running every rollup), and the
-scores are checkpointed before the many small evaluation jobs read them.
+The model matrix is written to the shared checkpoint folder before training,
+which cuts the long lineage of the feature plan (a lost executor re-reads it
+instead of re-running every rollup), and so are the scores that many small
+evaluation jobs read.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.bins import score_histogram
+from riskloom.operators.bins import calibration_table, score_histogram
 from riskloom.operators.boosting import (
     BoostSettings,
     FittedBooster,
     assemble,
+    explain_scores,
     fit_with_early_stopping,
+    mean_probability,
     missing_values,
-    score,
     split_counts,
 )
 from riskloom.operators.calibration import choose_calibrator
-from riskloom.operators.encode import one_hot_joint
-from riskloom.operators.metrics import ranking_metrics
+from riskloom.operators.encode import numeric_matrix, one_hot_joint
+from riskloom.operators.metrics import pointwise_metrics, ranking_metrics
 from riskloom.operators.splits import stratified_folds, stratified_holdout
 from riskloom.plans.evaluation import fold_aucs, metrics_record, report_tables
-from riskloom.plans.features import features_v2, v3_matrix
-from riskloom.session import ensure_checkpoint_dir, scratch_path
+from riskloom.plans.features import features_v1, features_v2, v3_matrix
+from riskloom.session import scratch_path, stored
 from riskloom.sources import sinks
 from riskloom.sources.tables import read_table
 
 KEY = "sk_id_curr"
 DEFAULT_SETTINGS = BoostSettings()
-FINAL_SETTINGS = BoostSettings(step_size=0.05, max_trees=60, patience=30)
+FINAL_SETTINGS = BoostSettings(step_size=0.05, patience=20)
 
 
 @dataclass
@@ -46,7 +48,6 @@ class CrossValidated:
     oof: DataFrame  # sk_id_curr, fold, label, p
     test: DataFrame  # sk_id_curr, p (mean of the fold models)
     boosters: list[FittedBooster]
-    data: DataFrame  # assembled, checkpointed matrix with fold
     features: list[str]
     fills: dict[str, float]  # NULL stand-ins, from labelled rows only
 
@@ -61,40 +62,32 @@ def cross_validate(
 ) -> CrossValidated:
     """One model per fold of the labelled rows; each scores its held-out fold
     and the test rows, and test scores are averaged over the folds."""
-    spark = matrix.sparkSession
-    ensure_checkpoint_dir(spark)
     # The wide feature plan runs once; folds, fills and assembly read this.
-    matrix = matrix.checkpoint()
-    labelled = matrix.where(F.col("split") == "train").select(KEY, "label")
-    folds = stratified_folds(labelled, k, seed).select(KEY, "fold")
+    matrix = stored(matrix, "matrix")
+    labelled = matrix.where(F.col("split") == "train")
+    folds = stratified_folds(labelled.select(KEY, "label"), k, seed).select(KEY, "fold")
     # Test rows never shape training inputs, not even the NULL stand-ins.
-    fills = missing_values(matrix.where(F.col("split") == "train"), features)
-    data = assemble(matrix, features, fills).join(folds, KEY, "left").checkpoint()
-    test_rows = data.where(F.col("split") == "test")
+    fills = missing_values(labelled, features)
+    train = stored(assemble(labelled, features, fills).join(folds, KEY), "training-rows")
 
     def fit_fold(f: int) -> FittedBooster:
-        train = data.where((F.col("split") == "train") & (F.col("fold") != f))
-        valid = data.where(F.col("fold") == f)
-        return fit_with_early_stopping(train, valid, settings)
+        return fit_with_early_stopping(
+            train.where(F.col("fold") != f), train.where(F.col("fold") == f), settings
+        )
 
     # Folds are independent: their Spark jobs are submitted from parallel
     # driver threads so small per-tree jobs keep the executors busy.
     with ThreadPoolExecutor(max_workers=min(k, parallel_folds)) as pool:
         boosters = list(pool.map(fit_fold, range(k)))
-    oofs, tests = [], []
-    for f, booster in enumerate(boosters):
-        valid = data.where(F.col("fold") == f)
-        oofs.append(score(booster.model, valid, booster.n_trees, [KEY, "fold", "label"]))
-        tests.append(score(booster.model, test_rows, booster.n_trees, [KEY]))
-    oof = oofs[0]
-    for part in oofs[1:]:
-        oof = oof.unionByName(part)
-    test = tests[0]
-    for part in tests[1:]:
-        test = test.unionByName(part)
-    oof = oof.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int"), "p").checkpoint()
-    test = test.groupBy(KEY).agg(F.avg("p").alias("p")).checkpoint()
-    return CrossValidated(oof, test, boosters, data, features, fills)
+    parts = [
+        mean_probability([b], train.where(F.col("fold") == f), [KEY, "fold", "label"])
+        for f, b in enumerate(boosters)
+    ]
+    oof = reduce(DataFrame.unionByName, parts)
+    oof = oof.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int"), "p")
+    test_rows = assemble(matrix.where(F.col("split") == "test"), features, fills)
+    test = mean_probability(boosters, test_rows, [KEY])
+    return CrossValidated(stored(oof, "oof"), stored(test, "test"), boosters, features, fills)
 
 
 def v3_cross_validated(spark: SparkSession, root: str) -> CrossValidated:
@@ -122,11 +115,10 @@ def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
     AUC after every boosting round (probabilities ranked on a 1e-6 grid) and
     the rounds kept by early stopping."""
     matrix, features = v3_matrix(spark, root)
-    ensure_checkpoint_dir(spark)
-    labelled = matrix.where(F.col("split") == "train").checkpoint()
+    labelled = stored(matrix.where(F.col("split") == "train"), "matrix")
     parts = stratified_holdout(labelled.select(KEY, "label"), 0.15, 42).select(KEY, "part")
     fills = missing_values(labelled, features)
-    data = assemble(labelled, features, fills).join(parts, KEY).checkpoint()
+    data = stored(assemble(labelled, features, fills).join(parts, KEY), "training-rows")
     booster = fit_with_early_stopping(
         data.where(F.col("part") == "train"), data.where(F.col("part") == "valid"),
         DEFAULT_SETTINGS,
@@ -139,6 +131,7 @@ def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
 class FinalModel:
     booster: FittedBooster
     features: list[str]
+    fills: dict[str, float]
     n_train: int
     n_valid: int
     pos_weight: float
@@ -151,11 +144,10 @@ def train_final_model(
 ) -> FinalModel:
     """One class-weighted model on a seeded, label-balanced 85% split;
     positives weigh ``n_neg / max(n_pos, 1)`` of the training part."""
-    ensure_checkpoint_dir(matrix.sparkSession)
-    labelled = matrix.where(F.col("split") == "train").checkpoint()
+    labelled = matrix.where(F.col("split") == "train")
     parts = stratified_holdout(labelled.select(KEY, "label"), share, seed).select(KEY, "part")
     fills = missing_values(labelled, features)
-    data = assemble(labelled, features, fills).join(parts, KEY).checkpoint()
+    data = stored(assemble(labelled, features, fills).join(parts, KEY), "training-rows")
     counts = {
         (r["part"], r["label"]): r["n"]
         for r in data.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -168,11 +160,11 @@ def train_final_model(
     train = weighted.where(F.col("part") == "train")
     valid = weighted.where(F.col("part") == "valid")
     booster = fit_with_early_stopping(train, valid, settings, weight="w")
-    scored = score(booster.model, valid, booster.n_trees, ["label"]).withColumnRenamed("label", "y")
+    scored = mean_probability([booster], valid, ["label"]).withColumnRenamed("label", "y")
     auc = ranking_metrics(scored).first()["auc"]
     n_train = sum(v for (part, _), v in counts.items() if part == "train")
     n_valid = sum(v for (part, _), v in counts.items() if part == "valid")
-    return FinalModel(booster, features, n_train, n_valid, pos_weight, auc)
+    return FinalModel(booster, features, fills, n_train, n_valid, pos_weight, auc)
 
 
 def v2_one_hot_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
@@ -183,9 +175,15 @@ def v2_one_hot_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[s
     return one_hot_joint(train, test, KEY, "target")
 
 
-def v2_final_model(spark: SparkSession, root: str) -> FinalModel:
+def v2_trained(spark: SparkSession, root: str) -> tuple[FinalModel, DataFrame]:
+    """The final model and the matrix it was trained on (both splits)."""
     matrix, features = v2_one_hot_matrix(spark, root)
-    return train_final_model(matrix, features)
+    matrix = stored(matrix, "matrix")
+    return train_final_model(matrix, features), matrix
+
+
+def v2_final_model(spark: SparkSession, root: str) -> FinalModel:
+    return v2_trained(spark, root)[0]
 
 
 def final_model(spark: SparkSession, root: str) -> DataFrame:
@@ -197,16 +195,16 @@ def final_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def most_used(booster: FittedBooster, features: list[str], top: int) -> list[tuple[int, str, int]]:
+    """``rank, feature, importance`` of the features that most splits use."""
+    counts = split_counts(booster, features)
+    ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:top]
+    return [(i, name, n) for i, (name, n) in enumerate(ranked, 1)]
+
+
 def top_features(spark: SparkSession, fm: FinalModel, top: int = 30) -> DataFrame:
-    counts = split_counts(
-        spark, fm.booster.model, fm.booster.n_trees, fm.features, scratch_path(spark, "model")
-    )
-    ranked = counts.orderBy(F.col("importance").desc(), F.col("feature").asc()).limit(top)
-    rows = ranked.collect()
-    return spark.createDataFrame(
-        [(i + 1, r["feature"], r["importance"]) for i, r in enumerate(rows)],
-        "rank int, feature string, importance bigint",
-    )
+    rows = most_used(fm.booster, fm.features, top)
+    return spark.createDataFrame(rows, "rank int, feature string, importance bigint")
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -263,18 +261,64 @@ def v3_scoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 def fold_importance(spark: SparkSession, root: str, top: int = 30) -> DataFrame:
     """Per fold model of the V3 cross-validation, its ``top`` features by
-    split count (over the trees it keeps), to see what the ensemble leans on.
-    The ranking runs over a table of folds x features, bounded by the
-    feature count."""
+    split count (over the trees it keeps), to see what the ensemble leans on."""
     cv = v3_cross_validated(spark, root)
-    parts = None
-    for f, booster in enumerate(cv.boosters):
-        counts = split_counts(
-            spark, booster.model, booster.n_trees, cv.features, scratch_path(spark, f"fold{f}")
-        ).withColumn("fold", F.lit(f))
-        parts = counts if parts is None else parts.unionByName(counts)
-    order = Window.partitionBy("fold").orderBy(F.col("importance").desc(), F.col("feature").asc())
-    ranked = parts.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= top).select(
-        F.col("fold").cast("int"), F.col("rank").cast("int"), "feature", "importance"
+    rows = [(f, *row) for f, b in enumerate(cv.boosters) for row in most_used(b, cv.features, top)]
+    return spark.createDataFrame(rows, "fold int, rank int, feature string, importance bigint")
+
+
+def score_decile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Applicants, defaults and score range per decile of the out-of-fold V3
+    scores, lowest scores first, to set the cut-offs of a credit policy."""
+    return decile_report(v3_cross_validated(spark, root).oof)
+
+
+def decile_report(oof: DataFrame) -> DataFrame:
+    """``decile, n, n_default, default_rate, p_min, p_max`` of scored, labelled
+    rows. Tied scores share a decile; an empty decile keeps its row."""
+    bins = calibration_table(oof, y="label")
+    order = Window.orderBy("bin")  # ten rows at most
+    defaults = F.round(F.col("event_rate") * F.col("n")).cast("bigint")
+    return bins.select(
+        F.row_number().over(order).alias("decile"),
+        "n",
+        F.coalesce(defaults, F.lit(0)).alias("n_default"),
+        F.col("event_rate").alias("default_rate"),
+        "p_min",
+        "p_max",
     )
+
+
+def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated score quality of the V1, V2 and V3 features on the same
+    folds with the same settings, to decide which set to score with."""
+    plain = {"v1": features_v1, "v2": features_v2}
+    matrices = {
+        name: numeric_matrix(build(spark, root), keep=(KEY, "split", "label"))
+        for name, build in plain.items()
+    }
+    matrices["v3"] = v3_matrix(spark, root)
+    rows = []
+    for name, (matrix, features) in matrices.items():
+        oof = cross_validate(matrix, features).oof
+        rank = ranking_metrics(oof, y="label").first()
+        point = pointwise_metrics(oof, y="label").first()
+        folds = [r["auc"] for r in fold_aucs(oof, y="label").orderBy("fold").collect()]
+        rows.append((name, rank["n"], rank["auc"], rank["average_precision"],
+                     point["brier"], point["logloss"], folds))
+    return spark.createDataFrame(
+        rows, "feature_set string, n bigint, auc double, pr_auc double, brier double, "
+        "logloss double, fold_auc array<double>",
+    )
+
+
+def score_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each test applicant got its score from the final model: the log-odds
+    of default split into a base (null feature) and one contribution per
+    feature, the strongest risk first, for reasons given with a refusal."""
+    fm, matrix = v2_trained(spark, root)
+    rows = assemble(matrix.where(F.col("split") == "test"), fm.features, fm.fills)
+    parts = explain_scores(fm.booster, rows, fm.features, KEY)
+    order = Window.partitionBy(KEY, F.isnull("feature")).orderBy(F.desc("contribution"), "feature")
+    rank = F.when(F.col("feature").isNotNull(), F.row_number().over(order))
+    return parts.select(KEY, "feature", "contribution", rank.alias("reason_rank"), "p")

@@ -12,8 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
+from pyspark.sql import DataFrame, SparkSession
 
 # Whole-stage codegen limit suited to the wide feature blocks.
 WIDE_CODEGEN_FIELDS = 300
@@ -84,6 +83,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/riskloom-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read
+    back: cuts its lineage, and later jobs read only the columns they need."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be listed from Python."""
     if path.startswith("file:"):

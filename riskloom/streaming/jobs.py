@@ -198,9 +198,7 @@ def application_scoring_stream(
     )
     # The same missing-value stand-ins the fold models were trained and scored with.
     assembled = assemble(stream_matrix, features, cv.fills)
-    scored = mean_probability(
-        [(b.model, b.n_trees) for b in cv.boosters], assembled, [KEY], "p"
-    )
+    scored = mean_probability(cv.boosters, assembled, [KEY])
     query = (
         scored.writeStream.outputMode("append")
         .format("parquet")

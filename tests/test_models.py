@@ -2,7 +2,15 @@ import math
 
 from pyspark.sql import functions as F
 
-from riskloom.operators.boosting import best_round
+from riskloom.operators.boosting import (
+    BoostSettings,
+    assemble,
+    best_round,
+    explain_scores,
+    fit_with_early_stopping,
+    mean_probability,
+    split_counts,
+)
 from riskloom.plans import scoring
 from riskloom.plans.evaluation import fold_aucs
 from riskloom.session import scratch_path
@@ -15,6 +23,52 @@ def test_best_round_patience():
     assert best_round([None, 0.4], patience=3) == 2
 
 
+def test_model_finds_a_planted_signal(spark):
+    """One default in ten, nearly all of them where ``risk`` is high."""
+    rows = [
+        (i, int(i % 10 == 0), 5.0 + i % 3 if i % 10 == 0 and i % 70 else float(i % 5),
+         float(i * 37 % 101), 1.0)
+        for i in range(800)
+    ]
+    features = ["risk", "noise", "constant"]
+    matrix = spark.createDataFrame(
+        rows, "id long, label int, risk double, noise double, constant double"
+    )
+    data = assemble(matrix, features, dict.fromkeys(features, -1.0), keep=["id", "label"])
+    settings = BoostSettings(first_trees=6, max_trees=12, patience=3, min_rows_per_leaf=10)
+    train = data.where("id % 4 <> 1")
+    booster = fit_with_early_stopping(train, data.where("id % 4 = 1 OR id % 20 = 0"), settings)
+
+    used = split_counts(booster, features)
+    assert used["risk"] > 0 and used["constant"] == 0
+    scored = mean_probability([booster], train, ["id", "label"])
+    mean, rate = scored.agg(F.avg("p"), F.avg("label")).first()
+    assert math.isclose(mean, rate, rel_tol=0.01)
+    every_tree = booster.model.transform(data).select("id", "prediction")
+    assert every_tree.where("prediction = 1").count() > 0
+
+    parts = explain_scores(booster, data, features, "id").collect()
+    by_id = {}
+    for r in parts:
+        by_id.setdefault(r["id"], []).append(r)
+    assert len(by_id) == 800
+    assert "constant" not in {r["feature"] for r in parts}
+    for own in by_id.values():
+        assert [r["feature"] for r in own].count(None) == 1
+        log_odds = math.log(own[0]["p"] / (1 - own[0]["p"]))
+        assert math.isclose(sum(r["contribution"] for r in own), log_odds, abs_tol=1e-9)
+
+
+def test_deciles_hold_every_row_and_default(spark):
+    oof = spark.createDataFrame([(i, int(i % 9 == 0), i // 3 / 100) for i in range(200)],
+                                "sk_id_curr long, label int, p double")
+    rows = scoring.decile_report(oof).orderBy("decile").collect()
+    assert [r["decile"] for r in rows] == list(range(1, 11))
+    assert sum(r["n"] for r in rows) == 200
+    assert sum(r["n_default"] for r in rows) == 23
+    assert all(a["p_max"] < b["p_min"] for a, b in zip(rows, rows[1:]))
+
+
 def test_cross_validation_invariants_and_streaming(spark):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
