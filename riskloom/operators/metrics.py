@@ -17,8 +17,10 @@ counts, ``tp``/``fp`` the running totals including it, ``P``/``N`` the totals:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -284,34 +286,24 @@ def risk_capture(
 
 
 def approx_roc_auc(
-    scored: DataFrame,
-    grid: int = 1_000_000,
-    max_error: float = 0.002,
-    y: str = "y",
-    p: str = "p",
+    scored: DataFrame, max_error: float = 0.002, y: str = "y", p: str = "p"
 ) -> DataFrame:
-    """ROC AUC from scores rounded down to a fixed grid of ``grid`` cells on
-    [0, 1] (scores outside are clamped): ``n, n_pos, auc``, within
-    ``max_error`` of the exact value.
-
-    Pairs inside one cell count one half, so the error is at most
-    ``sum(pos_c * neg_c) / (2 P N)`` over cells; that bound comes from the
-    same cell counts, and when it exceeds ``max_error`` the exact AUC is
-    computed instead. The cell table has at most ``grid + 1`` rows whatever
-    the data size, so the usual path is cheap.
+    """ROC AUC from score cells, ``n, n_pos, auc``, within ``max_error`` of the exact value.
+
+    Approximate quantiles cut the scores into cells, and each quantile value is a cell of
+    its own, however many rows share it. Every cell between two of them then holds at most
+    a share ``max_error`` of the rows. Pairs inside a cell count one half, so the error is
+    at most half the sum over cells of (share of defaulters * share of others), which is
+    below the largest share of rows in such a cell. The cell table does not grow with the data.
     """
     pp = F.col(p).cast("double")
-    cell = F.floor(F.least(F.greatest(pp, F.lit(0.0)), F.lit(1.0)) * F.lit(float(grid)))
-    binned = _valid(scored, y, p).select(F.col(y).alias("y"), cell.cast("double").alias("p"))
-    counts = score_label_counts(binned)
-    tot = counts.agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-        F.sum(F.col("pos").cast("double") * F.col("neg").cast("double")).alias("W"),
-    ).first()
-    P, N, W = tot["P"] or 0, tot["N"] or 0, tot["W"] or 0.0
-    if P > 0 and N > 0 and W / (2.0 * P * N) > max_error:
-        return ranking_metrics(scored, (), y, p).select("n", "n_pos", "auc")
-    return ranking_metrics(binned).select("n", "n_pos", "auc")
-
-
+    valid = _valid(scored, y, p).select(F.col(y).alias("y"), pp.alias("p"))
+    steps = math.ceil(2 / max_error)
+    # Two neighbouring quantiles are each off by at most a tenth of a step.
+    cuts = valid.agg(
+        F.percentile_approx("p", [i / steps for i in range(steps + 1)], 10 * steps)
+    ).first()[0]
+    values = {v for v in cuts or [0.0] if math.isfinite(v)}
+    edges = sorted({-math.inf, math.inf, *values, *[math.nextafter(v, math.inf) for v in values]})
+    cells = Bucketizer(splits=edges, inputCol="p", outputCol="cell", handleInvalid="keep")
+    return ranking_metrics(cells.transform(valid), (), "y", "cell").select("n", "n_pos", "auc")
