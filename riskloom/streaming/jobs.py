@@ -10,8 +10,9 @@ Each micro-batch emits only the applicants it changed (update mode). A
 ``foreachBatch`` sink writes them under ``updates/batch=<id>``, replacing
 that folder if a batch is replayed after a failure, and the current table is
 the latest version of every applicant: an upsert log keyed by
-``sk_id_curr``, read through ``current_table`` and compacted into snapshots
-by ``compact_upserts``.
+``sk_id_curr``, read through ``current_table``. Every ``COMPACT_EVERY`` batches
+the job folds the log into a snapshot, so a read never scans more than one
+snapshot and the batches since.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ from riskloom.plans.scoring import cross_validate
 from riskloom.session import ensure_checkpoint_dir, local_path, scratch_path
 from riskloom.sources.tables import DECLARED_SCHEMAS, INSTALMENT_COLUMNS, table_path
 
+COMPACT_EVERY = 20
+
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A Parquet table as a stream of files under a declared schema.
@@ -57,21 +60,24 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
-def _upsert_writer(folder: str, reshape=None):
+def run_upserts(
+    aggregated: DataFrame, folder: str, keys: list[str], reshape=None,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Run an update-mode aggregation until its input is drained, writing each
+    micro-batch's changed keys as an idempotent batch folder and a snapshot of
+    all keys after every ``compact_every`` batches."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = reshape(batch) if reshape else batch
         rows.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_upserts(batch.sparkSession, folder, keys)
 
-    return write
-
-
-def run_upserts(aggregated: DataFrame, folder: str, reshape=None) -> None:
-    """Run an update-mode aggregation until its input is drained, writing
-    each micro-batch's changed keys as an idempotent batch folder."""
     query = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_upsert_writer(folder, reshape))
+        .foreachBatch(write)
         .start()
     )
     try:
@@ -87,14 +93,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_table(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+def current_table(
+    spark: SparkSession, folder: str, keys: list[str], snapshots_before: int | None = None
+) -> DataFrame:
     """Latest version of every key: the newest snapshot (if any) plus the
-    batches written after it."""
+    batches written after it. ``snapshots_before`` leaves out snapshots that
+    cover that batch or a later one."""
     log = spark.read.parquet(f"{folder}/updates")
     values = [c for c in log.columns if c not in keys and c != "batch"]
     snapshots = _read_or_none(spark, f"{folder}/snapshots")
-    if snapshots is not None:
-        upto = snapshots.agg(F.max("upto")).first()[0]
+    if snapshots is not None and snapshots_before is not None:
+        snapshots = snapshots.where(F.col("upto") < snapshots_before)
+    upto = snapshots.agg(F.max("upto")).first()[0] if snapshots is not None else None
+    if upto is not None:
         base = snapshots.where(F.col("upto") == upto).select(
             *keys, *values, F.col("upto").alias("batch")
         )
@@ -108,21 +119,24 @@ def current_table(spark: SparkSession, folder: str, keys: list[str]) -> DataFram
 def compact_upserts(spark: SparkSession, folder: str, keys: list[str]) -> int:
     """Write the current table as a snapshot covering every batch so far, so
     later reads scan one snapshot plus newer batches instead of the whole log.
+    Repeating it after a failure replaces that snapshot from older ones.
     Returns the last batch the snapshot covers."""
     upto = spark.read.parquet(f"{folder}/updates").agg(F.max("batch")).first()[0]
-    current_table(spark, folder, keys).write.mode("overwrite").parquet(
+    current_table(spark, folder, keys, upto).write.mode("overwrite").parquet(
         f"{folder}/snapshots/upto={upto}"
     )
     return upto
 
 
-def instalment_behaviour_stream(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def instalment_behaviour_stream(
+    spark: SparkSession, source: str, folder: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Maintain the ``inst2`` block from a stream of instalment files and
     return the current per-applicant table."""
     schema = DECLARED_SCHEMAS["installments_payments"]
     rows = read_stream(spark, source, schema).select(*INSTALMENT_COLUMNS)
     block = aggregate_table(payment_behaviour(rows), KEY, "inst2", vocabulary={})
-    run_upserts(block, folder)
+    run_upserts(block, folder, [KEY], compact_every=compact_every)
     return current_table(spark, folder, [KEY])
 
 
@@ -135,7 +149,9 @@ def stream_instalment_behaviour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def card_recent_stream(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def card_recent_stream(
+    spark: SparkSession, source: str, folder: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Maintain the recent card block from a stream of statement files and
     return it in long form (applicant, window, column, statistics)."""
     schema = DECLARED_SCHEMAS["credit_card_balance"]
@@ -147,8 +163,9 @@ def card_recent_stream(spark: SparkSession, source: str, folder: str) -> DataFra
         for w in WINDOWS
         for c in numeric
     ]
-    run_upserts(block, folder, reshape=lambda b: stats_long(b, KEY, entries))
-    return current_table(spark, folder, [KEY, "window_months", "source_column"])
+    keys = [KEY, "window_months", "source_column"]
+    run_upserts(block, folder, keys, lambda b: stats_long(b, KEY, entries), compact_every)
+    return current_table(spark, folder, keys)
 
 
 def stream_card_recent_block(spark: SparkSession, root: str) -> DataFrame:

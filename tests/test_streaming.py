@@ -58,3 +58,18 @@ def test_compacted_log_reads_the_same(spark, sf001, duck001):
     assert upto >= 1
     assert_same_rows(S.current_table(spark, log, ["sk_id_curr"]),
                      duck001.execute(H.INST2_BLOCK_SQL).df())
+
+
+def test_streams_resume_when_files_arrive_after_a_stop(spark, sf001, duck001, tmp_path):
+    jobs = [
+        ("installments_payments", S.instalment_behaviour_stream, H.INST2_BLOCK_SQL),
+        ("credit_card_balance", S.card_recent_stream, H.CC_RECENT_BLOCK_SQL),
+    ]
+    for table, job, expected in jobs:
+        source, state = str(tmp_path / table), scratch_path(spark, f"t-{table}")
+        first, later = spark.read.parquet(f"{sf001}/{table}.parquet").randomSplit([0.5, 0.5], 7)
+        first.repartition(3).write.parquet(source)
+        job(spark, source, state, compact_every=2)
+        later.repartition(2).write.mode("append").parquet(source)
+        assert_same_rows(job(spark, source, state, compact_every=2), duck001.execute(expected).df())
+        assert len(os.listdir(os.path.join(local_path(state), "snapshots"))) >= 2
