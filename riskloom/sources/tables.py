@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import scratch_path
+
 # Declared column types of the eight raw tables of a default-scoring export.
 DECLARED_SCHEMAS: dict[str, str] = {
     "application_train": (
@@ -137,9 +139,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType) -
 
     Every field is read as text, missing-value tokens become NULL, and each
     column is then cast with ``try_cast`` so bad values are NULL, not errors.
+    Quotes inside a field are doubled.
     """
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     present = {c.lower(): c for c in raw.columns}
     cols = []
     for field in struct.fields:
@@ -172,3 +175,18 @@ def load_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[s
 def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table under its declared schema."""
     return conform(read_table(spark, root, name), DECLARED_SCHEMAS[name])
+
+
+def tables_from_csv(spark: SparkSession, csv_root: str) -> str:
+    """Convert an export of header CSV files to typed Parquet, once, and return the
+    new folder: the tables folder to give to any feature or scoring job.
+
+    Jobs read some tables several times and only a few of their columns, which
+    Parquet serves and CSV does not.
+    """
+    root = scratch_path(spark, "tables")
+    for name, schema in DECLARED_SCHEMAS.items():
+        read_csv_typed(spark, table_path(csv_root, name, "csv"), schema).write.parquet(
+            table_path(root, name)
+        )
+    return root

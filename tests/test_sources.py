@@ -1,11 +1,20 @@
 import os
 import tempfile
 
+import duckdb
 from pyspark.sql import functions as F
 
 from riskloom.operators.profile import compact, profile_schema
 from riskloom.sources.sinks import read_scores, write_scores
-from riskloom.sources.tables import CATALOG_TABLES, load_catalog, read_projected
+from riskloom.sources.tables import (
+    CATALOG_TABLES,
+    DECLARED_SCHEMAS,
+    load_catalog,
+    read_declared,
+    read_projected,
+    tables_from_csv,
+)
+from tests.conftest import tables_dir
 
 
 def test_csv_catalog_matches_parquet(spark, sf001):
@@ -32,7 +41,7 @@ def test_csv_bad_values_become_null(spark):
         fh.write("1,10,Active,-100,NA\n")
         fh.write("2,11,NA,oops,5.5\n")
         fh.write("3,12,,-7,\n")
-    from riskloom.sources.tables import DECLARED_SCHEMAS, read_csv_typed
+    from riskloom.sources.tables import read_csv_typed
 
     rows = read_csv_typed(spark, path, DECLARED_SCHEMAS["bureau"]).orderBy("sk_id_curr").collect()
     assert [r["amt_annuity"] for r in rows] == [None, 5.5, None]
@@ -67,3 +76,16 @@ def test_compact_applies_profile(spark, sf001):
     types = dict(narrow.dtypes)
     assert types["sk_dpd"] in ("tinyint", "smallint", "int")
     assert narrow.where(F.col("sk_id_curr").isNull()).count() == 0
+
+
+def test_tables_from_csv_equal_the_typed_tables(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    for name in DECLARED_SCHEMAS:
+        duckdb.execute(f"COPY (FROM '{source}/{name}.parquet') TO '{tmp_path}/{name}.csv' (HEADER)")
+    converted = tables_from_csv(spark, str(tmp_path))
+    for name in DECLARED_SCHEMAS:
+        # A month written as "n/a" is missing in either format.
+        want = read_declared(spark, source, name).replace("n/a", None)
+        got = read_declared(spark, converted, name)
+        assert got.dtypes == want.dtypes
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, name
