@@ -14,8 +14,12 @@ INLINE = set(
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never text of the page.
 HIDDEN = set("head iframe noscript script style svg template title textarea select option".split())
+# Of these, the ones that only their own end tag closes: other tags inside are plain content.
+OPAQUE = set("iframe noscript template textarea title".split())
+# Elements that may stand in <head>; any other one, and any text, ends a head left open.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # A start tag of these ends an open one of the same kind, as authors may leave out its end tag.
-SELF_CLOSING = set("dd dt li p td th tr".split())
+SELF_CLOSING = set("dd dt li option p td th tr".split())
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -31,8 +35,8 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset[str]]] = [("html", frozenset())]
-        self.hidden = 0
+        # Tag, context, and whether the element or one around it is hidden.
+        self.open: list[tuple[str, frozenset[str], bool]] = [("html", frozenset(), False)]
         self.links = 0
         self.parts: list[str] = []
         self.link_chars = 0
@@ -40,13 +44,27 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, context = self.open[-1]
+            tag, context = next((tag, context) for tag, context, hidden in reversed(self.open) if not hidden)
             self.blocks.append(Block(text, tag, context, self.link_chars))
         self.parts, self.link_chars = [], 0
 
+    def close_element(self, tag: str, barriers: set[str] = frozenset()) -> None:
+        """Close the innermost open ``tag`` with all that was opened inside it, unless one of
+        ``barriers`` is among that."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth][0] == tag:
+                del self.open[depth:]
+                break
+            if self.open[depth][0] in barriers:
+                break
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.close_element("head")
         if tag in HIDDEN:
-            self.hidden += 1
+            if tag in SELF_CLOSING and self.open[-1][0] == tag:
+                self.open.pop()
+            self.open.append((tag, self.open[-1][1], True))
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -60,7 +78,7 @@ class _Reader(HTMLParser):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
             own = {f"<{tag}>", *_NAME_PARTS.findall(names)}
             self.links = 0
-            self.open.append((tag, self.open[-1][1] | own))
+            self.open.append((tag, self.open[-1][1] | own, self.open[-1][2]))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -69,18 +87,17 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
+            self.close_element(tag, OPAQUE)
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE and tag not in EMPTY:
             self.end_block()
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] == tag:
-                    del self.open[depth:]
-                    break
+            self.close_element(tag, OPAQUE)
 
     def handle_data(self, data):
-        if not self.hidden:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_element("head")
+        if not self.open[-1][2]:
             self.parts.append(data)
             if self.links:
                 self.link_chars += len(data)

@@ -213,9 +213,29 @@ def test_main_text(spark):
         "<article><h1>A &amp; B</h1><p><b>First\n line.<br><p>Second &lt;line&gt;, of some length.</article>"
         "<div class=comments><p>I disagree.</p></div><footer>&copy; us</footer></bo"
     )
-    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (2, None, ""), (3, "u", "<p")], "page_id long, url string, html string")
+    open_head = page.replace("</head>", "")
+    open_options = page.replace("<article>", "<select><option>One<option>Two</select><article>")
+    rows = [(1, "u", page), (2, None, None), (2, None, ""), (3, "u", "<p"), (4, "u", open_head), (5, "u", open_options)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     texts = [r.main_text for r in main_text.extract_main_text(pages, labeller).orderBy("page_id").collect()]
-    assert texts == ["A & B\n\nFirst line.\n\nSecond <line>, of some length.", "", "", ""]
+    whole = "A & B\n\nFirst line.\n\nSecond <line>, of some length."
+    assert texts == [whole, "", "", "", whole, whole]
+
+
+@pytest.mark.parametrize("html, texts", [
+    ("<head><title>T</title><p>a", ["a"]),
+    ("<head><meta charset=utf-8><title>T</title>a<p>b", ["a", "b"]),
+    ("<head><noscript><img src=x>n</noscript><style>s</style><body>a", ["a"]),
+    ("<head><title>T</head><body>a", ["a"]),
+    ("<head><head><title>T</title><p>a", ["a"]),
+    ("<p>a <select><option>x<option>y</select> b", ["a b"]),
+    ("<p>a</p><select><optgroup><option>x<optgroup><option>y</select><p>b", ["a", "b"]),
+    ("<datalist><option>x<option>y</datalist>a", ["a"]),
+    ("<div>a<noscript></div><p>n</noscript>b</div>c", ["a", "b", "c"]),
+    ("<div><svg><g>x</div>a", ["a"]),
+])
+def test_hidden_elements_end_where_authors_leave_out_end_tags(html, texts):
+    assert [block.text for block in leaf_blocks(html)] == texts
 
 
 def test_preference_records(spark):
