@@ -43,9 +43,14 @@ MARGIN_CELL = 0.001
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Learner settings."""
+    """Learner settings.
 
-    first_trees: int = 40
+    A smaller ``step_size`` needs more rounds for the same progress, so ``patience``
+    times ``step_size`` should stay near 6; ``first_trees`` above ``patience`` saves a
+    fit that could never be the last.
+    """
+
+    first_trees: int = 80
     max_trees: int = 2560
     step_size: float = 0.1
     max_depth: int = 6
@@ -53,7 +58,7 @@ class BoostSettings:
     row_sampling: float = 0.8
     feature_sampling: str = "0.8"
     max_bins: int = 255
-    patience: int = 15
+    patience: int = 60
     seed: int = 42
 
 

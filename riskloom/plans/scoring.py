@@ -40,7 +40,7 @@ from riskloom.sources.tables import read_table
 
 KEY = "sk_id_curr"
 DEFAULT_SETTINGS = BoostSettings()
-FINAL_SETTINGS = BoostSettings(step_size=0.05, patience=20)
+FINAL_SETTINGS = BoostSettings(first_trees=160, step_size=0.05, patience=120)
 
 
 @dataclass

@@ -23,6 +23,14 @@ def test_best_round_patience():
     assert best_round([None, 0.4], patience=3) == 2
 
 
+def test_training_outlasts_a_long_pause():
+    for settings in (scoring.DEFAULT_SETTINGS, scoring.FINAL_SETTINGS):
+        pause = round(5 / settings.step_size)
+        aucs = [0.6] + [0.59] * pause + [0.7]
+        assert best_round(aucs, settings.patience) == len(aucs)
+        assert settings.first_trees > settings.patience
+
+
 def test_model_finds_a_planted_signal(spark):
     """One default in ten, nearly all of them where ``risk`` is high."""
     rows = [
