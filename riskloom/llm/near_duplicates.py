@@ -67,14 +67,16 @@ def near_duplicate_groups(
 
 
 def one_per_group(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group.
+    """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows that share an id (or have none) stay or go together.
+    Of rows that share this id one stays, and a row without an id only if its whole group
+    has none. Rows are numbered in a written table, so that each can be told from its copies.
     """
-    groups = near_duplicate_groups(documents, id_col, **options)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    first = first.select(F.col(id_col).alias("__first")).distinct()
-    return documents.join(first, documents[id_col].eqNullSafe(first["__first"]), "left_semi")
+    numbered = materialize(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    groups = near_duplicate_groups(numbered.withColumn("__place", place), "__place", **options)
+    first = groups.where(F.col("__place.row") == F.col("component_id.row")).select("__place.row")
+    return numbered.join(first, numbered["__row"] == first["row"], "left_semi").drop("__row")
 
 
 def fingerprints(

@@ -74,6 +74,10 @@ def test_one_document_of_each_group_stays(documents, nothing):
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == documents.columns and {1, 4, 7, 8, 9} <= set(ids) and not {2, 5, 6} & set(ids)
     assert near_duplicates.one_per_group(nothing).count() == 0
+    assert ids.count(8) == 1
+    copies = documents.where("doc_id IS NULL OR doc_id = 8").withColumn("doc_id", F.lit(None).cast("long"))
+    again = [r.doc_id for r in near_duplicates.one_per_group(documents.union(copies)).collect()]
+    assert sorted(again, key=str) == sorted(ids, key=str) and again.count(None) == 1
 
 
 def test_components_of_a_long_chain(spark):
