@@ -146,6 +146,10 @@ def share_columns(c: str, values: Sequence) -> list[tuple[str, str]]:
     return out
 
 
+# Buckets of keys that the join of shares with their vocabulary is spread over.
+SHARE_BUCKETS = 256
+
+
 def category_shares(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], vocabulary_rows: DataFrame
 ) -> DataFrame:
@@ -182,7 +186,9 @@ def category_shares(
     )
     share = F.coalesce(F.try_element_at("counts", F.col("entry")), F.lit(0)).cast("double") / F.col("total")
     return (
-        counts.join(vocabulary, "column_name")
+        counts.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(SHARE_BUCKETS)))
+        .join(vocabulary.withColumn("__bucket", F.explode(F.sequence(F.lit(0), F.lit(SHARE_BUCKETS - 1)))),
+              ["column_name", "__bucket"])
         .select(*keys, "column_name", "total", "counts", F.explode("entries").alias("entry"))
         .select(
             *keys, "column_name",

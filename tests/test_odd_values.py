@@ -53,3 +53,18 @@ def test_folds_of_a_dominant_label_are_balanced(spark):
     people = spark.range(3000).select(F.col("id").alias("sk_id_curr"), (F.col("id") % 50 == 0).cast("int").alias("label"))
     sizes = stratified_folds(people).groupBy("label", "fold").count().collect()
     assert {(r["label"], r["count"]) for r in sizes} == {(0, 588), (1, 12)}
+
+
+def test_shares_of_one_column_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(2000).selectExpr("id AS k", "'a' AS c")
+        shares = category_shares(rows, ["k"], ["c"], rows)
+        sizes = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
