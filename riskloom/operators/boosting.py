@@ -1,361 +1,520 @@
-"""Boosted trees for default scoring, on MLlib's distributed GBT learner.
-
-MLlib's own early stopping watches validation loss without patience, so the
-stopping round is chosen here on validation AUC. A model is fitted with
-``first_trees`` trees; every validation row gets the margin after each round
-(the weighted sum of the first ``r`` trees) and one grouped ranking job gives
-the AUC of every round. The best round is the first maximum before
-``patience`` rounds pass without improvement. While that patience is not used
-up, the fit is repeated with twice the trees, up to ``max_trees``.
-
-Scores use the best prefix of trees: ``p = 1 / (1 + exp(-2 * (margin + shift)))``.
-MLlib's first tree pulls every margin towards -1 or +1 and early stopping keeps
-few trees, so raw probabilities are too high for rare defaults; ``shift`` makes
-the mean probability of the training rows equal their default rate.
-
-A row is scored in one pass: MLlib gives the leaf it reaches in every tree,
-and the leaves' values are a constant array, as large as the model.
-
-Missing feature values are replaced by a per-column value below the
-column's minimum, so trees can split them off on their own.
+"""Boosted trees for default scoring.
+
+Feature values are binned once, into bytes. All models of a cross-validation are fitted
+together, each on the rows outside its own part. Up to ``task_rows`` rows, a model is grown
+in one task; beyond that every level of the trees of all models is one Spark job that adds up
+their histograms. Both ways grow the same trees.
+
+Each round adds a tree, and the AUC on the model's own part decides how many are kept: a fit
+ends when ``patience`` rounds bring no better one.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import logging
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.expressions import named, quoted
-from riskloom.operators.metrics import ranking_metrics
-from riskloom.session import scratch_path
+from riskloom.functions.expressions import quoted
+from riskloom.operators.trees import GrowthSettings, RowsAtHand, Split, Tree, best_split, grow, histogram
+from riskloom.session import stored
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Margins are counted in cells of this width to fit the shift.
-MARGIN_CELL = 0.001
+# Groups of features whose histograms are added up apart, so that no task gets whole ones.
+SLICES = 16
+# Where rows are spread out, those that decide when to stop are ranked by this many cells of
+# probability, and their log odds are written down every few rounds.
+AUC_CELLS = 20_000
+STORED_ROUNDS = 10
 
 
 @dataclass(frozen=True)
 class BoostSettings:
     """Learner settings.
 
-    A smaller ``step_size`` needs more rounds for the same progress, so ``patience``
-    times ``step_size`` should stay near 6; ``first_trees`` above ``patience`` saves a
-    fit that could never be the last.
+    A smaller ``step_size`` needs more rounds for the same progress, so ``patience`` times
+    ``step_size`` should stay near 6. Bin edges are quantiles of at most ``edge_rows`` rows.
     """
 
-    first_trees: int = 80
-    max_trees: int = 2560
     step_size: float = 0.1
-    max_depth: int = 6
+    patience: int = 60
+    max_trees: int = 5000
+    leaves: int = 64
     min_rows_per_leaf: int = 50
     row_sampling: float = 0.8
-    feature_sampling: str = "0.8"
-    max_bins: int = 255
-    patience: int = 60
+    feature_sampling: float = 0.8
+    max_bins: int = 64
+    edge_rows: int = 100_000
+    task_rows: int = 500_000
     seed: int = 42
 
+    @property
+    def width(self) -> int:
+        """Bins of a feature, missing values included."""
+        return self.max_bins + 1
 
-@dataclass(frozen=True)
-class TreeNode:
-    """One node of a fitted tree; ``feature`` is None in a leaf."""
+    @property
+    def growth(self) -> GrowthSettings:
+        return GrowthSettings(self.leaves, self.min_rows_per_leaf, 1.0, self.step_size)
 
-    value: float
-    feature: int | None
-    left: int
-    right: int
 
+@dataclass
+class Booster:
+    """The trees of one model, of which scores use the first ``n_trees``; ``start`` is the log
+    odds before any tree."""
 
-@dataclass(frozen=True)
-class FittedBooster:
-    """A fitted model, its trees as nodes (children by position, root first,
-    values already weighted) and the number of trees that scores use."""
-
-    model: GBTClassificationModel
-    trees: list[list[TreeNode]]
-    n_trees: int
-    shift: float
-    round_aucs: list[float | None]
-
-
-def missing_values(matrix: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Per feature, a stand-in for NULL strictly below the column's minimum
-    (one aggregate job; only one number per column reaches the driver)."""
-    row = matrix.agg(*[named(f"min({quoted(f)})", f"m{i}") for i, f in enumerate(features)]).first()
-    out = {}
-    for i, f in enumerate(features):
-        lo = row[f"m{i}"]
-        out[f] = -1.0 if lo is None else float(lo) - max(1.0, abs(float(lo)))
-    return out
-
-
-def assemble(
-    matrix: DataFrame,
-    features: Sequence[str],
-    fills: dict[str, float],
-    keep: Sequence[str] = ("sk_id_curr", "split", "label"),
-    out: str = "features",
-) -> DataFrame:
-    """``keep`` columns plus one feature vector with NULLs filled."""
-    filled = matrix.select(
-        *[F.col(k) for k in keep if k in matrix.columns],
-        *[named(f"coalesce(CAST({quoted(f)} AS DOUBLE), CAST({fills[f]!r} AS DOUBLE))", f"__f{i}")
-          for i, f in enumerate(features)],
-    )
-    inputs = [f"__f{i}" for i in range(len(features))]
-    vec = VectorAssembler(inputCols=inputs, outputCol=out).transform(filled)
-    return vec.drop(*inputs)
-
-
-def fit_trees(
-    train: DataFrame,
-    settings: BoostSettings,
-    n_trees: int,
-    label: str = "label",
-    weight: str | None = None,
-) -> GBTClassificationModel:
-    learner = GBTClassifier(
-        featuresCol="features",
-        labelCol=label,
-        maxIter=n_trees,
-        stepSize=settings.step_size,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        subsamplingRate=settings.row_sampling,
-        featureSubsetStrategy=settings.feature_sampling,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        lossType="logistic",
-    )
-    if weight:
-        learner = learner.setWeightCol(weight)
-    return learner.fit(train.withColumn(label, F.col(label).cast("double")))
-
-
-def read_trees(train: DataFrame, model: GBTClassificationModel) -> list[list[TreeNode]]:
-    """The model's trees as nodes, read from its saved form."""
-    spark = train.sparkSession
-    path = scratch_path(spark, "trees")
-    model.write().save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-    weights = model.treeWeights
-    trees: list[list[TreeNode]] = [[] for _ in weights]
-    for n in sorted(saved, key=lambda n: (n["treeID"], n["id"])):
-        feature = n["split"]["featureIndex"] if n["leftChild"] >= 0 else None
-        trees[n["treeID"]].append(
-            TreeNode(n["prediction"] * weights[n["treeID"]], feature, n["leftChild"], n["rightChild"])
-        )
-    return trees
+    start: float
+    trees: list[Tree] = field(default_factory=list)
+    round_aucs: list[float | None] = field(default_factory=list)
+    correction: float = 0.0  # undoes the weight of defaults in training
 
+    @property
+    def n_trees(self) -> int:
+        return best_round(self.round_aucs)
 
-def constant(value: object, ddl: str) -> Column:
-    """A nested constant as one literal instead of an expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
+    def unfinished(self, settings: BoostSettings) -> bool:
+        rounds = len(self.round_aucs)
+        if rounds >= settings.max_trees:
+            logging.getLogger(__name__).warning("stopped at %d trees, before patience was used up", rounds)
+            return False
+        return not rounds or rounds - self.n_trees < settings.patience
 
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        """Log odds of default per row."""
+        total = np.full(len(bins), self.start + self.correction)
+        for tree in self.trees[: self.n_trees]:
+            total += np.array(tree.value)[tree.nodes_of(bins)]
+        return total
 
-def with_leaves(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    """``df`` plus ``out``: the leaf that a row reaches in each tree, counted
-    from the left."""
-    only_leaves = {
-        model.leafCol: out,
-        model.predictionCol: "",
-        model.rawPredictionCol: "",
-        model.probabilityCol: "",
-    }
-    return model.transform(df, only_leaves).withColumn(out, vector_to_array(out))
 
+def best_round(aucs: Sequence[float | None]) -> int:
+    """Number of trees to keep: up to the first of the best rounds, one if none has an AUC."""
+    known = [a for a in aucs if a is not None]
+    return aucs.index(max(known)) + 1 if known else 1
 
-def tree_outputs(trees: Sequence[Sequence[TreeNode]], leaves: str) -> Column:
-    """The weighted output of each of ``trees``, as an array."""
-    values = constant([[n.value for n in t if n.feature is None] for t in trees],
-                      "array<array<double>>")
-    return F.zip_with(
-        values, F.slice(leaves, 1, len(trees)), lambda v, leaf: F.get(v, leaf.cast("int"))
-    )
 
+@dataclass
+class ModelSet:
+    """Models with all that scoring needs: feature names and their bin edges."""
 
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    features: list[str]
+    edges: list[list[float]]
+    boosters: list[Booster]
 
+    @classmethod
+    def from_fields(cls, whole: dict) -> ModelSet:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(whole["features"], whole["edges"], [booster_from(b) for b in whole["boosters"]])
 
-def margin_probability(margin: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
+    def used_features(self) -> list[int]:
+        """Positions of the features that some tree splits on."""
+        return sorted({f for b in self.boosters for t in b.trees[: b.n_trees] for f in t.feature if f >= 0})
 
 
-def staged_auc(
-    model: GBTClassificationModel,
-    trees: Sequence[Sequence[TreeNode]],
-    valid: DataFrame,
-    label: str = "label",
-    grid: int = 1_000_000,
-) -> list[float | None]:
-    """Validation AUC after each boosting round.
+def booster_from(fields: dict) -> Booster:
+    return Booster(**{**fields, "trees": [Tree(**tree) for tree in fields["trees"]]})
 
-    Each round's probabilities are ranked on a fixed grid of ``grid`` cells,
-    so a round contributes at most ``grid + 1`` distinct values to the grouped
-    ranking job however many validation rows there are; pairs inside one cell
-    (probabilities closer than ``1 / grid``) count one half. This only picks
-    the stopping round; reported metrics are exact.
-    """
-    margins = F.aggregate(
-        tree_outputs(trees, "__leaves"),
-        F.array().cast("array<double>"),
-        lambda sums, t: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + t)),
-    )
-    staged = with_leaves(model, valid, "__leaves").select(
-        F.col(label).alias("y"), F.posexplode(margins).alias("round", "margin")
+
+def binned(columns: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """One byte per row and feature; missing values and NaN are 0."""
+    bins = np.zeros((len(columns[0]) if columns else 0, len(columns)), np.uint8)
+    for place, (column, cuts) in enumerate(zip(columns, edges)):
+        values = column.to_numpy(zero_copy_only=False).astype(np.float64)
+        bins[:, place] = np.where(np.isnan(values), 0, np.searchsorted(cuts, values, "left") + 1)
+    return bins
+
+
+def bin_edges(matrix: DataFrame, features: Sequence[str], settings: BoostSettings, key: str) -> list[list[float]]:
+    """Upper edges of the bins of each feature: every value but the last where there are few,
+    else quantiles. Taken in one task from at most ``edge_rows`` rows, chosen by a hash."""
+    most = settings.max_bins
+    sample = matrix.orderBy(F.xxhash64(key)).limit(settings.edge_rows).select(*map(quoted, features)).coalesce(1)
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        found = []
+        for column in rows.columns:
+            values = column.to_numpy().astype(np.float64)
+            values = np.sort(values[~np.isnan(values)])
+            distinct = np.unique(values)
+            if len(distinct) > most:
+                distinct = np.unique(values[np.arange(1, most + 1) * len(values) // most - 1])
+            found.append(distinct[:-1].tolist())
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64()))], ["edges"])
+
+    found = [row["edges"] for row in sample.mapInArrow(edges, "edges array<double>").collect()]
+    return found or [[] for _ in features]
+
+
+BLOCKS = "block long, ids binary, labels binary, parts binary, bins binary"
+
+
+def row_blocks(matrix: DataFrame, features: Sequence[str], edges: list[list[float]], key: str, label: str, part: str) -> DataFrame:
+    """Labelled rows as blocks of binned values, each one row of the result."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, labels, parts = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:3])
+            values = ids, labels.astype(np.uint8), parts.astype(np.uint8), binned(batch.columns[3:], edges)
+            arrays = [pa.array([int(ids[0])]), *(pa.array([v.tobytes()]) for v in values)]
+            yield pa.RecordBatch.from_arrays(arrays, ["block", "ids", "labels", "parts", "bins"])
+
+    rows = matrix.select(F.col(key).cast("long"), label, part, *map(quoted, features))
+    return rows.mapInArrow(pack, BLOCKS)
+
+
+@dataclass
+class Rows:
+    """Binned rows in memory."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    parts: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table | pa.RecordBatch, n_features: int) -> Rows:
+        kinds = np.int64, np.uint8, np.uint8, np.uint8
+        columns = [b"".join(table.column(name).to_pylist()) for name in ("ids", "labels", "parts", "bins")]
+        ids, labels, parts, bins = (np.frombuffer(c, kind) for c, kind in zip(columns, kinds))
+        order = np.argsort(ids, kind="stable")  # sums don't depend on how rows arrived
+        return cls(ids[order], labels[order], parts[order], bins.reshape(len(ids), n_features)[order])
+
+    def slopes(self, margins: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and curvature of the log loss, defaults counting ``weight`` times."""
+        chance, weights = 1 / (1 + np.exp(-margins)), np.where(self.labels == 1, weight, 1.0)
+        return weights * (chance - self.labels), weights * chance * (1 - chance)
+
+    def sample(self, settings: BoostSettings, number: int, held_out: int) -> np.ndarray:
+        """Training rows of a round, drawn by a hash of their ids."""
+        mixed = (self.ids.astype(np.uint64) + np.uint64(settings.seed * 1_000_003 + number)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        drawn = (mixed >> np.uint64(11)) / float(1 << 53) < settings.row_sampling
+        return np.flatnonzero(drawn & (self.parts != held_out))
+
+
+def allowed_features(settings: BoostSettings, number: int, n_features: int) -> np.ndarray:
+    """Features that the trees of a round may use."""
+    return np.random.default_rng([settings.seed, number]).random(n_features) < settings.feature_sampling
+
+
+def pair_auc(labels: np.ndarray, scores: np.ndarray) -> float | None:
+    """Share of pairs of a default and a repayment in the right order; ties count one half."""
+    good, bad = np.sort(scores[labels == 0]), scores[labels == 1]
+    if not len(good) or not len(bad):
+        return None
+    wins = np.searchsorted(good, bad, "left") + np.searchsorted(good, bad, "right")
+    return float(wins.sum() / (2 * len(good) * len(bad)))
+
+
+def new_booster(n_default: int, n: int, weight: float) -> Booster:
+    odds = (weight * n_default + 0.5) / (n - n_default + 0.5)
+    return Booster(float(np.log(odds)), correction=-float(np.log(weight)))
+
+
+def fit_in_task(rows: Rows, held_out: int, settings: BoostSettings, weight: float) -> Booster:
+    """One model on the rows outside part ``held_out``, which decides when to stop."""
+    inside, own = rows.parts != held_out, rows.parts == held_out
+    booster = new_booster(int(rows.labels[inside].sum()), int(inside.sum()), weight)
+    margins = np.full(len(rows.ids), booster.start)
+    while booster.unfinished(settings):
+        number = len(booster.trees)
+        allowed = allowed_features(settings, number, rows.bins.shape[1])
+        sample = rows.sample(settings, number, held_out)
+        slopes = rows.slopes(margins, weight)
+        tree = RowsAtHand(settings.growth, allowed, settings.width, rows.bins, sample, *slopes).grow()
+        nodes = tree.nodes_of(rows.bins)
+        tree.recount(np.bincount(nodes[inside], minlength=len(tree.feature)))
+        margins += np.array(tree.value)[nodes]
+        booster.trees.append(tree)
+        booster.round_aucs.append(pair_auc(rows.labels[own], margins[own]))
+    return booster
+
+
+def fit_in_tasks(
+    blocks: DataFrame, held_out: Sequence[int], n_features: int, settings: BoostSettings, weight: float
+) -> list[Booster]:
+    """Every model in a task of its own."""
+
+    def fit(table: pa.Table) -> pa.Table:
+        part = table.column("held_out")[0].as_py()
+        booster = fit_in_task(Rows.of(table, n_features), part, settings, weight)
+        return pa.table({"held_out": pa.array([part], pa.int32()), "booster": [json.dumps(asdict(booster))]})
+
+    models = F.explode(F.array(*[F.lit(part) for part in held_out])).alias("held_out")
+    # One partition per model: groups would otherwise share tasks by chance.
+    fitted = (
+        blocks.select("*", models).repartitionByRange(len(held_out), "held_out").groupBy("held_out")
+        .applyInArrow(fit, "held_out int, booster string").collect()
     )
-    cell = F.floor(margin_probability(F.col("margin")) * F.lit(float(grid))).cast("double")
-    cells = staged.select("y", "round", cell.alias("cell"))
-    per_round = ranking_metrics(cells, ["round"], "y", "cell").select("round", "auc").collect()
-    aucs = {r["round"]: r["auc"] for r in per_round}
-    return [aucs.get(i) for i in range(len(trees))]
-
-
-def margin_shift(
-    model: GBTClassificationModel,
-    trees: Sequence[Sequence[TreeNode]],
-    train: DataFrame,
-    label: str = "label",
-) -> float:
-    """The shift that makes the mean probability of ``train`` its default rate.
-
-    Margins are counted per ``MARGIN_CELL``, so the driver gets a table whose
-    size depends on the range of margins, not on the rows. With one label only
-    there is no such shift and the result is 0.
+    found = {row["held_out"]: booster_from(json.loads(row["booster"])) for row in fitted}
+    return [found[part] for part in held_out]
+
+
+class SpreadRows:
+    """Fits all models side by side on rows that stay where they are.
+
+    The log odds of a block's rows follow from the trees so far, so a lost task only adds up
+    again what was grown since they were last written.
     """
-    margin = total(tree_outputs(trees, "__leaves"))
-    cells = (
-        with_leaves(model, train, "__leaves")
-        .select(F.col(label).cast("double").alias("y"), margin.alias("m"))
-        .groupBy(F.floor(F.col("m") / F.lit(MARGIN_CELL)).alias("cell"))
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("m").alias("m"), F.sum("y").alias("y"))
-        .collect()
-    )
-    rows, defaults = sum(c["n"] for c in cells), sum(c["y"] for c in cells)
-    if not 0 < defaults < rows:
-        return 0.0
-    low, high = -50.0, 50.0
-    for _ in range(60):
-        middle = (low + high) / 2
-        expected = sum(c["n"] / (1 + math.exp(-2 * (c["m"] + middle))) for c in cells)
-        low, high = (middle, high) if expected < defaults else (low, middle)
-    return (low + high) / 2
-
-
-def best_round(aucs: Sequence[float | None], patience: int) -> int:
-    """Number of trees to keep: the first best AUC, scanning rounds until
-    ``patience`` rounds pass without improvement."""
-    best, best_i = None, 0
-    for i, a in enumerate(aucs):
-        if a is not None and (best is None or a > best):
-            best, best_i = a, i
-        if i - best_i >= patience:
-            break
-    return best_i + 1
-
-
-def fit_with_early_stopping(
-    train: DataFrame,
-    valid: DataFrame,
-    settings: BoostSettings,
-    label: str = "label",
-    weight: str | None = None,
-) -> FittedBooster:
-    n_trees = settings.first_trees
-    while True:
-        model = fit_trees(train, settings, n_trees, label, weight)
-        trees = read_trees(train, model)
-        aucs = staged_auc(model, trees, valid, label)
-        kept = best_round(aucs, settings.patience)
-        if kept + settings.patience <= n_trees or n_trees >= settings.max_trees:
-            break
-        n_trees = min(2 * n_trees, settings.max_trees)
-    shift = margin_shift(model, trees[:kept], train, label)
-    return FittedBooster(model, trees, kept, shift, aucs)
 
+    def __init__(
+        self, blocks: DataFrame, held_out: Sequence[int], n_features: int, settings: BoostSettings, weight: float,
+        boosters: list[Booster],
+    ):
+        self.held_out, self.n_features, self.settings, self.weight = held_out, n_features, settings, weight
+        self.boosters = boosters
+        self.n_stored = 0
+        self.blocks = blocks.withColumn("margins", F.lit(None).cast("binary"))
+
+    def fit(self) -> list[Booster]:
+        while active := [n for n, b in enumerate(self.boosters) if b.unfinished(self.settings)]:
+            grown = self._grow(active)
+            for number, tree in grown.items():
+                self.boosters[number].trees.append(tree)
+            for number, auc in self._aucs(active).items():
+                self.boosters[number].round_aucs.append(auc)
+            if len(self.boosters[active[0]].trees) - self.n_stored >= STORED_ROUNDS:
+                self._store()
+        self._recount()
+        return self.boosters
+
+    def _recount(self) -> None:
+        """Count all training rows in the leaves; trees were grown on samples."""
+        boosters, held_out, n_features = self.boosters, self.held_out, self.n_features
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = Rows.of(batch, n_features)
+                for number, booster in enumerate(boosters):
+                    inside = rows.bins[rows.parts != held_out[number]]
+                    for place, tree in enumerate(booster.trees):
+                        nodes, n = np.unique(tree.nodes_of(inside), return_counts=True)
+                        keys = np.full(len(n), number), np.full(len(n), place), nodes, n
+                        yield pa.RecordBatch.from_arrays([pa.array(k) for k in keys], ["model", "tree", "node", "n"])
+
+        counted = self.blocks.mapInArrow(count, "model long, tree long, node long, n long")
+        leaves = [[np.zeros(len(t.feature)) for t in b.trees] for b in boosters]
+        for row in counted.groupBy("model", "tree", "node").agg(F.sum("n").alias("n")).collect():
+            leaves[row["model"]][row["tree"]][row["node"]] = row["n"]
+        for booster, counts in zip(boosters, leaves):
+            for tree, leaf_rows in zip(booster.trees, counts):
+                tree.recount(leaf_rows)
+
+    def _rows_with_margins(self) -> Callable[[pa.RecordBatch], Iterator[tuple[Rows, np.ndarray]]]:
+        """For the blocks of a batch: their rows, and log odds per model."""
+        starts = [b.start for b in self.boosters]
+        since = [b.trees[self.n_stored :] for b in self.boosters]
+        n_features = self.n_features
+
+        def read(batch: pa.RecordBatch) -> Iterator[tuple[Rows, np.ndarray]]:
+            for place in range(len(batch)):
+                block = batch.slice(place, 1)
+                rows, known = Rows.of(block, n_features), block.column("margins")[0].as_py()
+                if known is None:
+                    margins = np.repeat(np.array(starts)[:, None], len(rows.ids), axis=1)
+                else:
+                    margins = np.frombuffer(known, np.float64).reshape(len(starts), -1).copy()
+                for own, trees in zip(margins, since):
+                    for tree in trees:
+                        own += np.array(tree.value)[tree.nodes_of(rows.bins)]
+                yield rows, margins
+
+        return read
+
+    def _store(self) -> None:
+        """Write the rows, in the order of their ids, with the log odds reached."""
+        read = self._rows_with_margins()
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, margins in read(batch):
+                    values = rows.ids, rows.labels, rows.parts, rows.bins, margins
+                    arrays = [pa.array([int(rows.ids[0])]), *(pa.array([v.tobytes()]) for v in values)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["block", "ids", "labels", "parts", "bins", "margins"])
+
+        self.blocks = stored(self.blocks.mapInArrow(add, f"{BLOCKS}, margins binary"), "boosting")
+        self.n_stored = max(len(b.trees) for b in self.boosters)
+
+    def _grow(self, active: list[int]) -> dict[int, Tree]:
+        """The next tree of each active model; one job finds the splits of a level of all."""
+        growths = {number: grow(self.settings.growth) for number in active}
+        requests = {number: next(growth) for number, growth in growths.items()}
+        trees = {}
+        while requests:
+            found = self._splits(requests)
+            for number in list(requests):
+                try:
+                    requests[number] = growths[number].send(found[number])
+                except StopIteration as grown:
+                    trees[number] = grown.value
+                    del requests[number]
+        return trees
+
+    def _splits(self, requests: dict[int, tuple[Tree, list[int]]]) -> dict[int, list[Split | None]]:
+        settings, weight, held_out, n_features = self.settings, self.weight, self.held_out, self.n_features
+        rounds = {number: len(self.boosters[number].trees) for number in requests}
+        wanted = [(number, node) for number, (_, nodes) in requests.items() for node in nodes]
+        slices = np.array_split(np.arange(n_features), min(SLICES, n_features))
+        read = self._rows_with_margins()
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(wanted), 3, n_features, settings.width))
+            for batch in batches:
+                for rows, margins in read(batch):
+                    for number, (tree, nodes) in requests.items():
+                        sample = rows.sample(settings, rounds[number], held_out[number])
+                        at = tree.nodes_of(rows.bins[sample])
+                        slopes = rows.slopes(margins[number], weight)
+                        for node in nodes:
+                            place = wanted.index((number, node))
+                            sums[place] += histogram(rows.bins, sample[at == node], *slopes, settings.width)
+            for place, whole in enumerate(sums):
+                for part, features in enumerate(slices):
+                    arrays = [pa.array([place], pa.int32()), pa.array([part], pa.int32()), pa.array([whole[:, features].tobytes()])]
+                    yield pa.RecordBatch.from_arrays(arrays, ["place", "part", "sums"])
+
+        def best(table: pa.Table) -> pa.Table:
+            place, part = (table.column(name)[0].as_py() for name in ("place", "part"))
+            features = slices[part]
+            whole = sum(np.frombuffer(s.as_py()).reshape(3, len(features), -1) for s in table.column("sums"))
+            allowed = allowed_features(settings, rounds[wanted[place][0]], n_features)[features]
+            split = best_split(whole, settings.growth, allowed)
+            rows = [] if split is None else [{
+                "place": place, "gain": split.gain, "feature": int(features[split.feature]), "cut": split.cut,
+                "missing_left": split.missing_left, "sums": np.concatenate(split.sums).tolist(),
+            }]
+            return pa.Table.from_pylist(rows, schema)
+
+        schema = pa.schema([
+            ("place", pa.int32()), ("gain", pa.float64()), ("feature", pa.int32()), ("cut", pa.int32()),
+            ("missing_left", pa.bool_()), ("sums", pa.list_(pa.float64())),
+        ])
+        found: dict[int, Split] = {}
+        ddl = "place int, gain double, feature int, cut int, missing_left boolean, sums array<double>"
+        added = self.blocks.mapInArrow(add_up, "place int, part int, sums binary")
+        for row in sorted(added.groupBy("place", "part").applyInArrow(best, ddl).collect(), key=lambda r: r["feature"]):
+            if row["place"] not in found or row["gain"] > found[row["place"]].gain:
+                sums = np.array(row["sums"])
+                found[row["place"]] = Split(row["gain"], row["feature"], row["cut"], row["missing_left"], (sums[:3], sums[3:]))
+        return {
+            number: [found.get(wanted.index((number, node))) for node in nodes]
+            for number, (_, nodes) in requests.items()
+        }
+
+    def _aucs(self, active: list[int]) -> dict[int, float | None]:
+        """AUC of each model on its own part, from counts of labels per cell of probability."""
+        read, held_out = self._rows_with_margins(), self.held_out
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, margins in read(batch):
+                    for number in active:
+                        own = rows.parts == held_out[number]
+                        cell = (AUC_CELLS / (1 + np.exp(-margins[number][own]))).astype(np.int64)
+                        values, n = np.unique(2 * cell + rows.labels[own], return_counts=True)
+                        arrays = [pa.array(np.full(len(n), number)), pa.array(values), pa.array(n)]
+                        yield pa.RecordBatch.from_arrays(arrays, ["model", "cell", "n"])
+
+        cells = self.blocks.mapInArrow(count, "model long, cell long, n long").groupBy("model", "cell").agg(F.sum("n").alias("n"))
+        counts = np.zeros((len(self.boosters), AUC_CELLS + 1, 2))
+        for row in cells.collect():
+            counts[row["model"], row["cell"] // 2, row["cell"] % 2] = row["n"]
+        found = {}
+        for number in active:
+            good, bad = counts[number].T
+            below = np.cumsum(good) - good / 2
+            pairs = good.sum() * bad.sum()
+            found[number] = float((bad * below).sum() / pairs) if pairs else None
+        return found
+
+
+def fit_models(
+    matrix: DataFrame, features: Sequence[str], held_out: Sequence[int], settings: BoostSettings,
+    key: str = "sk_id_curr", label: str = "label", part: str = "part", weigh_defaults: bool = False,
+) -> ModelSet:
+    """One model per entry of ``held_out``, on the rows of the other parts.
+
+    ``matrix`` has a unique ``key``, a 0/1 ``label`` and a number below 256 as ``part``. With
+    ``weigh_defaults`` defaults weigh as much in total as repayments in training; probabilities
+    are corrected for it.
+    """
+    edges = bin_edges(matrix, features, settings, key)
+    blocks = stored(row_blocks(matrix, features, edges, key, label, part), "binned-rows")
+    n = {(r[part], r[label]): r["count"] for r in matrix.groupBy(part, label).count().collect()}
 
-def mean_probability(
-    boosters: Sequence[FittedBooster], df: DataFrame, keep: Sequence[str], out: str = "p"
-) -> DataFrame:
-    """``keep`` columns plus the mean default probability of the models, each
-    with its own number of trees, in one projection (works on streams too)."""
-    probabilities = []
-    for i, b in enumerate(boosters):
-        df = with_leaves(b.model, df, f"__leaves{i}")
-        margin = total(tree_outputs(b.trees[: b.n_trees], f"__leaves{i}")) + F.lit(b.shift)
-        probabilities.append(margin_probability(margin))
-    mean = total(F.array(*probabilities)) / F.lit(float(len(boosters)))
-    return df.select(*keep, mean.alias(out))
-
-
-def split_counts(booster: FittedBooster, features: Sequence[str]) -> dict[str, int]:
-    """How many splits of the trees that scores use test each feature."""
-    counts = dict.fromkeys(features, 0)
-    for tree in booster.trees[: booster.n_trees]:
-        for node in tree:
-            if node.feature is not None:
-                counts[features[node.feature]] += 1
-    return counts
+    def outside(own: int, value: int) -> int:
+        return sum(count for (p, y), count in n.items() if p != own and y == value)
 
+    weights = {outside(own, 0) / max(outside(own, 1), 1) or 1.0 for own in held_out} if weigh_defaults else {1.0}
+    if len(weights) > 1:
+        raise ValueError("defaults can be weighed for one model at a time")
+    weight = weights.pop()
+    if sum(n.values()) <= settings.task_rows:
+        boosters = fit_in_tasks(blocks, held_out, len(features), settings, weight)
+    else:
+        new = [new_booster(outside(p, 1), outside(p, 0) + outside(p, 1), weight) for p in held_out]
+        boosters = SpreadRows(blocks, held_out, len(features), settings, weight, new).fit()
+    return ModelSet(list(features), edges, boosters)
 
-def leaf_contributions(tree: Sequence[TreeNode]) -> list[dict[int, float]]:
-    """Per leaf from the left, what each feature adds to the root's value on
-    the way to the leaf: the change of value at every split it decides."""
-    paths: dict[int, dict[int, float]] = {0: {}}
-    leaves = []
-    for i, node in enumerate(tree):  # a parent comes before its children
-        path = paths.pop(i)
-        if node.feature is None:
-            leaves.append(path)
-            continue
-        for child in (node.left, node.right):
-            step = tree[child].value - node.value
-            paths[child] = {**path, node.feature: path.get(node.feature, 0.0) + step}
-    return leaves
-
-
-def explain_scores(
-    booster: FittedBooster, df: DataFrame, features: Sequence[str], key: str
+
+def mean_probability(
+    models: ModelSet, df: DataFrame, keep: Sequence[str], out: str = "p", held_out: str | None = None
 ) -> DataFrame:
-    """Log-odds of each row's default probability, split by feature.
+    """``keep`` columns plus the mean default probability of the models; works on streams too.
 
-    Rows ``key, feature, contribution, p``: one with ``feature`` null holding the
-    base that all rows share, and one per feature whose contribution is not 0.
-    They add up to ``ln(p / (1 - p))``. A row's contributions are summed inside
-    the row, so nothing is shuffled.
+    With ``held_out``, a column of model numbers, a row is scored by that model alone. Only
+    features that trees split on are read.
     """
-    trees = booster.trees[: booster.n_trees]
-    base = 2 * (sum(t[0].value for t in trees) + booster.shift)
-    steps = constant(
-        [[[{"f": f, "c": 2 * c} for f, c in leaf.items()] for leaf in leaf_contributions(t)]
-         for t in trees],
-        "array<array<array<struct<f:int,c:double>>>>",
-    )
-    reached = F.flatten(F.zip_with(
-        steps, F.slice("__leaves", 1, len(trees)), lambda t, leaf: F.get(t, leaf.cast("int"))
-    ))
-    per_feature = F.transform(
-        F.array_distinct(F.transform("__steps", lambda s: s["f"])),
-        lambda f: F.struct(
-            F.get(constant(list(features), "array<string>"), f).alias("feature"),
-            total(F.transform(F.filter("__steps", lambda s: s["f"] == f), lambda s: s["c"]))
-            .alias("contribution"),
-        ),
-    )
-    own = F.filter(per_feature, lambda c: c["contribution"] != 0)
-    shared = F.array(F.struct(F.lit(None).cast("string").alias("feature"),
-                              F.lit(base).alias("contribution")))
-    margin = total(tree_outputs(trees, "__leaves")) + F.lit(booster.shift)
-    return (
-        with_leaves(booster.model, df, "__leaves")
-        .select(key, margin_probability(margin).alias("p"), reached.alias("__steps"))
-        .select(key, "p", F.inline(F.concat(shared, own)))
-        .select(key, "feature", "contribution", "p")
-    )
+    used = models.used_features()
+    edges = [models.edges[f] for f in used]
+    inner = _renumbered(models, used)
+    picked = [F.col(held_out).cast("int").alias("__model")] if held_out else []
+    source = df.select(*keep, *picked, *[F.col(quoted(models.features[f])).alias(f"__f{f}") for f in used])
+    first = len(keep) + len(picked)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = binned(batch.columns[first:], edges) if used else np.zeros((len(batch), 1), np.uint8)
+            chances = np.array([1 / (1 + np.exp(-b.margins(bins))) for b in inner])
+            if held_out:
+                model = batch.column(first - 1).to_numpy(zero_copy_only=False).astype(np.int64)
+                p = chances[model, np.arange(len(batch))]
+            else:
+                p = chances.mean(axis=0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(p)], names=schema.names)
+
+    schema = df.select(*keep).schema.add(out, "double")
+    return source.mapInArrow(score, schema)
+
+
+def _renumbered(models: ModelSet, used: list[int]) -> list[Booster]:
+    """The boosters, kept trees only, with features numbered by their place in ``used``."""
+    place = {feature: n for n, feature in enumerate(used)} | {-1: -1}
+    return [
+        Booster(
+            b.start, [Tree(**{**asdict(t), "feature": [place[f] for f in t.feature]}) for t in b.trees[: b.n_trees]],
+            b.round_aucs[: b.n_trees], b.correction,
+        )
+        for b in models.boosters
+    ]
+
+
+def split_counts(models: ModelSet, number: int = 0) -> dict[str, int]:
+    """How many splits of a model's kept trees test each feature."""
+    booster = models.boosters[number]
+    counts = dict.fromkeys(models.features, 0)
+    for tree in booster.trees[: booster.n_trees]:
+        for feature in tree.feature:
+            if feature >= 0:
+                counts[models.features[feature]] += 1
+    return counts

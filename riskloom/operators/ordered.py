@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,19 +44,25 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "
 
 
 def _boundaries(d: DataFrame, key: str, buckets: int | None, rows_per_bucket: int) -> list[float]:
-    """Inner bucket boundaries: approximate quantiles of ``key``, read in one
-    job with the row count that says how many are needed."""
-    finest = buckets or MAX_BUCKETS
-    fractions = [i / finest for i in range(1, finest)] or [0.5]
-    accuracy = max(QUANTILE_ACCURACY, 20 * finest)
-    row = d.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(key, fractions, accuracy).alias("q")
-    ).first()
-    wanted = buckets or min(max(MIN_BUCKETS, -(-row["n"] // rows_per_bucket)), MAX_BUCKETS)
-    quantiles = row["q"] or []
-    picked = {quantiles[i * finest // wanted - 1] for i in range(1, wanted)} if quantiles else set()
+    """Inner bucket boundaries: approximate quantiles of ``key``.
+
+    One job counts the rows and finds the few boundaries that suffice for most tables; only a
+    large table takes a second one for more."""
+
+    def ask(wanted: int) -> tuple[int, list[float]]:
+        fractions = [i / wanted for i in range(1, wanted)] or [0.5]
+        accuracy = max(QUANTILE_ACCURACY, 20 * wanted)
+        row = d.agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx(key, fractions, accuracy).alias("q")
+        ).first()
+        return row["n"], row["q"] or []
+
+    rows, quantiles = ask(buckets or MIN_BUCKETS)
+    wanted = min(-(-rows // rows_per_bucket), MAX_BUCKETS)
+    if not buckets and wanted > MIN_BUCKETS:
+        _, quantiles = ask(wanted)
     # Bucketizer wants an inner boundary; without rows any will do.
-    return sorted(picked - {float("-inf"), float("inf")}) or [0.0]
+    return sorted(set(quantiles) - {float("-inf"), float("inf")}) or [0.0]
 
 
 def cumulative_sums(

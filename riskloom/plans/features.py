@@ -36,6 +36,9 @@ from riskloom.plans.history import (
 from riskloom.sources.tables import read_declared, read_table
 
 
+Vocabularies = dict[str, dict[str, list]]
+
+
 def base_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Train and test applicants stacked: key, split, label, shared columns."""
     train = read_declared(spark, root, "application_train")
@@ -43,23 +46,36 @@ def base_applicants(spark: SparkSession, root: str) -> DataFrame:
     return prepare_base(train, test, KEY, "target")
 
 
-def bureau_vocabulary(spark: SparkSession, root: str) -> dict[str, list]:
-    """Text vocabularies of the bureau credits, shared by the bureau blocks."""
-    bureau = read_declared(spark, root, "bureau")
-    return fit_vocabulary(bureau, column_roles(bureau, KEY)[1])
+def v3_vocabularies(
+    spark: SparkSession, root: str, base: DataFrame, own_history: bool = False
+) -> Vocabularies:
+    """Values of all text columns that V3 features are made of, by table; with ``own_history``
+    only from the history of the applicants in ``base``.
 
+    They name the columns of the blocks, so features built with the same vocabularies have
+    the same columns whatever values a delivery holds.
+    """
+    history = ["bureau", "previous_application", "bureau_balance", "pos_cash_balance"]
+    tables = {name: read_declared(spark, root, name) for name in history}
+    if own_history:
+        months = tables.pop("bureau_balance")
+        tables = {name: df.join(base.select(KEY), KEY, "left_semi") for name, df in tables.items()}
+        tables["bureau_balance"] = months.join(tables["bureau"].select("sk_id_bureau"), "sk_id_bureau", "left_semi")
+    text = [f.name for f in base.schema.fields if f.dataType.simpleString() == "string" and f.name != "split"]
+    found = {name: fit_vocabulary(df, column_roles(df, KEY)[1]) for name, df in tables.items()}
+    return {"application": fit_vocabulary(base, text), **found}
 
-def v1_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
+
+def v1_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
     return [
-        aggregate_table(read_declared(spark, root, "bureau"), KEY, "bureau", bureau_vocab),
+        aggregate_table(read_declared(spark, root, "bureau"), KEY, "bureau"),
         aggregate_table(read_declared(spark, root, "previous_application"), KEY, "prev"),
     ]
 
 
-def features_v1(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> DataFrame:
+def features_v1(spark: SparkSession, root: str) -> DataFrame:
     """V1 rows for train and test applicants (``split`` tells them apart)."""
-    blocks = v1_blocks(spark, root, bureau_vocab)
-    return attach_features(base_applicants(spark, root), blocks, KEY)
+    return attach_features(base_applicants(spark, root), v1_blocks(spark, root), KEY)
 
 
 def v2_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
@@ -82,21 +98,25 @@ def features_v2(spark: SparkSession, root: str) -> DataFrame:
     return attach_features(base_applicants(spark, root), v2_blocks(spark, root), KEY)
 
 
-def v3_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None) -> list[DataFrame]:
+def v3_blocks(spark: SparkSession, root: str, vocabularies: Vocabularies) -> list[DataFrame]:
+    """The blocks of V3. ``bureau`` repeats what ``bureau3`` says of the credits themselves,
+    so one aggregate serves both."""
     bureau = read_declared(spark, root, "bureau")
-    if bureau_vocab is None:
-        bureau_vocab = bureau_vocabulary(spark, root)
-    months = aggregate_table(bureau_balance_flagged(spark, root), "sk_id_bureau", "bb2")
+    months = aggregate_table(
+        bureau_balance_flagged(spark, root), "sk_id_bureau", "bb2", vocabularies["bureau_balance"]
+    )
     bureau3 = aggregate_table(
-        bureau.join(months, on="sk_id_bureau", how="left"),
-        KEY,
-        "bureau3",
-        bureau_vocab,
+        bureau.join(months, on="sk_id_bureau", how="left"), KEY, "bureau3", vocabularies["bureau"]
     )
+    of_months = tuple(f"bureau3__{c}" for c in months.columns if c != "sk_id_bureau")
+    own = [c for c in bureau3.columns if c != KEY and not c.startswith(of_months)]
+    repeated = [F.col(quoted(c)).alias(c.replace("bureau3__", "bureau__", 1)) for c in own]
+    previous = read_declared(spark, root, "previous_application")
     return [
-        bureau3,
+        bureau3.select(KEY, *repeated, *[F.col(quoted(c)) for c in bureau3.columns if c != KEY]),
+        aggregate_table(previous, KEY, "prev", vocabularies["previous_application"]),
         instalment_block(spark, root),
-        pos_recent_block(spark, root),
+        pos_recent_block(spark, root, vocabularies["pos_cash_balance"]),
         card_recent_block(spark, root),
     ]
 
@@ -104,22 +124,23 @@ def v3_blocks(spark: SparkSession, root: str, bureau_vocab: dict | None = None)
 def features_v3(spark: SparkSession, root: str) -> DataFrame:
     """V3 rows for train and test applicants: V1 plus the two-level bureau,
     payment-behaviour and recent point-of-sale and card blocks."""
-    vocab = bureau_vocabulary(spark, root)
-    return attach_features(
-        features_v1(spark, root, vocab), v3_blocks(spark, root, vocab), KEY
-    )
+    base = base_applicants(spark, root)
+    return attach_features(base, v3_blocks(spark, root, v3_vocabularies(spark, root, base)), KEY)
+
+
+def v3_matrix_of(
+    spark: SparkSession, root: str, base: DataFrame, vocabularies: Vocabularies
+) -> tuple[DataFrame, list[str]]:
+    """V3 features of the applicants ``base`` as one all-float matrix, and their names."""
+    wide = attach_features(base, v3_blocks(spark, root, vocabularies), KEY)
+    return numeric_matrix(wide, keep=(KEY, "split", "label"), vocabulary=vocabularies["application"])
 
 
 def v3_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """V3 features encoded as one all-float matrix for both splits (joint
     category codes, so test columns match train), with ids and labels."""
-    # Text columns all come from the applicant tables (blocks are numeric),
-    # so their vocabularies are fitted there rather than on the wide plan.
     base = base_applicants(spark, root)
-    text = [f.name for f in base.schema.fields if f.dataType.simpleString() == "string"
-            and f.name != "split"]
-    vocab = fit_vocabulary(base, text)
-    return numeric_matrix(features_v3(spark, root), keep=(KEY, "split", "label"), vocabulary=vocab)
+    return v3_matrix_of(spark, root, base, v3_vocabularies(spark, root, base))
 
 
 def v3_train_test_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,7 @@ evaluation jobs read.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,17 +18,15 @@ from pyspark.sql import functions as F
 from riskloom.operators.bins import calibration_table, score_histogram
 from riskloom.operators.boosting import (
     BoostSettings,
-    FittedBooster,
-    assemble,
-    explain_scores,
-    fit_with_early_stopping,
+    ModelSet,
+    fit_models,
     mean_probability,
-    missing_values,
     split_counts,
 )
 from riskloom.operators.calibration import choose_calibrator
 from riskloom.operators.encode import numeric_matrix, one_hot_joint
 from riskloom.operators.metrics import pointwise_metrics, ranking_metrics
+from riskloom.operators.reasons import explain_scores
 from riskloom.operators.splits import stratified_folds, stratified_holdout
 from riskloom.plans.evaluation import fold_aucs, metrics_record, report_tables
 from riskloom.plans.features import features_v1, features_v2, v3_matrix
@@ -40,16 +36,23 @@ from riskloom.sources.tables import read_table
 
 KEY = "sk_id_curr"
 DEFAULT_SETTINGS = BoostSettings()
-FINAL_SETTINGS = BoostSettings(first_trees=160, step_size=0.05, patience=120)
+FINAL_SETTINGS = BoostSettings(step_size=0.05, patience=120)
 
 
 @dataclass
 class CrossValidated:
     oof: DataFrame  # sk_id_curr, fold, label, p
     test: DataFrame  # sk_id_curr, p (mean of the fold models)
-    boosters: list[FittedBooster]
-    features: list[str]
-    fills: dict[str, float]  # NULL stand-ins, from labelled rows only
+    models: ModelSet
+
+
+def fit_folds(
+    labelled: DataFrame, features: list[str], settings: BoostSettings, k: int, seed: int
+) -> tuple[ModelSet, DataFrame]:
+    """One model per fold, which never saw it, and the labelled rows with their fold."""
+    folds = stratified_folds(labelled.select(KEY, "label"), k, seed).select(KEY, "fold")
+    rows = stored(labelled.join(folds, KEY), "training-rows")
+    return fit_models(rows, features, range(k), settings, KEY, part="fold"), rows
 
 
 def cross_validate(
@@ -58,36 +61,15 @@ def cross_validate(
     settings: BoostSettings = DEFAULT_SETTINGS,
     k: int = 5,
     seed: int = 42,
-    parallel_folds: int = 5,
 ) -> CrossValidated:
     """One model per fold of the labelled rows; each scores its held-out fold
     and the test rows, and test scores are averaged over the folds."""
-    # The wide feature plan runs once; folds, fills and assembly read this.
-    matrix = stored(matrix, "matrix")
-    labelled = matrix.where(F.col("split") == "train")
-    folds = stratified_folds(labelled.select(KEY, "label"), k, seed).select(KEY, "fold")
-    # Test rows never shape training inputs, not even the NULL stand-ins.
-    fills = missing_values(labelled, features)
-    train = stored(assemble(labelled, features, fills).join(folds, KEY), "training-rows")
-
-    def fit_fold(f: int) -> FittedBooster:
-        return fit_with_early_stopping(
-            train.where(F.col("fold") != f), train.where(F.col("fold") == f), settings
-        )
-
-    # Folds are independent: their Spark jobs are submitted from parallel
-    # driver threads so small per-tree jobs keep the executors busy.
-    with ThreadPoolExecutor(max_workers=min(k, parallel_folds)) as pool:
-        boosters = list(pool.map(fit_fold, range(k)))
-    parts = [
-        mean_probability([b], train.where(F.col("fold") == f), [KEY, "fold", "label"])
-        for f, b in enumerate(boosters)
-    ]
-    oof = reduce(DataFrame.unionByName, parts)
+    matrix = stored(matrix, "matrix")  # the wide feature plan runs once
+    models, rows = fit_folds(matrix.where(F.col("split") == "train"), features, settings, k, seed)
+    oof = mean_probability(models, rows, [KEY, "fold", "label"], held_out="fold")
     oof = oof.select(KEY, F.col("fold").cast("int"), F.col("label").cast("int"), "p")
-    test_rows = assemble(matrix.where(F.col("split") == "test"), features, fills)
-    test = mean_probability(boosters, test_rows, [KEY])
-    return CrossValidated(stored(oof, "oof"), stored(test, "test"), boosters, features, fills)
+    test = mean_probability(models, matrix.where(F.col("split") == "test"), [KEY])
+    return CrossValidated(stored(oof, "oof"), stored(test, "test"), models)
 
 
 def v3_cross_validated(spark: SparkSession, root: str) -> CrossValidated:
@@ -110,28 +92,31 @@ def fold_auc(spark: SparkSession, root: str) -> DataFrame:
     return fold_aucs(v3_cross_validated(spark, root).oof, y="label")
 
 
+def fit_holdout(
+    labelled: DataFrame, features: list[str], settings: BoostSettings, share: float = 0.15, seed: int = 42,
+    weigh_defaults: bool = False,
+) -> tuple[ModelSet, DataFrame]:
+    """One model on a seeded, label-balanced part of the rows, and the rows with ``held_out``
+    1 where they decided when to stop, else 0."""
+    parts = stratified_holdout(labelled.select(KEY, "label"), share, seed)
+    held_out = (F.col("part") == "valid").cast("int").alias("held_out")
+    rows = stored(labelled.join(parts.select(KEY, held_out), KEY), "training-rows")
+    return fit_models(rows, features, [1], settings, KEY, part="held_out", weigh_defaults=weigh_defaults), rows
+
+
 def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
     """One fit on the V3 features with a seeded 85/15 split: the validation
-    AUC after every boosting round (probabilities ranked on a 1e-6 grid) and
-    the rounds kept by early stopping."""
+    AUC after every boosting round and the rounds kept by early stopping."""
     matrix, features = v3_matrix(spark, root)
-    labelled = stored(matrix.where(F.col("split") == "train"), "matrix")
-    parts = stratified_holdout(labelled.select(KEY, "label"), 0.15, 42).select(KEY, "part")
-    fills = missing_values(labelled, features)
-    data = stored(assemble(labelled, features, fills).join(parts, KEY), "training-rows")
-    booster = fit_with_early_stopping(
-        data.where(F.col("part") == "train"), data.where(F.col("part") == "valid"),
-        DEFAULT_SETTINGS,
-    )
+    models, _ = fit_holdout(stored(matrix.where(F.col("split") == "train"), "matrix"), features, DEFAULT_SETTINGS)
+    booster = models.boosters[0]
     rows = [(i + 1, a, i < booster.n_trees) for i, a in enumerate(booster.round_aucs)]
     return spark.createDataFrame(rows, "round int, auc double, kept boolean")
 
 
 @dataclass
 class FinalModel:
-    booster: FittedBooster
-    features: list[str]
-    fills: dict[str, float]
+    models: ModelSet
     n_train: int
     n_valid: int
     pos_weight: float
@@ -145,26 +130,13 @@ def train_final_model(
     """One class-weighted model on a seeded, label-balanced 85% split;
     positives weigh ``n_neg / max(n_pos, 1)`` of the training part."""
     labelled = matrix.where(F.col("split") == "train")
-    parts = stratified_holdout(labelled.select(KEY, "label"), share, seed).select(KEY, "part")
-    fills = missing_values(labelled, features)
-    data = stored(assemble(labelled, features, fills).join(parts, KEY), "training-rows")
-    counts = {
-        (r["part"], r["label"]): r["n"]
-        for r in data.groupBy("part", "label").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    n_pos, n_neg = counts.get(("train", 1), 0), counts.get(("train", 0), 0)
-    pos_weight = n_neg / max(n_pos, 1)
-    weighted = data.withColumn(
-        "w", F.when(F.col("label") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))
-    )
-    train = weighted.where(F.col("part") == "train")
-    valid = weighted.where(F.col("part") == "valid")
-    booster = fit_with_early_stopping(train, valid, settings, weight="w")
-    scored = mean_probability([booster], valid, ["label"]).withColumnRenamed("label", "y")
+    models, rows = fit_holdout(labelled, features, settings, share, seed, weigh_defaults=True)
+    counts = {(r["held_out"], r["label"]): r["count"] for r in rows.groupBy("held_out", "label").count().collect()}
+    n_pos, n_neg = counts.get((0, 1), 0), counts.get((0, 0), 0)
+    scored = mean_probability(models, rows.where("held_out = 1"), ["label"]).withColumnRenamed("label", "y")
     auc = ranking_metrics(scored).first()["auc"]
-    n_train = sum(v for (part, _), v in counts.items() if part == "train")
-    n_valid = sum(v for (part, _), v in counts.items() if part == "valid")
-    return FinalModel(booster, features, fills, n_train, n_valid, pos_weight, auc)
+    n_valid = sum(n for (held_out, _), n in counts.items() if held_out)
+    return FinalModel(models, n_pos + n_neg, n_valid, n_neg / max(n_pos, 1), auc)
 
 
 def v2_one_hot_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
@@ -195,15 +167,15 @@ def final_model(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def most_used(booster: FittedBooster, features: list[str], top: int) -> list[tuple[int, str, int]]:
-    """``rank, feature, importance`` of the features that most splits use."""
-    counts = split_counts(booster, features)
+def most_used(models: ModelSet, number: int, top: int) -> list[tuple[int, str, int]]:
+    """``rank, feature, importance`` of the features that most splits of a model use."""
+    counts = split_counts(models, number)
     ranked = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:top]
     return [(i, name, n) for i, (name, n) in enumerate(ranked, 1)]
 
 
 def top_features(spark: SparkSession, fm: FinalModel, top: int = 30) -> DataFrame:
-    rows = most_used(fm.booster, fm.features, top)
+    rows = most_used(fm.models, 0, top)
     return spark.createDataFrame(rows, "rank int, feature string, importance bigint")
 
 
@@ -222,8 +194,8 @@ def v2_final_model_run(spark: SparkSession, root: str) -> DataFrame:
         "feature",
         "importance",
         F.lit(fm.holdout_auc).alias("holdout_auc"),
-        F.lit(fm.booster.n_trees).alias("n_trees"),
-        F.lit(len(fm.features)).alias("n_features"),
+        F.lit(fm.models.boosters[0].n_trees).alias("n_trees"),
+        F.lit(len(fm.models.features)).alias("n_features"),
     )
 
 
@@ -263,7 +235,7 @@ def fold_importance(spark: SparkSession, root: str, top: int = 30) -> DataFrame:
     """Per fold model of the V3 cross-validation, its ``top`` features by
     split count (over the trees it keeps), to see what the ensemble leans on."""
     cv = v3_cross_validated(spark, root)
-    rows = [(f, *row) for f, b in enumerate(cv.boosters) for row in most_used(b, cv.features, top)]
+    rows = [(f, *row) for f in range(len(cv.models.boosters)) for row in most_used(cv.models, f, top)]
     return spark.createDataFrame(rows, "fold int, rank int, feature string, importance bigint")
 
 
@@ -317,8 +289,7 @@ def score_reasons(spark: SparkSession, root: str) -> DataFrame:
     of default split into a base (null feature) and one contribution per
     feature, the strongest risk first, for reasons given with a refusal."""
     fm, matrix = v2_trained(spark, root)
-    rows = assemble(matrix.where(F.col("split") == "test"), fm.features, fm.fills)
-    parts = explain_scores(fm.booster, rows, fm.features, KEY)
+    parts = explain_scores(fm.models, matrix.where(F.col("split") == "test"), [KEY])
     order = Window.partitionBy(KEY, F.isnull("feature")).orderBy(F.desc("contribution"), "feature")
     rank = F.when(F.col("feature").isNotNull(), F.row_number().over(order))
     return parts.select(KEY, "feature", "contribution", rank.alias("reason_rank"), "p")

@@ -8,7 +8,7 @@ NULL instead of failing the job or being guessed as text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,15 +134,33 @@ def conform(df: DataFrame, schema: str | T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+# How text is written to and read from CSV without loss: quotes are doubled, line breaks stay
+# inside quotes, outer white space stays, NULL is an empty field and empty text a quoted one.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+# What the reader puts for a quoted empty field, to tell it from NULL until it is replaced.
+_EMPTY = "\uffff\uffff"
+
+
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: str | T.StructType, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """Read a header CSV under a declared schema, inferring nothing.
 
-    Every field is read as text, missing-value tokens become NULL, and each
-    column is then cast with ``try_cast`` so bad values are NULL, not errors.
-    Quotes inside a field are doubled.
+    Every field is read as text, fields that hold one of the ``missing`` tokens become
+    NULL, and each column is then cast with ``try_cast`` so bad values are NULL, not errors.
+    With no tokens only empty fields without quotes are NULL.
+
+    Quoted fields may hold line breaks, so Spark reads a file in one task: large exports
+    should come as several files.
     """
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    options = {**CSV_OPTIONS, "emptyValue": _EMPTY, "multiLine": True, "inferSchema": False, "maxCharsPerColumn": -1}
+    raw = spark.read.options(**options).csv(path)
     present = {c.lower(): c for c in raw.columns}
     cols = []
     for field in struct.fields:
@@ -150,8 +168,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType) -
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        text = F.col(f"`{src}`")
-        cleaned = F.when(~F.trim(text).isin(MISSING_TOKENS), text)
+        text = F.when(F.col(f"`{src}`") == _EMPTY, "").otherwise(F.col(f"`{src}`"))
+        cleaned = F.when(~F.trim(text).isin(list(missing)), text) if missing else text
         if isinstance(field.dataType, T.StringType):
             cols.append(cleaned.alias(field.name))
         else:
@@ -177,7 +195,10 @@ def read_declared(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(read_table(spark, root, name), DECLARED_SCHEMAS[name])
 
 
-def tables_from_csv(spark: SparkSession, csv_root: str) -> str:
+def tables_from_csv(
+    spark: SparkSession, csv_root: str, names: Iterable[str] = tuple(DECLARED_SCHEMAS),
+    missing: Sequence[str] = MISSING_TOKENS,
+) -> str:
     """Convert an export of header CSV files to typed Parquet, once, and return the
     new folder: the tables folder to give to any feature or scoring job.
 
@@ -185,8 +206,7 @@ def tables_from_csv(spark: SparkSession, csv_root: str) -> str:
     Parquet serves and CSV does not.
     """
     root = scratch_path(spark, "tables")
-    for name, schema in DECLARED_SCHEMAS.items():
-        read_csv_typed(spark, table_path(csv_root, name, "csv"), schema).write.parquet(
-            table_path(root, name)
-        )
+    for name in names:
+        table = read_csv_typed(spark, table_path(csv_root, name, "csv"), DECLARED_SCHEMAS[name], missing)
+        table.write.parquet(table_path(root, name))
     return root

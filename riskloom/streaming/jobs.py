@@ -24,21 +24,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.boosting import assemble, mean_probability
+from riskloom.operators.boosting import mean_probability
 from riskloom.operators.derive import payment_behaviour, with_utilization
 from riskloom.operators.encode import numeric_matrix
 from riskloom.operators.joins import attach_features
 from riskloom.operators.rollup import (
     aggregate_table,
-    fit_vocabulary,
     numeric_stat_names,
     recent_rollup,
     stats_long,
 )
-from riskloom.plans.features import base_applicants, bureau_vocabulary, v1_blocks, v3_blocks
+from riskloom.plans.features import v3_blocks
 from riskloom.plans.history import CARD_COLUMNS, KEY, WINDOWS
-from riskloom.plans.scoring import cross_validate
-from riskloom.session import ensure_checkpoint_dir, local_path, scratch_path
+from riskloom.plans.saved import SavedSet, train_v3_set, unlabelled
+from riskloom.session import ensure_checkpoint_dir, local_path, scratch_path, stored
 from riskloom.sources.tables import DECLARED_SCHEMAS, INSTALMENT_COLUMNS, table_path
 
 COMPACT_EVERY = 20
@@ -175,49 +174,27 @@ def stream_card_recent_block(spark: SparkSession, root: str) -> DataFrame:
     return card_recent_stream(spark, table_path(root, "credit_card_balance"), folder)
 
 
-def application_scoring_stream(
-    spark: SparkSession, root: str, folder: str, cv=None
-) -> DataFrame:
-    """Score applicants arriving on a stream with the five fold models.
+def application_scoring_stream(spark: SparkSession, root: str, folder: str, models: str) -> DataFrame:
+    """Score applicants arriving on a stream with a saved set of fold models.
 
-    The models and the history blocks are built in batch (the blocks once,
-    checkpointed); each arriving applicant is joined to the blocks (a
-    stream-static join), encoded with the training vocabulary and
-    missing-value fills, and scored. The file sink and
+    Nothing is trained: a restarted stream loads the same set from the folder ``models``.
+    The history blocks are built in batch, once; each arriving applicant is joined to them (a
+    stream-static join), encoded with the saved vocabularies and scored. The file sink and
     its checkpoint append every score exactly once across restarts.
     """
-    batch_base = base_applicants(spark, root)
-    text = [f.name for f in batch_base.schema.fields
-            if isinstance(f.dataType, T.StringType) and f.name != "split"]
-    vocab = fit_vocabulary(batch_base, text)
-    bureau_vocab = bureau_vocabulary(spark, root)
+    saved = SavedSet.load(spark, models)
     # The static side of a stream-static join is re-read on every trigger, so
-    # the history blocks are computed once and checkpointed.
-    blocks = [
-        b.checkpoint()
-        for b in v1_blocks(spark, root, bureau_vocab) + v3_blocks(spark, root, bureau_vocab)
-    ]
-    batch_matrix, features = numeric_matrix(
-        attach_features(batch_base, blocks, KEY), keep=(KEY, "split", "label"), vocabulary=vocab
-    )
-    if cv is None:
-        cv = cross_validate(batch_matrix, features)
-
+    # the history blocks are computed once and written down.
+    blocks = [stored(b, "block") for b in v3_blocks(spark, root, saved.vocabularies)]
     arriving = read_stream(
         spark, table_path(root, "application_test"), DECLARED_SCHEMAS["application_test"]
     )
-    shared = [c for c in batch_base.columns if c not in (KEY, "split", "label")]
-    stream_base = arriving.select(
-        KEY, F.lit("test").alias("split"), F.lit(None).cast("int").alias("label"), *shared
-    )
-    stream_matrix, _ = numeric_matrix(
-        attach_features(stream_base, blocks, KEY), keep=(KEY, "split", "label"), vocabulary=vocab
+    matrix, _ = numeric_matrix(
+        attach_features(unlabelled(arriving), blocks, KEY), keep=(KEY, "split", "label"),
+        vocabulary=saved.vocabularies["application"],
     )
-    # The same missing-value stand-ins the fold models were trained and scored with.
-    assembled = assemble(stream_matrix, features, cv.fills)
-    scored = mean_probability(cv.boosters, assembled, [KEY])
     query = (
-        scored.writeStream.outputMode("append")
+        mean_probability(saved.models, matrix, [KEY]).writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{folder}/scores")
         .option("checkpointLocation", f"{folder}/checkpoint")
@@ -233,4 +210,5 @@ def application_scoring_stream(
 def stream_application_scoring(spark: SparkSession, root: str) -> DataFrame:
     """New applicants scored as they arrive, one score each."""
     ensure_checkpoint_dir(spark)
-    return application_scoring_stream(spark, root, scratch_path(spark, "stream-scoring"))
+    models = train_v3_set(spark, root, labelled_only=False).save(spark, scratch_path(spark, "model-set"))
+    return application_scoring_stream(spark, root, scratch_path(spark, "stream-scoring"), models)

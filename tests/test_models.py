@@ -1,70 +1,180 @@
+import itertools
 import math
+import os
+from dataclasses import replace
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.boosting import (
+    Booster,
     BoostSettings,
-    assemble,
+    ModelSet,
     best_round,
-    explain_scores,
-    fit_with_early_stopping,
+    binned,
+    fit_models,
     mean_probability,
+    pair_auc,
     split_counts,
 )
-from riskloom.plans import scoring
+from riskloom.operators.reasons import expected_value, explain_scores, tree_contributions
+from riskloom.operators.trees import GrowthSettings, RowsAtHand, Tree
+from riskloom.plans import saved, scoring
 from riskloom.plans.evaluation import fold_aucs
 from riskloom.session import scratch_path
+from riskloom.sources.sinks import write_csv_export
+from riskloom.sources.tables import read_csv_typed, read_declared, tables_from_csv
 from riskloom.streaming import jobs as S
 
+QUICK = BoostSettings(patience=3, leaves=6, min_rows_per_leaf=10, max_trees=12)
 
-def test_best_round_patience():
-    assert best_round([0.5, 0.6, 0.55, 0.58, 0.7], patience=2) == 2
-    assert best_round([0.5, 0.6, 0.55, 0.58, 0.7], patience=5) == 5
-    assert best_round([None, 0.4], patience=3) == 2
+
+def test_best_round_is_the_first_of_the_best():
+    assert best_round([0.5, 0.6, 0.55, 0.6]) == 2
+    assert best_round([None, 0.4]) == 2 and best_round([None, None]) == 1
 
 
 def test_training_outlasts_a_long_pause():
     for settings in (scoring.DEFAULT_SETTINGS, scoring.FINAL_SETTINGS):
         pause = round(5 / settings.step_size)
-        aucs = [0.6] + [0.59] * pause + [0.7]
-        assert best_round(aucs, settings.patience) == len(aucs)
-        assert settings.first_trees > settings.patience
+        assert Booster(0.0, round_aucs=[0.6] + [0.59] * pause).unfinished(settings)
+
+
+def slow_tree(bins, gradient, curvature, settings):
+    """Leaf-wise growth with every split of every leaf tried row by row: sets of rows per leaf."""
+
+    def worth(rows):
+        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + settings.ridge)
+
+    def best(rows):
+        found = (1e-9, None)
+        for missing_left, feature, cut in itertools.product((False, True), range(bins.shape[1]), range(1, 8)):
+            code = bins[rows, feature]
+            left = np.where(code == 0, missing_left, code <= cut)
+            if min(left.sum(), (~left).sum()) >= settings.min_rows:
+                gain = worth(rows[left]) + worth(rows[~left]) - worth(rows)
+                if gain > found[0] + 1e-12:
+                    found = (gain, (rows[left], rows[~left]))
+        return found
+
+    leaves = [np.arange(len(bins))]
+    while len(leaves) < settings.leaves:
+        gains = [best(rows) for rows in leaves]
+        top = max(range(len(leaves)), key=lambda n: gains[n][0])
+        if gains[top][1] is None:
+            break
+        leaves[top : top + 1] = gains[top][1]
+    return {frozenset(rows.tolist()) for rows in leaves}
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_trees_match_trying_every_split(seed):
+    rng = np.random.default_rng(seed)
+    bins = rng.integers(0, 8, (150, 4)).astype(np.uint8)
+    gradient, curvature = rng.normal(size=150) + (bins[:, 1] > 4) - (bins[:, 2] == 0), rng.random(150)
+    settings = GrowthSettings(leaves=7, min_rows=8)
+    tree = RowsAtHand(settings, np.ones(4, bool), 8, bins, np.arange(150), gradient, curvature).grow()
+    leaf = tree.nodes_of(bins)
+    assert {frozenset(np.flatnonzero(leaf == n).tolist()) for n in set(leaf)} == slow_tree(bins, gradient, curvature, settings)
+    for n in set(leaf):
+        rows = leaf == n
+        assert tree.value[n] == pytest.approx(-0.1 * gradient[rows].sum() / (curvature[rows].sum() + 1))
+        assert tree.rows[n] == rows.sum()
+
 
+def test_auc_of_pairs():
+    rng = np.random.default_rng(0)
+    labels, scores = rng.integers(0, 2, 60), rng.integers(0, 9, 60)
+    pairs = [(a > b) + (a == b) / 2 for a in scores[labels == 1] for b in scores[labels == 0]]
+    assert pair_auc(labels, scores) == pytest.approx(np.mean(pairs))
+    assert pair_auc(np.ones(3), np.ones(3)) is None
 
-def test_model_finds_a_planted_signal(spark):
-    """One default in ten, nearly all of them where ``risk`` is high."""
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """One default in ten, nearly all of them where ``risk`` is high; some values are missing."""
     rows = [
-        (i, int(i % 10 == 0), 5.0 + i % 3 if i % 10 == 0 and i % 70 else float(i % 5),
-         float(i * 37 % 101), 1.0)
+        (i, int(i % 10 == 0), i // 10 % 4, 5.0 + i % 3 if i % 10 == 0 and i % 70 else float(i % 5),
+         float(i * 37 % 101) if i % 6 else None, 1.0)
         for i in range(800)
     ]
-    features = ["risk", "noise", "constant"]
-    matrix = spark.createDataFrame(
-        rows, "id long, label int, risk double, noise double, constant double"
-    )
-    data = assemble(matrix, features, dict.fromkeys(features, -1.0), keep=["id", "label"])
-    settings = BoostSettings(first_trees=6, max_trees=12, patience=3, min_rows_per_leaf=10)
-    train = data.where("id % 4 <> 1")
-    booster = fit_with_early_stopping(train, data.where("id % 4 = 1 OR id % 20 = 0"), settings)
-
-    used = split_counts(booster, features)
+    return spark.createDataFrame(rows, "sk_id_curr long, label int, part int, risk double, noise double, constant double")
+
+
+FEATURES = ["risk", "noise", "constant"]
+
+
+def test_model_finds_a_planted_signal(planted):
+    models = fit_models(planted, FEATURES, [1], QUICK, weigh_defaults=True)
+    used = split_counts(models)
     assert used["risk"] > 0 and used["constant"] == 0
-    scored = mean_probability([booster], train, ["id", "label"])
-    mean, rate = scored.agg(F.avg("p"), F.avg("label")).first()
-    assert math.isclose(mean, rate, rel_tol=0.01)
-    every_tree = booster.model.transform(data).select("id", "prediction")
-    assert every_tree.where("prediction = 1").count() > 0
-
-    parts = explain_scores(booster, data, features, "id").collect()
-    by_id = {}
-    for r in parts:
-        by_id.setdefault(r["id"], []).append(r)
-    assert len(by_id) == 800
-    assert "constant" not in {r["feature"] for r in parts}
-    for own in by_id.values():
-        assert [r["feature"] for r in own].count(None) == 1
-        log_odds = math.log(own[0]["p"] / (1 - own[0]["p"]))
-        assert math.isclose(sum(r["contribution"] for r in own), log_odds, abs_tol=1e-9)
+    scored = mean_probability(models, planted, ["label"]).toPandas()
+    assert pair_auc(scored["label"].to_numpy(), scored["p"].to_numpy()) > 0.9
+    plain = mean_probability(fit_models(planted, FEATURES, [1], QUICK), planted, ["label"])
+    assert plain.agg(F.avg("p")).first()[0] == pytest.approx(0.1, rel=0.1)
+
+
+def test_spread_rows_grow_the_same_trees(planted):
+    """The same models, grown in a task each and by jobs over rows that stay where they are."""
+    rows = planted.repartition(3)
+    together = fit_models(rows, FEATURES, [0, 2], QUICK)
+    apart = fit_models(rows, FEATURES, [0, 2], replace(QUICK, task_rows=10))
+    for one, other in zip(together.boosters, apart.boosters):
+        assert len(one.trees) == len(other.trees)
+        for a, b in zip(one.trees, other.trees):
+            assert (a.feature, a.cut, a.missing_left, a.rows) == (b.feature, b.cut, b.missing_left, b.rows)
+            assert np.allclose(a.value, b.value)
+
+
+def test_contributions_equal_all_orders_of_learning_features():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 6, (60, 4)).astype(np.uint8)
+    for seed in range(5):
+        rng = np.random.default_rng(seed)
+        gradient, curvature = rng.normal(size=60), rng.random(60)
+        settings = GrowthSettings(leaves=9, min_rows=2)
+        tree = RowsAtHand(settings, np.ones(4, bool), 6, bins, np.arange(60), gradient, curvature).grow()
+
+        def value(row, known, node=0):
+            feature = tree.feature[node]
+            if feature < 0:
+                return tree.value[node]
+            sides = tree.left[node], tree.right[node]
+            if feature in known:
+                code = row[feature]
+                left = tree.missing_left[node] if code == 0 else code <= tree.cut[node]
+                return value(row, known, sides[0] if left else sides[1])
+            return sum(tree.rows[n] * value(row, known, n) for n in sides) / tree.rows[node]
+
+        found = np.zeros((60, 4))
+        tree_contributions(tree, bins, found)
+        for row, shares in zip(bins[:12], found):
+            orders = list(itertools.permutations(range(4)))
+            exact = np.zeros(4)
+            for order in orders:
+                for n, feature in enumerate(order):
+                    exact[feature] += value(row, order[: n + 1]) - value(row, order[:n])
+            assert np.allclose(shares, exact / len(orders))
+            assert value(row, ()) == pytest.approx(expected_value(tree))
+
+
+def test_reasons_add_up_to_the_score(planted):
+    models = fit_models(planted, FEATURES, [1], QUICK)
+    parts = explain_scores(models, planted, ["sk_id_curr"]).toPandas()
+    scores = mean_probability(models, planted, ["sk_id_curr"]).toPandas().set_index("sk_id_curr")["p"]
+    assert "constant" not in set(parts["feature"]) and (parts["contribution"] != 0).all()
+    sums = parts.groupby("sk_id_curr")["contribution"].sum()
+    assert np.allclose(sums, np.log(scores / (1 - scores)).loc[sums.index])
+    bases = parts[parts["feature"].isna()]
+    assert len(bases) == 800 and bases["contribution"].nunique() == 1
+
+
+def test_bins_of_missing_and_unseen_values():
+    import pyarrow as pa
+
+    column = pa.array([None, float("nan"), -5.0, 1.0, 1.5, 2.0, 99.0])
+    assert binned([column], [[1.0, 2.0]])[:, 0].tolist() == [0, 0, 1, 1, 2, 2, 3]
 
 
 def test_deciles_hold_every_row_and_default(spark):
@@ -78,7 +188,6 @@ def test_deciles_hold_every_row_and_default(spark):
 
 
 def test_cross_validation_invariants_and_streaming(spark):
-    import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     cv = scoring.v3_cross_validated(spark, root)
     train_ids = spark.read.parquet(f"{root}/application_train.parquet").select("sk_id_curr")
@@ -94,16 +203,51 @@ def test_cross_validation_invariants_and_streaming(spark):
     assert [r["fold"] for r in folds] == [0, 1, 2, 3, 4]
     aucs = [r["auc"] for r in folds if r["auc"] is not None]
     assert math.isclose(folds[0]["auc_mean"], sum(aucs) / len(aucs))
-    streamed = S.application_scoring_stream(spark, root, scratch_path(spark, "t-stream"), cv)
-    joined = streamed.join(test.withColumnRenamed("p", "q"), "sk_id_curr", "full")
-    assert joined.count() == test_ids.count()
-    diff = joined.agg(F.max(F.abs(F.col("p") - F.col("q")))).first()[0]
-    assert diff < 1e-9
 
 
-def test_fold_importance_ranks(spark):
-    import os
+def test_streamed_scores_equal_batch_scores_and_restarts_train_nothing(spark, monkeypatch):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    trained = saved.train_v3_set(spark, root, QUICK, labelled_only=False)
+    models = trained.save(spark, scratch_path(spark, "t-models"))
+    monkeypatch.setattr(saved, "fit_folds", None)
+    folder = scratch_path(spark, "t-stream")
+    expected = {tuple(r) for r in saved.score_delivery(spark, trained, root).collect()}
+    for _ in range(2):
+        streamed = S.application_scoring_stream(spark, root, folder, models).collect()
+        assert {tuple(r) for r in streamed} == expected and len(streamed) == len(expected)
+
+
+def test_saved_set_scores_any_delivery_alike(spark):
+    """From CSV files with rows and columns in another order, for a part of the applicants,
+    and with a text value that the set has never seen."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    settings = replace(QUICK, max_trees=4)
+    models = saved.SavedSet.load(spark, saved.train_v3_set(spark, root, settings).save(spark, scratch_path(spark, "t-set")))
+    expected = {r.sk_id_curr: r.p for r in saved.score_delivery(spark, models, root).collect()}
+    assert len(set(expected.values())) > 5
+    tables = {}
+    for name in saved.DELIVERED:
+        df = read_declared(spark, root, name)
+        df = df.where("sk_id_curr % 3 = 0") if "sk_id_curr" in df.columns else df
+        tables[name] = df.select(*reversed(df.columns)).orderBy(F.rand(3))
+    new_value = F.when(F.col("sk_id_curr") % 2 == 0, F.lit("new\nvalue")).otherwise(F.col("organization_type"))
+    tables["application_test"] = tables["application_test"].withColumn("organization_type", new_value)
+    folder = write_csv_export(tables, scratch_path(spark, "t-csv"))
+    scores = {r.sk_id_curr: r.p for r in saved.score_delivery(spark, models, tables_from_csv(spark, folder, saved.DELIVERED, ())).collect()}
+    assert set(scores) == {key for key in expected if key % 3 == 0}
+    assert all(math.isclose(p, expected[key], abs_tol=1e-6) for key, p in scores.items() if key % 2)
+    assert all(0 <= p <= 1 for p in scores.values())
 
+
+def test_csv_keeps_every_text(spark):
+    texts = [None, "", "None", "two\nlines", "a\r\nb\r", ' "q" , x ', "\\", '\\"', '""', " ", "\t", "#x", "\n", ",", "é\x00", "x" * 100_000]
+    rows = [(n, text, 0.1 * n) for n, text in enumerate(texts)]
+    folder = write_csv_export({"t": spark.createDataFrame(rows, "id long, text string, x double")}, scratch_path(spark, "t-texts"))
+    back = read_csv_typed(spark, f"{folder}/t.csv", "id long, text string, x double", missing=())
+    assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_fold_importance_ranks(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = scoring.fold_importance(spark, root).collect()
     for fold in range(5):
