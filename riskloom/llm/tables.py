@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,12 +35,14 @@ def map_texts(
     new_columns: str,
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     keep: Sequence[str],
+    most_bytes: int | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` followed by columns computed from its texts.
 
     ``compute`` gets the UTF-8 texts of one Arrow batch as a binary array (NULL for
     NULL) and returns one array per column of the DDL string ``new_columns``. A new
-    column replaces an input column of the same name.
+    column replaces an input column of the same name. With ``most_bytes`` batches are cut
+    into parts with about as many bytes of text.
     """
     added = StructType.fromDDL(new_columns)
     kept = [c for c in keep if c not in added.names]
@@ -49,7 +53,7 @@ def map_texts(
         source = df.select(*[df[f"`{c}`"] for c in kept], df[f"`{text_col}`"].alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(_parts(b, place, most_bytes) for b in batches):
             texts = batch.column(place).cast(pa.binary())
             arrays = [*batch.columns[: len(kept)], *compute(texts)]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
@@ -57,6 +61,19 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch, text: int, most_bytes: int | None) -> Iterator[pa.RecordBatch]:
+    """The batch in slices that end once their texts reach ``most_bytes``."""
+    if most_bytes is None or not len(batch):
+        yield batch
+        return
+    start = size = 0
+    for row, length in enumerate(pc.binary_length(batch.column(text)).to_pylist(), 1):
+        size += length or 0
+        if size >= most_bytes or row == len(batch):
+            yield batch.slice(start, row - start)
+            start, size = row, 0
+
+
 def process_cache(name: str) -> dict:
     """A dict that lives as long as this Python process; workers serve many tasks."""
     return sys.modules.setdefault(f"riskloom-cache:{name}", {})

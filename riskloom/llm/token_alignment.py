@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The pattern matcher runs out of stack on longer runs of white space.
 LONG_SPACE = re.compile(r"\s{100000}")
 # Bytes of text aligned at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
@@ -75,7 +75,7 @@ class ByteLevelTokens:
         spaced = " " + text
         if LONG_SPACE.search(spaced):
             return np.array(self.patient.encode(spaced, add_special_tokens=False).ids, np.int64)
-        return self.ids[self.encoding.encode_ordinary(spaced)]
+        return self.ids[self.encoding.encode_to_numpy(spaced, disallowed_special=())]
 
 
 class PieceTokens:
@@ -129,20 +129,20 @@ def overlaps(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _encoded(vocabulary: ByteLevelTokens | PieceTokens, text: bytes) -> np.ndarray | None:
-    """Ids of a text, or None if their bytes are not a space and the text."""
-    ids = vocabulary.encode(text.decode())
-    whole = b"".join(map(vocabulary.bytes.__getitem__, ids.tolist()))
-    return ids if whole == b" " + text else None
+def _encoded(a_words: ByteLevelTokens, b_words: PieceTokens, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a text on both sides; none if those of pieces are not a space and the text.
+
+    Byte-level tokens only ever merge the bytes of a text, so they always add up to it."""
+    if text:
+        pieces = b_words.encode(text.decode())
+        if b"".join(map(b_words.bytes.__getitem__, pieces.tolist())) == b" " + text:
+            return a_words.encode(text.decode()), pieces
+    return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 def _align(a_words: ByteLevelTokens, b_words: PieceTokens, texts: list[bytes | None], pair_type: np.dtype) -> list[Sequence]:
     """The values of ``COLUMNS`` for some texts."""
-    none = np.zeros(0, np.int64)
-    pairs = []
-    for text in texts:
-        both = [_encoded(words, text) for words in (a_words, b_words)] if text else [None]
-        pairs.append((none, none) if any(ids is None for ids in both) else both)
+    pairs = [_encoded(a_words, b_words, text) for text in texts]
     a, b = (Side(words, [pair[n] for pair in pairs]) for n, words in enumerate((a_words, b_words)))
     in_a, in_b = overlaps(a, b)
     together = a.end[in_a] == b.end[in_b]
@@ -214,21 +214,11 @@ class Alignment:
         """
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            parts, chunk, size = [], [], 0
-            for text in texts:
-                chunk.append(text.as_py())
-                size += len(chunk[-1] or b"")
-                if size >= CHUNK_BYTES:
-                    parts.append(_align(*self._vocabularies(), chunk, self.pair_type))
-                    chunk, size = [], 0
-            parts.append(_align(*self._vocabularies(), chunk, self.pair_type))
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
-            return [
-                pa.chunked_array([pa.array(part[n], kind) for part in parts]).combine_chunks()
-                for n, kind in enumerate(kinds)
-            ]
+            aligned = _align(*self._vocabularies(), texts.to_pylist(), self.pair_type)
+            return [pa.array(values, kind) for values, kind in zip(aligned, kinds)]
 
-        return map_texts(documents, text_col, COLUMNS, compute, list(keep))
+        return map_texts(documents, text_col, COLUMNS, compute, list(keep), CHUNK_BYTES)
 
     def link_counts(self, aligned: DataFrame) -> DataFrame:
         """``pair, n``: how often each pair of ids is linked in all texts."""
