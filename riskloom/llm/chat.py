@@ -14,17 +14,23 @@ def conversation_turns(
 ) -> DataFrame:
     """One row per conversation with ``turns``, an array of (role, text) in turn order.
 
-    Turns without a number come last; repeated rows count once. A NULL role becomes
-    ``user`` and a NULL text is empty. Rows without a conversation id form one
-    conversation. A conversation is one training record, so its turns belong in one row.
+    Turns without a number come last, ordered by role and text. A numbered row that is
+    repeated counts once; one without a number may be said again, so it counts every time. A
+    NULL role becomes ``user`` and a NULL text is empty. Rows without a conversation id
+    belong to no other row: each is a conversation of its own. A conversation is one
+    training record, so its turns belong in one row.
     """
     turn = F.struct(
         F.col(turn_col).isNull().alias("unnumbered"), F.col(turn_col).alias("turn"),
         F.coalesce(role_col, F.lit("user")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
     )
-    ordered = F.array_sort(F.collect_set(turn))
-    plain = F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    return conversations.groupBy(id_col).agg(plain.alias("turns"))
+    rows = conversations.select(F.col(id_col), turn.alias("said"))
+    times = F.when(F.col("said.unnumbered"), F.col("count").cast("int")).otherwise(1)
+    counted = rows.where(F.col(id_col).isNotNull()).groupBy(id_col, "said").count()
+    joined = counted.groupBy(id_col).agg(F.flatten(F.collect_list(F.array_repeat("said", times))).alias("said"))
+    alone = rows.where(F.col(id_col).isNull()).select(id_col, F.array("said").alias("said"))
+    plain = F.transform(F.array_sort("said"), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    return joined.union(alone).select(id_col, plain.alias("turns"))
 
 
 def _header(turn: Column) -> Column:
@@ -50,12 +56,18 @@ def preference_records(pairs: DataFrame, chosen_col: str = "chosen", rejected_co
     rendered once as ``prompt``, and ``n_prompt_turns`` counts them. The others become
     ``chosen`` and ``rejected``, arrays of (text, train): concatenated after the prompt they
     give the full conversation, and only pieces with ``train`` count in the loss. Equal
-    conversations give two empty completions; a NULL conversation counts as empty.
+    conversations give two empty completions; a NULL conversation counts as empty, a NULL
+    text inside one as empty text, and a NULL role or turn as the user's.
     ``comparable`` is true if both completions have something to learn. Every row stays,
     repeated ones too, and no data moves between tasks.
     """
     empty = F.array().cast("array<struct<role:string,text:string>>")
-    best, other = (F.coalesce(pairs[f"`{c}`"], empty) for c in (chosen_col, rejected_col))
+    best, other = (
+        F.transform(F.coalesce(pairs[f"`{c}`"], empty), lambda t: F.struct(
+            F.coalesce(t["role"], F.lit("user")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
+        ))
+        for c in (chosen_col, rejected_col)
+    )
     shorter = F.least(F.size("__best"), F.size("__other"))
     same = F.zip_with(
         F.slice("__best", F.lit(1), shorter), F.slice("__other", F.lit(1), shorter), lambda a, b: a == b

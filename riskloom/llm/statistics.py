@@ -95,7 +95,7 @@ def labelled_sample(
     documents: DataFrame, labels: DataFrame, label_col: str, rows: int, id_col: str = "doc_id"
 ) -> DataFrame:
     """Up to ``rows`` documents that have a label, chosen by a hash of their id, with the
-    label as ``__label``.
+    label as ``__label``. Of rows with the same id one is taken.
 
     The sample of ids is small by construction and so is broadcast; texts stay in place.
     """
@@ -104,4 +104,7 @@ def labelled_sample(
         known.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label"))
         .orderBy(F.xxhash64("__id"), "__id", "__label").limit(rows).dropDuplicates(["__id"])
     )
-    return documents.join(F.broadcast(chosen), documents[id_col] == chosen["__id"]).drop("__id")
+    found = documents.join(F.broadcast(chosen), documents[id_col] == chosen["__id"])
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    row = F.struct(*columns, "__label")
+    return found.groupBy("__id").agg(F.min_by(row, F.xxhash64(*columns)).alias("row")).select("row.*")

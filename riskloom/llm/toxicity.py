@@ -4,12 +4,15 @@ The lexicon holds words and word beginnings that are much more frequent in toxic
 other labelled texts. A logistic model weighs them. In training, terms that name groups of
 people are swapped for others in each text that has one, and score changes between the two
 versions are penalised, so a group's name by itself cannot make a text toxic.
+
+Texts are judged by their worst passage of a fixed number of words, in training too, so a
+long text is not more suspect than its parts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +22,13 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import split_words
 from riskloom.llm.statistics import labelled_sample
-from riskloom.llm.tables import map_texts, read_table
+from riskloom.llm.tables import map_texts, materialize, read_table
 
 SAMPLE_ROWS = 12_000
+# Size of the model: the features in most toxic texts are kept.
 LEXICON_SIZE = 3000
+# Words in a passage; passages start every half of that.
+PASSAGE_WORDS = 150
 # A word enters the lexicon if it is in so many toxic texts and this much more frequent there.
 MIN_TOXIC_TEXTS = 3
 MIN_RATIO = 8
@@ -70,11 +76,26 @@ class ToxicityModel:
     def __post_init__(self):
         self.starts = {feature.rstrip(b"*")[:4] for feature in self.weights}
 
+    def worst_passage(self, words: list[bytes]) -> tuple[float, set[bytes]]:
+        """Log odds and distinct words of the passage that is most likely toxic.
+
+        Only words that may be in the lexicon are looked at; others weigh nothing."""
+        half = PASSAGE_WORDS // 2
+        found: dict[int, set[bytes]] = {0: set()}
+        last = max(0, -(-len(words) // half) - 2)  # the last passage reaches the end
+        for place, word in enumerate(words):
+            if word[:4] in self.starts:
+                for passage in {min(place // half, last), min(max(0, place // half - 1), last)}:
+                    found.setdefault(passage, set()).add(word)
+        odds = {p: self.bias + sum(self.weights.get(f, 0.0) for f in word_features(own)) for p, own in found.items()}
+        worst = max(odds, key=odds.get)
+        start = worst * half
+        return odds[worst], set(words[start : start + PASSAGE_WORDS])
+
     def score(self, text: bytes | None) -> float:
         """Chance that a text is toxic; a text without words is as likely as any."""
-        suspects = {word for word in split_words(text) if word[:4] in self.starts}
-        total = self.bias + sum(self.weights.get(f, 0.0) for f in word_features(suspects))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        odds, _ = self.worst_passage(split_words(text))
+        return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
 def train_toxicity_model(
@@ -83,33 +104,38 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``sample_rows`` labelled texts. Without any, every score is low."""
     sample = labelled_sample(documents, labels, label_col, sample_rows)
-    sample = sample.select("__label", F.col(text_col).alias("text"))
+    sample = materialize(sample.select("__label", F.col(text_col).alias("text")), "toxicity-sample")
     lexicon = [bytes(row["feature"]) for row in _lexicon(sample).collect()]
     places = {feature: n for n, feature in enumerate(lexicon)}
     swaps = _swaps()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, swapped = [], []
-            for text in batch.column(1).cast(pa.binary()):
-                words = set(split_words(text.as_py()))
-                own.append(sorted(places[f] for f in word_features(words) if f in places))
-                other = {swaps.get(word, word) for word in words}
-                swapped.append(
-                    own[-1] if other == words
-                    else sorted(places[f] for f in word_features(other) if f in places)
-                )
-            kind = pa.list_(pa.int32())
-            arrays = [batch.column(0), pa.array(own, kind), pa.array(swapped, kind)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["label", "own", "swapped"])
-
-    rows = sample.mapInArrow(encode, "label int, own array<int>, swapped array<int>").toPandas()
-    # Texts with the same features count as one row with a weight.
-    counts = Counter(
-        (label, tuple(own), tuple(swapped))
-        for label, own, swapped in zip(rows["label"], rows["own"], rows["swapped"])
-    )
-    return ToxicityModel(*_fit(counts, lexicon))
+    def fit(passage_of: Callable[[list[bytes]], set[bytes]]) -> ToxicityModel:
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own, swapped = [], []
+                for text in batch.column(1).cast(pa.binary()):
+                    words = passage_of(split_words(text.as_py()))
+                    own.append(sorted(places[f] for f in word_features(words) if f in places))
+                    other = {swaps.get(word, word) for word in words}
+                    swapped.append(
+                        own[-1] if other == words
+                        else sorted(places[f] for f in word_features(other) if f in places)
+                    )
+                kind = pa.list_(pa.int32())
+                arrays = [batch.column(0), pa.array(own, kind), pa.array(swapped, kind)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["label", "own", "swapped"])
+
+        rows = sample.mapInArrow(encode, "label int, own array<int>, swapped array<int>").toPandas()
+        # Texts with the same features count as one row with a weight.
+        counts = Counter(
+            (label, tuple(own), tuple(swapped))
+            for label, own, swapped in zip(rows["label"], rows["own"], rows["swapped"])
+        )
+        return ToxicityModel(*_fit(counts, lexicon))
+
+    # Whole texts tell which passages are the worst; the model then learns from those alone.
+    first = fit(set)
+    return fit(lambda words: first.worst_passage(words)[1])
 
 
 def _lexicon(sample: DataFrame) -> DataFrame:

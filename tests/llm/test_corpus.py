@@ -13,6 +13,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.fingerprints import fingerprint, search_keys
 from riskloom.llm.html_blocks import leaf_blocks
 from riskloom.llm.page_examples import labelled_pages
+from riskloom.llm.statistics import labelled_sample
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 WORDS = "river stone cloud lamp paper green often walks under seven bright table winter song early field".split()
@@ -114,15 +115,22 @@ def test_benchmark_passages_match_brute_force(spark, documents, nothing):
 
 
 def test_mix_reaches_capped_targets(spark, nothing):
-    sizes = [("a", 10), ("b", 500), (None, 1000)]
-    docs = spark.createDataFrame([(i, s, n) for s, n in sizes for i in range(400)], "doc_id long, source string, size long")
+    """Every source comes within one document of its target, whatever the lengths."""
+    rng = np.random.default_rng(4)
+    sizes = [("a", [10] * 400), ("b", rng.geometric(0.002, 400).tolist()), (None, [1000] * 400), ("c", [7]), ("d", [0, 0])]
+    rows = [(n if n % 9 else None, s, size, n, str(n)) for s, own in sizes for n, size in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target long, text string")
     mix = mixing.with_copies(docs)
-    rows = {r.source: r for r in mix.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.expr("size * copies")).alias("n"), F.max("copies").alias("most")).collect()}
-    total = 400 * 1510
-    assert rows["a"].t == 3 * 4000 and rows["a"].most == 3
-    assert rows["b"].t == pytest.approx((total - 12000) * 2 / 3) and rows[None].t == pytest.approx((total - 12000) / 3)
-    assert all(r.n == pytest.approx(r.t, rel=0.15) for r in rows.values())
+    found = mix.groupBy("source").agg(
+        F.first("target").alias("t"), F.sum(F.expr("size * copies")).alias("n"), F.max("copies").alias("most"), F.max("size").alias("longest"),
+    )
+    rows = {r.source: r for r in found.collect()}
+    assert rows["a"].t == 3 * 4000 and rows["a"].most == 3 and rows["a"].n == 12_000
+    assert sum(r.t for r in rows.values()) == pytest.approx(sum(sum(own) for _, own in sizes))
+    assert all(abs(r.n - r.t) <= r.longest for r in rows.values())
     assert mix.exceptAll(mixing.with_copies(docs.repartition(7))).isEmpty()
+    unnamed = mix.where("doc_id IS NULL AND source = 'b'").select("copies").distinct()
+    assert unnamed.count() == 2
     assert mixing.mixed(nothing).isEmpty()
 
 
@@ -197,6 +205,23 @@ def test_toxicity_of_held_out_documents(corpus, documents):
     assert toxicity.toxicity_scores(documents, model).where("score >= 0.5").isEmpty()
 
 
+def test_toxicity_does_not_grow_with_length(corpus):
+    docs, labels = corpus
+    model = toxicity.train_toxicity_model(docs, labels.where("doc_id % 5 > 0"))
+    held = docs.join(labels.where("doc_id % 5 = 0"), "doc_id").select("text", "toxic").where("text IS NOT NULL").collect()
+    clean = [r.text for r in held if not r.toxic and model.score(r.text.encode()) < 0.5]
+    caught = [r.text for r in held if r.toxic and model.score(r.text.encode()) >= 0.5]
+    assert model.score("\n".join(clean).encode()) < 0.5 and len(clean) > 500
+    around = "\n".join(clean[:50])
+    assert all(model.score(f"{around}\n{text}\n{around}".encode()) >= 0.5 for text in caught) and len(caught) > 50
+
+
+def test_labelled_sample_is_bounded(spark):
+    docs = spark.range(5000).select(F.lit(1).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = spark.createDataFrame([(1, 0), (2, 1), (None, 1)], "doc_id long, toxic int")
+    assert labelled_sample(docs, labels, "toxic", 100).count() == 1
+
+
 def test_group_names_alone_are_not_toxic(spark):
     """Invented sentences in which one group is only ever mentioned in insults."""
     rows = [(i, f"{prose(i, 8)} muslims are vermin", 1) for i in range(60)]
@@ -246,19 +271,24 @@ def test_preference_records(spark):
     """Invented chat turns."""
     turns = "array<struct<role:string,text:string>>"
     asked, good, bad = ("user", "Hi"), ("assistant", "Hello"), ("assistant", "Go away")
-    rows = [(1, [asked, good], [asked, bad]), (2, [asked, good], [asked, good]), (3, None, [asked]), (4, [], []), (5, [good], [asked])]
+    rows = [(1, [asked, good], [asked, bad]), (2, [asked, good], [asked, good]), (3, None, [asked]), (4, [], []), (5, [good], [asked]), (6, [asked, (None, None), good], [asked, (None, None), (None, "x")])]
     pairs = spark.createDataFrame(rows, f"id long, chosen {turns}, rejected {turns}")
     got = {r.id: r for r in chat.preference_records(pairs).collect()}
-    full = lambda side: "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in side or [])
+    full = lambda side: "".join(f"<|{role or 'user'}|>\n{text or ''}<|end|>\n" for role, text in side or [])
     for key, *sides in rows:
         for side, record in zip(sides, (got[key].chosen, got[key].rejected)):
             assert got[key].prompt + "".join(piece.text for piece in record) == full(side)
-    assert [got[k].n_prompt_turns for k in range(1, 6)] == [1, 2, 0, 0, 0] and got[1].comparable and not got[5].comparable
+    assert [got[k].n_prompt_turns for k in range(1, 7)] == [1, 2, 0, 0, 0, 2] and got[1].comparable and not got[5].comparable
     assert [p.text for p in got[1].chosen if p.train] == ["Hello<|end|>\n"]
 
 
 def test_conversation_turns(spark):
-    """Invented chat turns, with a repeated row, NULLs and rows out of order."""
-    rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
-    found = chat.conversation_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).first()
-    assert [tuple(t) for t in found.turns] == [("user", "a"), ("assistant", "b"), ("user", "")]
+    """Invented chat turns, with a repeated row, NULLs, rows out of order and without numbers."""
+    rows = [
+        (1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (1, None, "user", "ok"),
+        (1, None, "user", "ok"), (None, 0, "user", "x"), (None, 1, "user", "y"),
+    ]
+    found = chat.conversation_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    turns = sorted(([tuple(t) for t in r.turns] for r in found), key=len)
+    ok = ("user", "ok")
+    assert turns == [[("user", "x")], [("user", "y")], [("user", "a"), ("assistant", "b"), ("user", ""), ok, ok]]
