@@ -42,7 +42,7 @@ class BoostSettings:
     """Learner settings.
 
     A smaller ``step_size`` needs more rounds for the same progress, so ``patience`` times
-    ``step_size`` should stay near 6. Bin edges are quantiles of at most ``edge_rows`` rows.
+    ``step_size`` should stay near 6. ``ridge`` holds back leaves with few rows. Bin edges are quantiles of at most ``edge_rows`` rows.
     """
 
     step_size: float = 0.1
@@ -50,6 +50,7 @@ class BoostSettings:
     max_trees: int = 5000
     leaves: int = 64
     min_rows_per_leaf: int = 50
+    ridge: float = 10.0
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     max_bins: int = 64
@@ -64,7 +65,7 @@ class BoostSettings:
 
     @property
     def growth(self) -> GrowthSettings:
-        return GrowthSettings(self.leaves, self.min_rows_per_leaf, 1.0, self.step_size)
+        return GrowthSettings(self.leaves, self.min_rows_per_leaf, self.ridge, self.step_size)
 
 
 @dataclass
@@ -228,10 +229,12 @@ def fit_in_task(rows: Rows, held_out: int, settings: BoostSettings, weight: floa
     margins = np.full(len(rows.ids), booster.start)
     while booster.unfinished(settings):
         number = len(booster.trees)
-        allowed = allowed_features(settings, number, rows.bins.shape[1])
+        chosen = np.flatnonzero(allowed_features(settings, number, rows.bins.shape[1]))
         sample = rows.sample(settings, number, held_out)
         slopes = rows.slopes(margins, weight)
-        tree = RowsAtHand(settings.growth, allowed, settings.width, rows.bins, sample, *slopes).grow()
+        bins = rows.bins[:, chosen]
+        tree = RowsAtHand(settings.growth, np.ones(len(chosen), bool), settings.width, bins, sample, *slopes).grow()
+        tree.feature = [int(chosen[f]) if f >= 0 else -1 for f in tree.feature]
         nodes = tree.nodes_of(rows.bins)
         tree.recount(np.bincount(nodes[inside], minlength=len(tree.feature)))
         margins += np.array(tree.value)[nodes]

@@ -27,7 +27,7 @@ from riskloom.sources.sinks import write_csv_export
 from riskloom.sources.tables import read_csv_typed, read_declared, tables_from_csv
 from riskloom.streaming import jobs as S
 
-QUICK = BoostSettings(patience=3, leaves=6, min_rows_per_leaf=10, max_trees=12)
+QUICK = BoostSettings(patience=3, leaves=6, min_rows_per_leaf=10, ridge=1.0, max_trees=12)
 
 
 def test_best_round_is_the_first_of_the_best():
