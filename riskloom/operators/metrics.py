@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import cumulative_sums, join_on
+from riskloom.session import stored
 
 LOG_LOSS_CLIP = 0.000001
 CAPTURE_CUTOFFS = (1, 2, 5, 10, 15, 20, 30, 40, 50)
@@ -96,6 +97,50 @@ def ranking_metrics(
     )
 
 
+def placements(scored: DataFrame, key: str, y: str = "y", p: str = "p") -> DataFrame:
+    """``key, y, placement``: for a defaulter the share of others scored lower, for the others
+    the share of defaulters scored higher; ties count one half. Both have the AUC as mean."""
+    curve = stored(ranking_curve(scored, y=y, p=p), "curve")
+    n_pos, n_neg = curve.agg(F.sum("pos"), F.sum("neg")).first()
+    lower = (F.lit(n_neg) - F.col("fp") + F.col("neg") / 2) / F.lit(n_neg)
+    higher = (F.col("tp") - F.col("pos") / 2) / F.lit(n_pos)
+    at = curve.select(F.col("p").alias("__p"), F.when(F.lit(bool(n_neg)), lower).alias("lower"),
+                      F.when(F.lit(bool(n_pos)), higher).alias("higher"))
+    rows = _valid(scored, y, p).select(key, F.col(y).alias("y"), F.col(p).cast("double").alias("__p"))
+    placement = F.when(F.col("y") == 1, F.col("lower")).otherwise(F.col("higher"))
+    return rows.join(at, "__p").select(key, "y", placement.alias("placement"))
+
+
+def auc_gain(
+    baseline: DataFrame, challenger: DataFrame, key: str, y: str = "y", p: str = "p"
+) -> tuple[int, float | None, float | None, float | None, float | None, float | None]:
+    """``n``, both AUCs, their difference, its standard error and two-sided p-value, for two
+    scores of the same rows.
+
+    The error follows from how much the placements of the same row differ between the scores
+    (DeLong's method), so no pair of rows is ever compared.
+    """
+    old = placements(baseline, key, y, p).withColumnRenamed("placement", "old")
+    both = old.join(placements(challenger, key, y, p).select(key, F.col("placement").alias("new")), key)
+    change = F.col("new") - F.col("old")
+    sides = {
+        r["y"]: r
+        for r in both.groupBy("y").agg(
+            F.count("*").alias("n"), F.avg("old").alias("old"), F.avg("new").alias("new"),
+            F.var_samp(change).alias("variance"),
+        ).collect()
+    }
+    n = sum(r["n"] for r in sides.values())
+    if len(sides) < 2:
+        return n, None, None, None, None, None
+    old_auc, new_auc = sides[1]["old"], sides[1]["new"]
+    gain, error, chance = new_auc - old_auc, None, None
+    if min(r["n"] for r in sides.values()) > 1:
+        error = math.sqrt(sum(r["variance"] / r["n"] for r in sides.values()))
+        chance = math.erfc(abs(gain / error) / math.sqrt(2)) if error else None
+    return n, old_auc, new_auc, gain, error, chance
+
+
 def gini(auc: str | Column = "auc") -> Column:
     auc = F.col(auc) if isinstance(auc, str) else auc
     return F.lit(2.0) * auc - F.lit(1.0)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.bins import calibration_table, score_histogram
@@ -25,11 +25,11 @@ from riskloom.operators.boosting import (
 )
 from riskloom.operators.calibration import choose_calibrator
 from riskloom.operators.encode import numeric_matrix, one_hot_joint
-from riskloom.operators.metrics import pointwise_metrics, ranking_metrics
+from riskloom.operators.metrics import auc_gain, pointwise_metrics, ranking_metrics
 from riskloom.operators.reasons import explain_scores
 from riskloom.operators.splits import stratified_folds, stratified_holdout
 from riskloom.plans.evaluation import fold_aucs, metrics_record, report_tables
-from riskloom.plans.features import features_v1, features_v2, v3_matrix
+from riskloom.plans.features import features_v2, v3_matrix
 from riskloom.session import scratch_path, stored
 from riskloom.sources import sinks
 from riskloom.sources.tables import read_table
@@ -261,18 +261,25 @@ def decile_report(oof: DataFrame) -> DataFrame:
     )
 
 
+# Prefixes of the blocks that V3 adds to V1.
+V3_ONLY = ("bureau3__", "inst2__", "pos_last", "cc_last")
+
+
+def feature_set_scores(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Cross-validated scores with the V1, V2 and V3 features, on the same folds with the
+    same settings. V1 is a part of V3, so both are read from one matrix."""
+    v3, names = v3_matrix(spark, root)
+    v3 = stored(v3, "matrix")
+    v2 = numeric_matrix(features_v2(spark, root), keep=(KEY, "split", "label"))
+    sets = {"v1": (v3, [n for n in names if not n.startswith(V3_ONLY)]), "v2": v2, "v3": (v3, names)}
+    return {name: cross_validate(matrix, features).oof for name, (matrix, features) in sets.items()}
+
+
 def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-validated score quality of the V1, V2 and V3 features on the same
-    folds with the same settings, to decide which set to score with."""
-    plain = {"v1": features_v1, "v2": features_v2}
-    matrices = {
-        name: numeric_matrix(build(spark, root), keep=(KEY, "split", "label"))
-        for name, build in plain.items()
-    }
-    matrices["v3"] = v3_matrix(spark, root)
+    """Cross-validated score quality of the V1, V2 and V3 features, to decide which set to
+    score with."""
     rows = []
-    for name, (matrix, features) in matrices.items():
-        oof = cross_validate(matrix, features).oof
+    for name, oof in feature_set_scores(spark, root).items():
         rank = ranking_metrics(oof, y="label").first()
         point = pointwise_metrics(oof, y="label").first()
         folds = [r["auc"] for r in fold_aucs(oof, y="label").orderBy("fold").collect()]
@@ -284,6 +291,49 @@ def feature_set_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def feature_set_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a richer feature set ranks the same applicants better by more than chance."""
+    scores = feature_set_scores(spark, root)
+    pairs = [("v1", "v2"), ("v1", "v3"), ("v2", "v3")]
+    rows = [(*pair, *auc_gain(*(scores[name] for name in pair), KEY, "label")) for pair in pairs]
+    return spark.createDataFrame(
+        rows, "baseline string, challenger string, n bigint, auc_baseline double, "
+        "auc_challenger double, gain double, std_error double, p_value double",
+    )
+
+
+def gender_gap_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature adds to the final model's log odds for women and for men among the
+    test applicants, and the gap between them; the row without a feature has the log odds."""
+    fm, matrix = v2_trained(spark, root)
+    people = read_table(spark, root, "application_test").select(KEY, F.col("code_gender").alias("gender"))
+    rows = matrix.where(F.col("split") == "test").join(people.where(F.col("gender").isin("F", "M")), KEY)
+    parts = stored(explain_scores(fm.models, rows, ["gender"]), "reasons")
+    return mean_contributions(parts, [n for n, used in split_counts(fm.models).items() if used])
+
+
+def mean_contributions(parts: DataFrame, features: list[str]) -> DataFrame:
+    """``feature, mean_f, mean_m, gap`` of explained scores with a ``gender``.
+
+    Contributions of 0 have no row, so sums are divided by the applicants, each of whom has
+    one row for the base. Without applicants of a gender its mean and the gap are NULL."""
+    genders = {"mean_f": "F", "mean_m": "M"}
+    people = {r["gender"]: r["count"] for r in parts.where("feature IS NULL").groupBy("gender").count().collect()}
+
+    def means(value: str) -> list[Column]:
+        return [
+            (F.coalesce(F.sum(F.when(F.col("gender") == g, F.col(value))), F.lit(0.0)) / F.lit(people.get(g))).alias(name)
+            for name, g in genders.items()
+        ]
+
+    names = parts.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    each = parts.where("feature IS NOT NULL").select("feature", "gender", "contribution")
+    each = names.join(each, "feature", "left").groupBy("feature").agg(*means("contribution"))
+    odds = parts.where("feature IS NULL").withColumn("odds", F.log(F.col("p") / (1 - F.col("p"))))
+    whole = odds.agg(*means("odds")).select(F.lit(None).cast("string").alias("feature"), *genders)
+    return each.union(whole).withColumn("gap", F.col("mean_m") - F.col("mean_f"))
+
+
 def score_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Why each test applicant got its score from the final model: the log-odds
     of default split into a base (null feature) and one contribution per
