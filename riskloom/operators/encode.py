@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.expressions import float32_sql, named, quoted, sql_string, to_float32
 from riskloom.functions.names import unique_clean_names
+from riskloom.operators.ordered import ranked_values
 from riskloom.operators.rollup import fit_vocabulary
 
 
@@ -81,14 +82,31 @@ def code_expression(c: str, values: Sequence[str]) -> Column:
 LITERAL_VALUES = 200
 
 
-def _with_codes(df: DataFrame, c: str, values: Sequence[str], code: str) -> DataFrame:
-    """``df`` with the position of each value of ``c`` as ``code``, from a ranked table."""
-    ranked = df.sparkSession.createDataFrame(
-        [(v, float(i)) for i, v in enumerate(values)], f"{code}_value string, {code} float"
-    )
+def _with_codes(df: DataFrame, c: str, ranked: DataFrame, code: str) -> DataFrame:
+    """``df`` with the position of each value of ``c`` as ``code``, from a table of ``value``
+    and ``rank``."""
+    ranked = ranked.select(F.col("value").alias(f"{code}_value"), F.col("rank").cast("float").alias(code))
     return df.join(ranked, df[quoted(c)] == ranked[f"{code}_value"], "left").drop(f"{code}_value")
 
 
+def _ranked_tables(
+    df: DataFrame, strings: Sequence[str], vocabulary: dict[str, list] | None
+) -> tuple[dict[str, list], dict[str, DataFrame]]:
+    """Vocabularies for literal maps, and ranked tables of the columns with more values.
+
+    Without a given ``vocabulary``, values of a column with many never reach the driver."""
+    if vocabulary is None:
+        row = df.agg(*[F.approx_count_distinct(quoted(c)).alias(f"n{n}") for n, c in enumerate(strings)]).first() if strings else ()
+        large = [c for c, n in zip(strings, row) if n > LITERAL_VALUES]
+        small = fit_vocabulary(df, [c for c in strings if c not in large])
+        return small, {c: ranked_values(df.select(F.col(quoted(c)).alias("value")), "value", "rank") for c in large}
+    tables = {
+        c: df.sparkSession.createDataFrame(list(zip(vocabulary[c], range(len(vocabulary[c])))), "value string, rank int")
+        for c in strings if len(vocabulary[c]) > LITERAL_VALUES
+    }
+    return vocabulary, tables
+
+
 def numeric_matrix(
     df: DataFrame,
     keep: Sequence[str] = ("sk_id_curr", "split", "label"),
@@ -103,16 +121,15 @@ def numeric_matrix(
     """
     keep = [c for c in keep if c in df.columns]
     strings = _string_columns(df, keep)
-    if vocabulary is None:
-        vocabulary = fit_vocabulary(df, strings)
+    vocabulary, ranked = _ranked_tables(df, strings, vocabulary)
     types = {f.name: f.dataType for f in df.schema.fields}
     features = [c for c in df.columns if c not in keep]
     names = unique_clean_names(features)
     cols = [F.col(c) for c in keep]
     for number, (c, name) in enumerate(zip(features, names)):
-        if c in strings and len(vocabulary[c]) > LITERAL_VALUES:
+        if c in ranked:
             code = f"__code{number}"
-            df = _with_codes(df, c, vocabulary[c], code)
+            df = _with_codes(df, c, ranked[c], code)
             cols.append(F.coalesce(code, F.lit(-1.0)).cast("float").alias(name))
         elif c in strings:
             cols.append(code_expression(c, vocabulary[c]).alias(name))

@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import stored
+
 # Bucket sizing: about this many rows per bucket, within these limits.
 ROWS_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 8
@@ -122,6 +124,27 @@ def cumulative_sums(
     return out
 
 
+def ranked_values(df: DataFrame, col: str, rank: str) -> DataFrame:
+    """Distinct non-NULL values of ``col`` with their place in ascending order, from 0.
+
+    Values are sorted by ranges in parallel; only the number of values per range reaches
+    the driver."""
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    placed = stored(
+        values.repartitionByRange(col).sortWithinPartitions(col).withColumn("__place", F.monotonically_increasing_id()),
+        "ranked",
+    )
+    part, row = F.shiftright("__place", 33), F.col("__place").bitwiseAND((1 << 33) - 1)
+    before, offsets = 0, []
+    for found in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        offsets.append(f"WHEN {found['part']} THEN {before}L")
+        before += found["count"]
+    if not offsets:
+        return placed.select(col, F.lit(0).cast("long").alias(rank))
+    start = F.expr(f"CASE shiftright(__place, 33) {' '.join(offsets)} END")
+    return placed.select(col, (start + row).alias(rank))
+
+
 def value_counts(df: DataFrame, col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL values of ``col`` with their row counts ``n``."""
     return (
