@@ -51,7 +51,7 @@ def test_feature_join_chain_shuffles_each_side_once(spark, sf001):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
-    # Applicants once, six blocks once each, and the credit-level join of
+    # Applicants once, five blocks once each, and the credit-level join of
     # bureau with its monthly rollup: blocks keep their aggregate partitioning.
-    assert plan.count("Exchange hashpartitioning") == 9
-    assert plan.count("SortMergeJoin") == 7
+    assert plan.count("Exchange hashpartitioning") == 8
+    assert plan.count("SortMergeJoin") == 6
