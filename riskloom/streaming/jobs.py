@@ -41,16 +41,27 @@ from riskloom.session import ensure_checkpoint_dir, local_path, scratch_path, st
 from riskloom.sources.tables import DECLARED_SCHEMAS, INSTALMENT_COLUMNS, table_path
 
 COMPACT_EVERY = 20
+# Files that are there when a stream starts are worked off in at most this many batches.
+BACKLOG_BATCHES = 4
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def backlog_share(spark: SparkSession, path: str, schema: str) -> int:
+    """Files per batch that work off those at ``path`` in ``BACKLOG_BATCHES``."""
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return max(1, -(-files // BACKLOG_BATCHES))
+
+
+def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table as a stream of files under a declared schema.
 
     A table stored as a folder of part files streams that folder; a table
     stored as one file streams its folder restricted to that file name.
+
+    Every batch may change, and then writes, most applicants, so the number of batches
+    doesn't grow with the number of files.
     """
     reader = spark.readStream.schema(T.StructType.fromDDL(schema)).option(
-        "maxFilesPerTrigger", files_per_batch
+        "maxFilesPerTrigger", backlog_share(spark, path, schema)
     )
     local = local_path(path)
     if "://" not in path.replace("file://", "") and os.path.isfile(local):

@@ -73,3 +73,17 @@ def test_streams_resume_when_files_arrive_after_a_stop(spark, sf001, duck001, tm
         later.repartition(2).write.mode("append").parquet(source)
         assert_same_rows(job(spark, source, state, compact_every=2), duck001.execute(expected).df())
         assert len(os.listdir(os.path.join(local_path(state), "snapshots"))) >= 2
+
+
+def test_number_of_batches_does_not_grow_with_the_files(spark, tmp_path):
+    payments = spark.range(240).selectExpr(
+        "id AS sk_id_prev", "id % 7 AS sk_id_curr", "1D AS num_instalment_version", "1 AS num_instalment_number",
+        "0D AS days_instalment", "CAST(id AS DOUBLE) AS days_entry_payment", "5D AS amt_instalment", "5D AS amt_payment",
+    )
+    source, state = str(tmp_path / "payments"), scratch_path(spark, "t-many-files")
+    payments.repartition(24).write.parquet(source)
+    found = S.instalment_behaviour_stream(spark, source, state)
+    sums = {r["sk_id_curr"]: r["inst2__payment_delay__sum"] for r in found.collect()}
+    assert sums == {k: sum(range(k, 240, 7)) for k in range(7)}
+    batches = [b for b in os.listdir(os.path.join(local_path(state), "updates")) if b.startswith("batch=")]
+    assert len(batches) == S.BACKLOG_BATCHES
