@@ -71,16 +71,14 @@ def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def run_upserts(
-    aggregated: DataFrame, folder: str, keys: list[str], reshape=None,
-    compact_every: int = COMPACT_EVERY,
+    aggregated: DataFrame, folder: str, keys: list[str], compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Run an update-mode aggregation until its input is drained, writing each
     micro-batch's changed keys as an idempotent batch folder and a snapshot of
     all keys after every ``compact_every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = reshape(batch) if reshape else batch
-        rows.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{folder}/updates/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
             compact_upserts(batch.sparkSession, folder, keys)
 
@@ -146,7 +144,7 @@ def instalment_behaviour_stream(
     schema = DECLARED_SCHEMAS["installments_payments"]
     rows = read_stream(spark, source, schema).select(*INSTALMENT_COLUMNS)
     block = aggregate_table(payment_behaviour(rows), KEY, "inst2", vocabulary={})
-    run_upserts(block, folder, [KEY], compact_every=compact_every)
+    run_upserts(block, folder, [KEY], compact_every)
     return current_table(spark, folder, [KEY])
 
 
@@ -173,9 +171,9 @@ def card_recent_stream(
         for w in WINDOWS
         for c in numeric
     ]
-    keys = [KEY, "window_months", "source_column"]
-    run_upserts(block, folder, keys, lambda b: stats_long(b, KEY, entries), compact_every)
-    return current_table(spark, folder, keys)
+    # The log has one wide row per applicant; only the current ones are made long.
+    run_upserts(block, folder, [KEY], compact_every)
+    return stats_long(current_table(spark, folder, [KEY]), KEY, entries)
 
 
 def stream_card_recent_block(spark: SparkSession, root: str) -> DataFrame:

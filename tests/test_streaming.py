@@ -87,3 +87,9 @@ def test_number_of_batches_does_not_grow_with_the_files(spark, tmp_path):
     assert sums == {k: sum(range(k, 240, 7)) for k in range(7)}
     batches = [b for b in os.listdir(os.path.join(local_path(state), "updates")) if b.startswith("batch=")]
     assert len(batches) == S.BACKLOG_BATCHES
+
+
+def test_card_log_has_one_row_per_applicant_and_batch(spark, sf001):
+    log = scratch_path(spark, "t-card-log")
+    S.card_recent_stream(spark, f"{sf001}/credit_card_balance.parquet", log)
+    assert not spark.read.parquet(f"{log}/updates").groupBy("sk_id_curr", "batch").count().where("count > 1").count()
