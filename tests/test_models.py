@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import trees
 from riskloom.operators.boosting import (
     Booster,
     BoostSettings,
     ModelSet,
+    Rows,
     best_round,
     binned,
+    fit_in_task,
     fit_models,
     mean_probability,
     pair_auc,
@@ -41,6 +44,26 @@ def test_training_outlasts_a_long_pause():
         assert Booster(0.0, round_aucs=[0.6] + [0.59] * pause).unfinished(settings)
 
 
+def test_equal_features_are_counted_once(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 8, (400, 3)).astype(np.uint8)
+    labels = (bins[:, 1] + rng.integers(0, 6, 400) > 6).astype(np.uint8)
+    counted = []
+
+    def histogram(bins, *rest, count=trees.histogram):
+        counted.append(bins.shape[1])
+        return count(bins, *rest)
+
+    monkeypatch.setattr(trees, "histogram", histogram)
+    settings = replace(QUICK, feature_sampling=1.0)
+    parts = (np.arange(400) % 2).astype(np.uint8)
+    alone, repeated = (
+        fit_in_task(Rows(np.arange(400), labels, parts, b), 0, settings, 1.0) for b in (bins, np.hstack([bins, bins]))
+    )
+    assert repeated == alone and any(f >= 0 for f in alone.trees[0].feature)
+    assert set(counted) == {3}
+
+
 def slow_tree(bins, gradient, curvature, settings):
     """Leaf-wise growth with every split of every leaf tried row by row: sets of rows per leaf."""
 
