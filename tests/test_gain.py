@@ -1,10 +1,12 @@
 """Comparing two scores of the same applicants, and two groups of applicants."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
 
+from riskloom.plans import scoring
 from riskloom.operators.boosting import pair_auc
 from riskloom.operators.metrics import auc_gain
 from riskloom.plans.scoring import mean_contributions
@@ -39,3 +41,23 @@ def test_gap_between_genders(spark):
     assert found[None].mean_f == pytest.approx((math.log(4) + math.log(1.5)) / 2) and found[None].mean_m == pytest.approx(0)
     only = {r.feature: r for r in mean_contributions(parts.where("gender = 'F'"), ["a"]).collect()}
     assert only["a"].mean_m is None and only["a"].gap is None and only["a"].mean_f == 0.25
+
+
+def test_feature_sets_are_fitted_side_by_side(spark, monkeypatch):
+    rows = spark.range(600).selectExpr(
+        "id AS sk_id_curr", "IF(id % 10 = 0, 'test', 'train') AS split", "IF(id % 10 = 0, NULL, CAST(id % 7 < 2 AS INT)) AS label",
+        *[f"CAST(id % 7 + id % {n} AS FLOAT) AS form{n}" for n in range(11, 19)], "CAST(id % 7 AS FLOAT) AS inst2__late",
+    )
+    names = rows.columns[3:]
+    monkeypatch.setattr(scoring, "v3_matrix", lambda *_: (rows, names))
+    monkeypatch.setattr(scoring, "features_v2", lambda *_: rows.drop("inst2__late"))
+    together, alone = threading.Barrier(3, timeout=60), scoring.cross_validate
+
+    def meet(matrix, features):
+        together.wait()  # fails unless all three sets are being fitted
+        return alone(matrix, features)
+
+    monkeypatch.setattr(scoring, "cross_validate", meet)
+    found = {name: sorted(oof.collect()) for name, oof in scoring.feature_set_scores(spark, "").items()}
+    assert list(found) == ["v1", "v2", "v3"] and found["v1"] == found["v2"]
+    assert found["v3"] == sorted(alone(rows, names).oof.collect()) != found["v1"]
