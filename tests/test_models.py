@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import trees
+from riskloom.operators import boosting, trees
 from riskloom.operators.boosting import (
     Booster,
     BoostSettings,
@@ -21,6 +21,7 @@ from riskloom.operators.boosting import (
     pair_auc,
     split_counts,
 )
+from riskloom.operators.columns import Columns
 from riskloom.operators.reasons import expected_value, explain_scores, tree_contributions
 from riskloom.operators.trees import GrowthSettings, RowsAtHand, Tree
 from riskloom.plans import saved, scoring
@@ -142,7 +143,7 @@ def test_spread_rows_grow_the_same_trees(planted):
     """The same models, grown in a task each and by jobs over rows that stay where they are."""
     rows = planted.repartition(3)
     together = fit_models(rows, FEATURES, [0, 2], QUICK)
-    apart = fit_models(rows, FEATURES, [0, 2], replace(QUICK, task_rows=10))
+    apart = fit_models(rows, FEATURES, [0, 2], replace(QUICK, task_rows=10, column_rows=10))
     for one, other in zip(together.boosters, apart.boosters):
         assert len(one.trees) == len(other.trees)
         for a, b in zip(one.trees, other.trees):
@@ -150,6 +151,30 @@ def test_spread_rows_grow_the_same_trees(planted):
             assert np.allclose(a.value, b.value)
 
 
+def test_columns_dealt_out_grow_the_same_trees(planted, monkeypatch):
+    """One job fits all models, not one for every level of a tree."""
+    rows = planted.withColumn("again", F.col("risk")).repartition(3)
+    features = [*FEATURES, "again"]
+    together = fit_models(rows, features, [0, 2], QUICK)
+    monkeypatch.setattr(boosting, "SpreadRows", None)
+    by_columns = fit_models(rows, features, [0, 2], replace(QUICK, task_rows=10))
+    for one, other in zip(together.boosters, by_columns.boosters, strict=True):
+        assert one.round_aucs == pytest.approx(other.round_aucs)
+        for a, b in zip(one.trees, other.trees, strict=True):
+            assert (a.feature, a.cut, a.missing_left, a.rows) == (b.feature, b.cut, b.missing_left, b.rows)
+            assert np.allclose(a.value, b.value)
+
+
+def test_columns_counted_together_have_the_same_sums():
+    rng = np.random.default_rng(4)
+    widths = [65, 2, 9, 65, 65, 3, 30]
+    bins = np.array([rng.integers(0, width, 70_000) for width in widths]).astype(np.uint8)
+    rows, slopes = np.flatnonzero(rng.random(70_000) < 0.97), rng.normal(size=(2, 70_000))
+    found = Columns(bins, widths, 65).histogram(rows, *slopes)
+    assert np.allclose(found, trees.histogram(bins.T, rows, *slopes, 65))
+    assert np.array_equal(found[2], trees.histogram(bins.T, rows, *slopes, 65)[2])
+
+
 def test_contributions_equal_all_orders_of_learning_features():
     rng = np.random.default_rng(2)
     bins = rng.integers(0, 6, (60, 4)).astype(np.uint8)
