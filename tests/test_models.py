@@ -175,6 +175,21 @@ def test_columns_counted_together_have_the_same_sums():
     assert np.array_equal(found[2], trees.histogram(bins.T, rows, *slopes, 65)[2])
 
 
+def test_a_pass_over_the_rows_adds_all_sums(monkeypatch):
+    """Counting rows, gradients and curvatures apart would take three passes for each pack."""
+    rng = np.random.default_rng(5)
+    columns = Columns(rng.integers(0, 65, (4, 20_000)).astype(np.uint8), [65] * 4, 65)
+    monkeypatch.setattr(np, "bincount", None)
+    rows, gradient = np.arange(0, 20_000, 2), rng.normal(size=20_000)
+    # Curvatures far apart in size, as where defaults weigh much more than repayments.
+    curvature = np.where(rng.random(20_000) < 0.1, 30.0, 1e-4) * rng.random(20_000)
+    found = columns.histogram(rows, gradient, curvature)
+    for column, sums in zip(columns.bins, found.transpose(1, 0, 2)):
+        for value in range(65):
+            own = rows[column[rows] == value]
+            assert sums[:, value] == pytest.approx([gradient[own].sum(), curvature[own].sum(), len(own)], abs=1e-6)
+
+
 def test_contributions_equal_all_orders_of_learning_features():
     rng = np.random.default_rng(2)
     bins = rng.integers(0, 6, (60, 4)).astype(np.uint8)
