@@ -55,3 +55,11 @@ def test_feature_join_chain_shuffles_each_side_once(spark, sf001):
     # bureau with its monthly rollup: blocks keep their aggregate partitioning.
     assert plan.count("Exchange hashpartitioning") == 8
     assert plan.count("SortMergeJoin") == 6
+
+
+def test_final_model_features_are_computed_once(spark, sf001):
+    """Not once for labelled applicants and again for the others."""
+    from riskloom.plans import scoring
+
+    plan = scoring.v2_one_hot_matrix(spark, sf001)[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1  # of the applicants
