@@ -250,6 +250,25 @@ def test_deciles_hold_every_row_and_default(spark):
     assert all(a["p_max"] < b["p_min"] for a, b in zip(rows, rows[1:]))
 
 
+def test_wide_rows_are_computed_and_written_once(spark, monkeypatch):
+    """Parts of the labelled rows are known first, from the applicants alone."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    written = []
+
+    def stored(df, name, write=scoring.stored):
+        written.append((len(df.columns), df._jdf.queryExecution().optimizedPlan().toString()))
+        return write(df, name)
+
+    monkeypatch.setattr(scoring, "stored", stored)
+    matrix, features = scoring.v2_one_hot_matrix(spark, root)
+    model, kept = scoring.train_final_model(matrix, features, replace(QUICK, max_trees=2))
+    (_, labels), (_, rows) = written
+    assert "sk_id_prev" not in labels and "amt_payment" not in labels
+    assert rows.count("amt_payment") and rows.count("Union") == 1
+    assert kept.count() == matrix.count()
+    assert kept.where("held_out IS NOT NULL").count() == model.n_train + model.n_valid
+
+
 def test_cross_validation_invariants_and_streaming(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     cv = scoring.v3_cross_validated(spark, root)
